@@ -52,11 +52,14 @@ def is_component_document(path) -> F.Column:
 
 
 def split_lines(body) -> F.Column:
-    """Lines of a text split on LF, trailing CR removed, final empty line dropped."""
-    raw = F.transform(F.split(body, "\n"), lambda s: F.regexp_replace(s, "\r$", ""))
-    return F.when(
-        (F.size(raw) > 0) & (F.element_at(raw, -1) == ""), F.slice(raw, F.lit(1), F.size(raw) - 1)
-    ).otherwise(raw)
+    """Lines of a text split on LF, trailing CR removed, final empty line dropped.
+
+    The final newline is removed before splitting, so the split runs once.
+    """
+    text = F.regexp_replace(body, "\r?\n\\z", "")
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(
+        F.transform(F.split(text, "\n"), lambda s: F.regexp_replace(s, "\r\\z", ""))
+    )
 
 
 def confound_tables(text_files: DataFrame) -> DataFrame:
@@ -69,11 +72,12 @@ def confound_tables(text_files: DataFrame) -> DataFrame:
     lines = split_lines(F.col("body"))
     return (
         cur.select(F.col("path").alias("file"), "modified", lines.alias("all_lines"))
+        .select("file", "modified", "all_lines", F.size("all_lines").alias("n_lines"))
         .select(
             "file",
             "modified",
-            F.when(F.size("all_lines") > 0, F.split(F.element_at("all_lines", 1), "\t")).alias("header"),
-            F.when(F.size("all_lines") > 1, F.slice("all_lines", F.lit(2), F.size("all_lines") - 1))
+            F.when(F.col("n_lines") > 0, F.split(F.element_at("all_lines", 1), "\t")).alias("header"),
+            F.when(F.col("n_lines") > 1, F.slice("all_lines", F.lit(2), F.col("n_lines") - 1))
             .otherwise(F.array().cast("array<string>"))
             .alias("lines"),
         )
