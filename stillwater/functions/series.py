@@ -1,7 +1,13 @@
-"""Column expressions over time series held as ``array<double>``.
+"""Time series held as ``array<double>`` columns: detrending and z-scoring.
 
 These run inside the JVM (higher-order array functions), so per-series
 detrending and z-scoring need no Python worker and no shuffle.
+
+Per-series scalars (mean, slope, SD) are bound through the ``finish`` lambda
+of ``aggregate``, which runs once per row; the element-wise ``transform``
+inside it refers to them as lambda variables.  Writing the scalar as a
+separate column is not enough: the optimizer may inline it back into the
+element lambda, where it would be recomputed for every element (O(T^2)).
 """
 
 from __future__ import annotations
@@ -21,59 +27,78 @@ def array_sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def array_mean(arr: Column) -> Column:
-    return array_sum(arr) / F.size(arr)
-
-
 def has_null(arr: Column) -> Column:
     return F.exists(arr, lambda x: x.isNull())
 
 
+def max_abs(values) -> Column:
+    return F.aggregate(_col(values), F.lit(0.0), lambda acc, x: F.greatest(acc, F.abs(x)))
+
+
 def detrend(values) -> Column:
-    """Remove the least-squares line over t = 0..T-1; NULL if any element is NULL.
+    """``values`` minus its least-squares line over t = 0..T-1.
 
-    A constant series gives exact zeros.
+    NULL when the series is NULL or holds a NULL; a constant series gives
+    exact zeros.
     """
     y = _col(values)
-    n = F.size(y).cast("double")
-    tbar = (n - 1) / 2
-    stt = n * (n * n - 1) / 12
-    mean = array_mean(y)
-    cov = F.aggregate(
-        F.zip_with(y, F.sequence(F.lit(0), F.size(y) - 1), lambda v, t: (t - tbar) * v), F.lit(0.0),
-        lambda acc, x: acc + x,
+    init = F.struct(
+        F.lit(0).cast("long").alias("i"), F.lit(0.0).alias("sy"), F.lit(0.0).alias("sty")
     )
-    slope = F.when(stt > 0, cov / stt).otherwise(F.lit(0.0))
-    resid = F.transform(y, lambda v, t: v - mean - slope * (t - tbar))
+
+    def merge(acc, v):
+        return F.struct(
+            (acc["i"] + 1).alias("i"), (acc["sy"] + v).alias("sy"), (acc["sty"] + acc["i"] * v).alias("sty")
+        )
+
+    def finish(acc):
+        n = acc["i"].cast("double")
+        tbar = (n - 1) / 2
+        stt = n * (n * n - 1) / 12
+        mean = acc["sy"] / n
+        slope = F.when(stt > 0, (acc["sty"] - tbar * acc["sy"]) / stt).otherwise(F.lit(0.0))
+        return F.transform(y, lambda v, t: v - mean - slope * (t - tbar))
+
+    resid = F.aggregate(y, init, merge, finish)
     zeros = F.transform(y, lambda v: F.lit(0.0))
     return (
         F.when(y.isNull() | has_null(y), F.lit(None))
+        .when(F.size(y) == 0, y)
         .when(F.array_max(y) == F.array_min(y), zeros)
         .otherwise(resid)
     )
 
 
-def max_abs(values) -> Column:
-    return F.aggregate(_col(values), F.lit(0.0), lambda acc, x: F.greatest(acc, F.abs(x)))
-
-
 def standardize(values, scale_of=None) -> Column:
     """Z-score with the population SD; flat series become zeros.
 
     A series is flat when ``sd <= 1e-10 * max(1, max|s|)`` with ``s`` the
-    series ``scale_of`` (default: the input itself).
+    series ``scale_of`` (default: the input itself).  NULL stays NULL.
     """
     x = _col(values)
     ref = _col(scale_of) if scale_of is not None else x
-    mean = array_mean(x)
-    var = F.aggregate(x, F.lit(0.0), lambda acc, v: acc + (v - mean) * (v - mean)) / F.size(x)
-    sd = F.sqrt(var)
-    flat = sd <= F.lit(FLAT_TOLERANCE) * F.greatest(F.lit(1.0), max_abs(ref))
-    return (
-        F.when(x.isNull(), F.lit(None))
-        .when(flat, F.transform(x, lambda v: F.lit(0.0)))
-        .otherwise(F.transform(x, lambda v: (v - mean) / sd))
+    init = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("total"))
+
+    def with_mean(acc):
+        n = acc["n"].cast("double")
+        mean = acc["total"] / n
+
+        def with_ss(ss):
+            sd = F.sqrt(ss / n)
+
+            def with_scale(scale):
+                return F.when(sd <= F.lit(FLAT_TOLERANCE) * scale, F.transform(x, lambda v: F.lit(0.0))).otherwise(
+                    F.transform(x, lambda v: (v - mean) / sd)
+                )
+
+            return F.aggregate(ref, F.lit(1.0), lambda a, v: F.greatest(a, F.abs(v)), with_scale)
+
+        return F.aggregate(x, F.lit(0.0), lambda a, v: a + (v - mean) * (v - mean), with_ss)
+
+    value = F.aggregate(
+        x, init, lambda a, v: F.struct((a["n"] + 1).alias("n"), (a["total"] + v).alias("total")), with_mean
     )
+    return F.when(x.isNull(), F.lit(None)).when(F.size(x) == 0, x).otherwise(value)
 
 
 def dot(a, b) -> Column:

@@ -167,9 +167,29 @@ def unknown_selectors(
     return req.join(known, ["kind", "value"], "left_anti")
 
 
+# Reference SQL (DuckDB) of entity_consistency.
+ENTITY_CONSISTENCY_SQL = r"""
+WITH f AS (
+    SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS directory,
+           regexp_extract(path, '[^/]*$', 0) AS name
+    FROM dataset_files
+), tagged AS (
+    SELECT directory, 'sub' AS entity, regexp_extract(name, '(?:^|_)sub-([^_.]+)', 1) AS value FROM f
+    WHERE regexp_matches(name, '(?:^|_)sub-[^_.]+')
+    UNION ALL
+    SELECT directory, 'ses' AS entity, regexp_extract(name, '(?:^|_)ses-([^_.]+)', 1) AS value FROM f
+    WHERE regexp_matches(name, '(?:^|_)sub-[^_.]+')
+)
+SELECT directory, entity, count(DISTINCT value) AS n_values
+FROM tagged
+GROUP BY directory, entity
+HAVING count(DISTINCT value) > 1
+"""
+
+
 def entity_consistency(dataset_files: DataFrame) -> DataFrame:
     """Directories whose files disagree on the ``sub`` or ``ses`` entity."""
-    files = dataset_files.select("path").filter(P.base_name("path").contains("sub-"))
+    files = dataset_files.select("path").filter(P.entity("path", "sub").isNotNull())
     files = files.select(
         P.directory("path").alias("directory"),
         F.explode(
@@ -178,11 +198,33 @@ def entity_consistency(dataset_files: DataFrame) -> DataFrame:
                 F.struct(F.lit("ses").alias("entity"), P.entity("path", "ses").alias("value")),
             )
         ).alias("e"),
-    ).select("directory", "e.entity", F.coalesce(F.col("e.value"), F.lit("\u0000absent")).alias("value"))
+    ).select("directory", "e.entity", F.coalesce(F.col("e.value"), F.lit("")).alias("value"))
     counted = files.groupBy("directory", "entity").agg(F.count_distinct("value").alias("n_values"))
     return counted.filter(F.col("n_values") > 1).select("directory", "entity", F.col("n_values").cast("long"))
 
 
+# Reference SQL (DuckDB) of listing_reconcile.
+LISTING_RECONCILE_SQL = r"""
+WITH cur AS (
+    SELECT path, max(modified) AS modified, arg_max(body, modified) AS body
+    FROM text_files GROUP BY path
+), content AS (
+    SELECT path FROM cur UNION SELECT path FROM image_headers
+)
+SELECT path, 'no_content' AS problem FROM dataset_files
+WHERE (path LIKE '%.json' OR path LIKE '%.tsv' OR path LIKE '%.nii' OR path LIKE '%.nii.gz')
+  AND path NOT IN (SELECT path FROM content)
+UNION ALL
+SELECT path, 'unlisted' FROM content WHERE path NOT IN (SELECT path FROM dataset_files)
+UNION ALL
+SELECT c.path, 'size_mismatch' FROM cur c JOIN dataset_files d ON c.path = d.path
+WHERE d.size_bytes <> strlen(c.body)
+UNION ALL
+SELECT c.path, 'time_mismatch' FROM cur c JOIN dataset_files d ON c.path = d.path
+WHERE d.modified <> c.modified
+"""
+
+
 def listing_reconcile(dataset_files: DataFrame, text_files: DataFrame, image_headers: DataFrame) -> DataFrame:
     """Every disagreement between the listing and delivered texts and images."""
     listed = dataset_files.select("path", "size_bytes", "modified")

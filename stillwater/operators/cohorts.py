@@ -85,24 +85,48 @@ def motion_distribution(summary: DataFrame) -> DataFrame:
     )
 
 
-def merge_batches(batches: list[tuple[str, DataFrame]], key=("strategy", "run")) -> tuple[DataFrame, DataFrame]:
-    """Union separately computed summary batches, rejecting keys found in more than one.
+def merge_tagged(tagged: DataFrame, key=("strategy", "run"), batch: str = "batch") -> tuple[DataFrame, DataFrame]:
+    """Merge summary rows produced by separate batches (named in ``batch``).
 
-    Returns ``(merged, repeated)`` where ``repeated`` lists each rejected key
-    with the batches that produced it.
+    A key produced by more than one batch is rejected from the result and
+    reported with the batches that produced it.  One aggregate over the key
+    finds repeats; rows travel through a single shuffle on the key.
     """
-    tagged = None
-    for name, df in batches:
-        part = df.withColumn("batch", F.lit(name))
-        tagged = part if tagged is None else tagged.unionByName(part)
+    key = list(key)
     counts = tagged.groupBy(*key).agg(
-        F.count_distinct("batch").alias("n_batches"), F.array_sort(F.collect_set("batch")).alias("batches")
+        F.count_distinct(batch).alias("n_batches"), F.array_sort(F.collect_set(batch)).alias("batches")
     )
     repeated = counts.filter(F.col("n_batches") > 1).select(*key, "batches")
-    merged = tagged.join(repeated.select(*key), list(key), "left_anti").drop("batch")
+    merged = tagged.join(repeated.select(*key), key, "left_anti").drop(batch)
     return merged, repeated
 
 
+def merge_batches(batches: list[tuple[str, DataFrame]], key=("strategy", "run")) -> tuple[DataFrame, DataFrame]:
+    """Union separately computed batches by column name, then :func:`merge_tagged`."""
+    tagged = None
+    for name, df in batches:
+        part = df.withColumn("batch", F.lit(name))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return merge_tagged(tagged, key)
+
+
+SUMMARY_BATCH_COLUMNS = ["strategy", "run", "mean_fd", "max_fd", "n_spikes", "perc_spikes", "n_conf", "include"]
+
+
+def merge_folder_batches(catalog: DataFrame, kept: DataFrame, text_files: DataFrame):
+    """Motion summaries computed per derivative folder, merged with repeats rejected.
+
+    Each folder's runs form one batch: the summary is computed from that
+    folder's runs only, tagged with the folder, and merged.
+    """
+    from stillwater.operators.design import DesignInputs, motion_summary
+
+    summary = motion_summary(DesignInputs(catalog, kept, text_files))
+    folders = catalog.select(F.col("path").alias("run"), F.col("folder").alias("batch"))
+    tagged = summary.join(folders, "run").select(*SUMMARY_BATCH_COLUMNS, "batch")
+    return merge_tagged(tagged)
+
+
 def approx_motion_quantiles(frames: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 5th, 50th and 95th FD percentiles per task with exact counts.
 

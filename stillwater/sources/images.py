@@ -37,6 +37,41 @@ def _header_fields(headers: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) of image_audit.
+IMAGE_AUDIT_SQL = r"""
+WITH h AS (
+    SELECT path,
+           CASE WHEN len(shape) = 4 THEN shape[4] ELSE 1 END AS n_expected,
+           shape[1] * shape[2] * shape[3] AS n_vox
+    FROM image_headers
+), fr AS (
+    SELECT path, frame, count(*) AS n_rows,
+           min(len(data)) AS min_len, max(len(data)) AS max_len,
+           max(len(list_filter(data, x -> isnan(x)))) AS n_nan
+    FROM image_frames
+    GROUP BY path, frame
+), agg AS (
+    SELECT h.path, h.n_expected,
+           count(CASE WHEN fr.frame >= 0 AND fr.frame < h.n_expected THEN 1 END) AS n_present,
+           count(CASE WHEN fr.frame IS NOT NULL AND NOT (fr.frame >= 0 AND fr.frame < h.n_expected) THEN 1 END)
+               AS n_outside,
+           coalesce(sum(fr.n_rows - 1), 0) AS n_repeated,
+           coalesce(bool_or(fr.min_len <> h.n_vox OR fr.max_len <> h.n_vox), false) AS bad_length,
+           coalesce(sum(fr.n_nan), 0) AS n_nan
+    FROM h LEFT JOIN fr ON h.path = fr.path
+    GROUP BY h.path, h.n_expected, h.n_vox
+)
+SELECT path,
+       CAST(n_expected AS INTEGER) AS n_expected,
+       CAST(n_present AS INTEGER) AS n_present,
+       CAST(n_repeated AS BIGINT) AS n_repeated,
+       bad_length,
+       CAST(n_nan AS BIGINT) AS n_nan,
+       (n_present = n_expected AND n_outside = 0 AND NOT bad_length) AS complete
+FROM agg
+"""
+
+
 def image_audit(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
     """Per image: expected and present frames, repeats, bad lengths, NaN count, completeness.
 

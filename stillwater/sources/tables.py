@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stillwater.session import ship_package
+
 STUDY_TABLES = (
     "dataset_files",
     "text_files",
@@ -25,6 +27,7 @@ class Study:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        ship_package(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in STUDY_TABLES:

@@ -34,6 +34,18 @@ def text_versions(text_files: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) of text_versions, used by the tests as an oracle.
+TEXT_VERSIONS_SQL = """
+SELECT path,
+       max(modified) AS modified,
+       arg_max(body, modified) AS body,
+       CAST(count(DISTINCT modified) AS INTEGER) AS n_versions,
+       CAST(count(*) AS INTEGER) AS n_rows
+FROM text_files
+GROUP BY path
+"""
+
+
 def current_texts(text_files: DataFrame) -> DataFrame:
     """Newest version of every path: ``(path, modified, body)``."""
     return text_files.groupBy("path").agg(
@@ -129,6 +141,45 @@ def confound_quarantine(tables: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) of confound_ingest: newest TSV versions in long form.
+CONFOUND_INGEST_SQL = r"""
+WITH cur AS (
+    SELECT path AS file, arg_max(body, modified) AS body
+    FROM text_files
+    WHERE path LIKE '%.tsv' AND contains(path, 'confounds')
+    GROUP BY path
+), split_lines AS (
+    SELECT file,
+           list_transform(
+               string_split(regexp_replace(body, '\r?\n$', ''), chr(10)),
+               x -> regexp_replace(x, '\r$', '')) AS ls,
+           regexp_replace(body, '\r?\n$', '') AS text
+    FROM cur
+), tables AS (
+    SELECT file, ls, string_split(ls[1], chr(9)) AS header
+    FROM split_lines
+    WHERE text <> ''
+), data_lines AS (
+    SELECT file, header, ls, unnest(range(len(ls) - 1)) AS t
+    FROM tables
+), cells AS (
+    SELECT file, header, t, string_split(ls[t + 2], chr(9)) AS cells
+    FROM data_lines
+), good AS (
+    SELECT file, header, t, cells, unnest(range(len(header))) AS o
+    FROM cells
+    WHERE len(cells) = len(header)
+)
+SELECT file,
+       CAST(t AS INTEGER) AS t,
+       CAST(o AS INTEGER) AS ordinal,
+       header[o + 1] AS name,
+       CASE WHEN regexp_full_match(trim(cells[o + 1]), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN CAST(trim(cells[o + 1]) AS DOUBLE) END AS value
+FROM good
+"""
+
+
 def confound_ingest(text_files: DataFrame) -> DataFrame:
     """Every current confound TSV as one row per frame and column."""
     return confound_values(confound_tables(text_files))
