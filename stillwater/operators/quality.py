@@ -190,10 +190,11 @@ def pearson_pvalue(r: Column, n: Column) -> Column:
     )
 
 
-def _guarded_corr(x: str, y: str) -> Column:
-    """Pearson correlation; NULL when undefined (fewer than 2 rows, zero variance)."""
-    c = F.corr(x, y)
-    return F.when(F.isnan(c), F.lit(None)).otherwise(c)
+def safe_corr(x: str, y: str) -> Column:
+    """Pearson correlation as an aggregate; NULL when undefined (fewer than two
+    rows or zero variance) instead of an error or NaN."""
+    c = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(F.count(F.lit(1)) >= 2, F.when(~F.isnan(c), c))
 
 
 def signature_edge_stats(context: DataFrame, members: DataFrame) -> DataFrame:
@@ -202,7 +203,7 @@ def signature_edge_stats(context: DataFrame, members: DataFrame) -> DataFrame:
     diag = F.col("roi_a") == F.col("roi_b")
     stats = rows.groupBy(*SIG, "roi_a", "roi_b").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("weight", "mean_fd").alias("r_raw"),
+        safe_corr("weight", "mean_fd").alias("r_raw"),
         F.avg(F.when(diag, F.col("weight") / F.lit(SQRT2)).otherwise(F.col("weight"))).alias("mean_weight"),
         F.first("distance").alias("distance"),
     )
@@ -255,14 +256,14 @@ class QualityInputs:
         return self._to_strategies(per_sig).select("strategy", "cohort", "n_edges", "pearson_fc_fd")
 
     def distance_dependence(self) -> DataFrame:
-        per_sig = self.sig_stats.groupBy(*SIG).agg(_guarded_corr("r", "distance").alias("distance_dependence"))
+        per_sig = self.sig_stats.groupBy(*SIG).agg(safe_corr("r", "distance").alias("distance_dependence"))
         return self._to_strategies(per_sig).select("strategy", "cohort", "distance_dependence")
 
     def spearman_distance_dependence(self) -> DataFrame:
         ranked = self.sig_stats.select(*SIG, "r", "distance")
         ranked = average_rank(ranked, SIG, "r", "rank_r")
         ranked = average_rank(ranked, SIG, "distance", "rank_d")
-        per_sig = ranked.groupBy(*SIG).agg(_guarded_corr("rank_r", "rank_d").alias("distance_dependence"))
+        per_sig = ranked.groupBy(*SIG).agg(safe_corr("rank_r", "rank_d").alias("distance_dependence"))
         return self._to_strategies(per_sig).select("strategy", "cohort", "distance_dependence")
 
     def density(self, points: int = DENSITY_POINTS) -> DataFrame:
