@@ -197,19 +197,24 @@ def safe_corr(x: str, y: str) -> Column:
     return F.when(F.count(F.lit(1)) >= 2, F.when(~F.isnan(c), c))
 
 
-def signature_edge_stats(context: DataFrame, members: DataFrame) -> DataFrame:
-    """Per signature and edge: n, r, p and mean weight (diagonal scaled)."""
-    rows = context.join(members, "run")
+def edge_stats(rows: DataFrame, keys) -> DataFrame:
+    """Per group ``keys`` and edge: n, r, p, mean weight (diagonal scaled) and distance.
+
+    ``rows`` holds ``(*keys, roi_a, roi_b, weight, mean_fd, distance)``, one row
+    per run edge in the group.  Hash aggregation combines partial moments in
+    each task, so an edge shared by many runs never gathers them in one place.
+    """
+    keys = list(keys)
     diag = F.col("roi_a") == F.col("roi_b")
-    stats = rows.groupBy(*SIG, "roi_a", "roi_b").agg(
+    stats = rows.groupBy(*keys, "roi_a", "roi_b").agg(
         F.count(F.lit(1)).alias("n"),
         safe_corr("weight", "mean_fd").alias("r_raw"),
         F.avg(F.when(diag, F.col("weight") / F.lit(SQRT2)).otherwise(F.col("weight"))).alias("mean_weight"),
         F.first("distance").alias("distance"),
     )
-    defined = F.col("r_raw").isNotNull() & ~F.isnan(F.col("r_raw")) & ~diag & (F.col("n") >= 2)
+    defined = F.col("r_raw").isNotNull() & ~diag & (F.col("n") >= 2)
     return stats.select(
-        *SIG, "roi_a", "roi_b", F.col("n").cast("long").alias("n"),
+        *keys, "roi_a", "roi_b", F.col("n").cast("long").alias("n"),
         F.when(defined, F.col("r_raw")).otherwise(F.lit(0.0)).alias("r"),
         F.when(defined, pearson_pvalue(F.col("r_raw"), F.col("n"))).alias("p"),
         "mean_weight", "distance",
@@ -217,20 +222,32 @@ def signature_edge_stats(context: DataFrame, members: DataFrame) -> DataFrame:
 
 
 class QualityInputs:
-    """Edge context and cohorts, reduced to distinct cohort signatures once."""
+    """Edge statistics per group and the map from groups to (strategy, cohort).
 
-    def __init__(self, context: DataFrame, cohorts: DataFrame):
-        self.context = context
-        self.cohorts = cohorts
-        self.signatures = cohort_signatures(cohorts).persist()
-        members = signature_members(cohorts, self.signatures)
-        self.sig_stats = signature_edge_stats(context, members).persist()
+    With stand-in edges (the same for every strategy), groups are distinct
+    cohort signatures; with cleaned edges, each (strategy, cohort) is a group.
+    """
 
-    def _to_strategies(self, per_sig: DataFrame) -> DataFrame:
-        return self.signatures.join(per_sig, SIG)
+    def __init__(self, context: DataFrame, cohorts: DataFrame, per_strategy: bool = False):
+        self.cohorts = cohorts
+        if per_strategy:
+            self.keys = ["strategy", "cohort"]
+            self.groups = cohorts.groupBy("strategy", "cohort").agg(F.first("cleaned").alias("cleaned"))
+            rows = context.join(cohorts.select("strategy", "run", "cohort"), ["strategy", "run"])
+            self.stats = edge_stats(rows, self.keys).persist()
+        else:
+            self.keys = list(SIG)
+            self.groups = cohort_signatures(cohorts).persist()
+            members = signature_members(cohorts, self.groups)
+            self.stats = edge_stats(context.join(members, "run"), self.keys).persist()
+
+    def _to_strategies(self, per_group: DataFrame) -> DataFrame:
+        if self.keys == ["strategy", "cohort"]:
+            return per_group
+        return self.groups.join(per_group, self.keys)
 
     def qcfc(self) -> DataFrame:
-        return self._to_strategies(self.sig_stats).select(
+        return self._to_strategies(self.stats).select(
             "strategy", "cohort", "roi_a", "roi_b", "n", "r", "p", "mean_weight"
         )
 
@@ -238,36 +255,36 @@ class QualityInputs:
         return self.qcfc().filter(F.col("p").isNotNull()).select("strategy", "cohort", "roi_a", "roi_b", "p")
 
     def significant(self) -> DataFrame:
-        per_sig = self.sig_stats.groupBy(*SIG).agg(
+        per = self.stats.groupBy(*self.keys).agg(
             (100.0 * F.count(F.when(F.col("p") < SIGNIFICANCE, 1)) / F.count(F.lit(1))).alias("perc_fc_fd_uncorr")
         )
-        return self._to_strategies(per_sig).select("strategy", "cohort", "perc_fc_fd_uncorr")
+        return self._to_strategies(per).select("strategy", "cohort", "perc_fc_fd_uncorr")
 
     def median(self) -> DataFrame:
-        per_sig = self.sig_stats.groupBy(*SIG).agg(F.median("r").alias("pearson_fc_fd"))
-        return self._to_strategies(per_sig).select("strategy", "cohort", "pearson_fc_fd")
+        per = self.stats.groupBy(*self.keys).agg(F.median("r").alias("pearson_fc_fd"))
+        return self._to_strategies(per).select("strategy", "cohort", "pearson_fc_fd")
 
     def approx_median(self, accuracy: int = 100000) -> DataFrame:
         """Median r per strategy and cohort from a bounded quantile sketch."""
-        per_sig = self.sig_stats.groupBy(*SIG).agg(
+        per = self.stats.groupBy(*self.keys).agg(
             F.count(F.lit(1)).cast("long").alias("n_edges"),
             F.percentile_approx("r", 0.5, accuracy).alias("pearson_fc_fd"),
         )
-        return self._to_strategies(per_sig).select("strategy", "cohort", "n_edges", "pearson_fc_fd")
+        return self._to_strategies(per).select("strategy", "cohort", "n_edges", "pearson_fc_fd")
 
     def distance_dependence(self) -> DataFrame:
-        per_sig = self.sig_stats.groupBy(*SIG).agg(safe_corr("r", "distance").alias("distance_dependence"))
-        return self._to_strategies(per_sig).select("strategy", "cohort", "distance_dependence")
+        per = self.stats.groupBy(*self.keys).agg(safe_corr("r", "distance").alias("distance_dependence"))
+        return self._to_strategies(per).select("strategy", "cohort", "distance_dependence")
 
     def spearman_distance_dependence(self) -> DataFrame:
-        ranked = self.sig_stats.select(*SIG, "r", "distance")
-        ranked = average_rank(ranked, SIG, "r", "rank_r")
-        ranked = average_rank(ranked, SIG, "distance", "rank_d")
-        per_sig = ranked.groupBy(*SIG).agg(safe_corr("rank_r", "rank_d").alias("distance_dependence"))
-        return self._to_strategies(per_sig).select("strategy", "cohort", "distance_dependence")
+        ranked = self.stats.select(*self.keys, "r", "distance")
+        ranked = average_rank(ranked, self.keys, "r", "rank_r")
+        ranked = average_rank(ranked, self.keys, "distance", "rank_d")
+        per = ranked.groupBy(*self.keys).agg(safe_corr("rank_r", "rank_d").alias("distance_dependence"))
+        return self._to_strategies(per).select("strategy", "cohort", "distance_dependence")
 
     def density(self, points: int = DENSITY_POINTS) -> DataFrame:
-        return edge_density(self._to_strategies(self.sig_stats).select("strategy", "cohort", "mean_weight"), points)
+        return edge_density(self._to_strategies(self.stats).select("strategy", "cohort", "mean_weight"), points)
 
 
 def average_rank(df: DataFrame, keys, value: str, out: str) -> DataFrame:

@@ -24,35 +24,32 @@ SPIKE_KEYS = ["dvars_th", "fd_th"]
 FAMILIES = ["wm", "csf", "gs", "motion"]
 
 
-def _keys_are(v: Column, keys: Sequence[str]) -> Column:
+def _keys_are(keys_col: str, keys: Sequence[str]) -> Column:
     return F.coalesce(
-        F.array_sort(J.object_keys(v)) == F.array(*[F.lit(k) for k in sorted(keys)]), F.lit(False)
+        F.array_sort(F.col(keys_col)) == F.array(*[F.lit(k) for k in sorted(keys)]), F.lit(False)
     )
 
 
-def _false_like(v: Column) -> Column:
-    return F.coalesce(J.boolean_like(v) == F.lit(False), F.lit(False))
+def _stage_fields(df: DataFrame, parent: str, fields: Sequence[str], prefix: str) -> DataFrame:
+    """Add ``<prefix><field>`` (sub-value) and ``k_<prefix><field>`` (its JSON kind) columns.
 
-
-def _family(v: Column, name: str):
-    """(error, expansion) of a family entry: false, or {temp_deriv, quad_terms}."""
-    td = J.boolean_like(J.get(v, "$.temp_deriv"))
-    quad = J.boolean_like(J.get(v, "$.quad_terms"))
-    is_off = _false_like(v)
-    is_object = (J.kind(v) == "object") & _keys_are(v, OPTION_KEYS) & td.isNotNull() & quad.isNotNull()
-    error = F.when(~is_off & ~is_object, F.lit(f"confounds.{name} must be false or {{temp_deriv, quad_terms}}"))
-    expansion = F.when(is_off, "off").when(
-        is_object,
-        F.concat(F.lit("raw"), F.when(td, "_td").otherwise(""), F.when(quad, "_quad").otherwise("")),
-    )
-    return error, expansion, F.when(is_object, td).when(is_off, False), F.when(is_object, quad).when(is_off, False)
+    Sub-values are separate columns referenced by several rules, so each JSON
+    path is extracted once per document.
+    """
+    out = df.select("*", *[J.get(F.col(parent), f"$.{f}").alias(f"{prefix}{f}") for f in fields])
+    return out.select("*", *[J.kind(F.col(f"{prefix}{f}")).alias(f"k_{prefix}{f}") for f in fields])
 
 
-def _threshold(v: Column, name: str):
-    """(error, value) of a spike threshold: a JSON number or false."""
-    is_number = J.kind(v) == "number"
-    error = F.when(~is_number & ~_false_like(v), F.lit(f"spikes.{name} must be a number or false"))
-    return error, F.when(is_number, J.as_double(v))
+def _bool_like(col: str) -> Column:
+    """A JSON boolean, or the string true/false in any case; NULL otherwise."""
+    k = F.col(f"k_{col}")
+    v = F.col(col)
+    low = F.lower(J.as_string(v))
+    return (
+        F.when(k == "boolean", J.as_boolean(v))
+        .when((k == "string") & (low == "true"), F.lit(True))
+        .when((k == "string") & (low == "false"), F.lit(False))
+    )
 
 
 def parse_strategies(strategy_files: DataFrame) -> DataFrame:
@@ -63,67 +60,102 @@ def parse_strategies(strategy_files: DataFrame) -> DataFrame:
     ``<family>_td, <family>_quad`` flags, ``acompcor, aroma, spikes_on,
     fd_th, dvars_th``.
     """
-    v = J.parse("body")
-    doc = strategy_files.select("path", "body", v.alias("v"))
-    v = F.col("v")
-    name_v = J.get(v, "$.name")
-    desc_v = J.get(v, "$.description")
-    conf_v = J.get(v, "$.confounds")
-    spikes_v = J.get(v, "$.spikes")
-    acompcor = J.boolean_like(J.get(conf_v, "$.acompcor"))
-    aroma = J.boolean_like(J.get(v, "$.aroma"))
-    spikes_off = _false_like(spikes_v)
-    spikes_object = (J.kind(spikes_v) == "object") & _keys_are(spikes_v, SPIKE_KEYS)
-    fd_error, fd_th = _threshold(J.get(spikes_v, "$.fd_th"), "fd_th")
-    dv_error, dvars_th = _threshold(J.get(spikes_v, "$.dvars_th"), "dvars_th")
+    doc = strategy_files.select("path", J.parse("body").alias("v"))
+    doc = doc.select("*", J.kind(F.col("v")).alias("k_v"), J.object_keys(F.col("v")).alias("keys_v"))
+    doc = _stage_fields(doc, "v", ["name", "description", "confounds", "aroma", "spikes"], "")
+    doc = doc.select(
+        "*", J.object_keys(F.col("confounds")).alias("keys_confounds"),
+        J.object_keys(F.col("spikes")).alias("keys_spikes"),
+    )
+    doc = _stage_fields(doc, "confounds", [*FAMILIES, "acompcor"], "c_")
+    doc = _stage_fields(doc, "spikes", SPIKE_KEYS, "s_")
+    for fam in FAMILIES:
+        doc = doc.select("*", J.object_keys(F.col(f"c_{fam}")).alias(f"keys_c_{fam}"))
+        doc = _stage_fields(doc, f"c_{fam}", OPTION_KEYS, f"{fam}_")
+
+    # Typed values, one column each.
+    typed = [
+        _bool_like("c_acompcor").alias("t_acompcor"),
+        _bool_like("aroma").alias("t_aroma"),
+        F.coalesce(_bool_like("spikes") == F.lit(False), F.lit(False)).alias("spikes_off"),
+        ((F.col("k_spikes") == "object") & _keys_are("keys_spikes", SPIKE_KEYS)).alias("spikes_object"),
+    ]
+    for key in SPIKE_KEYS:
+        typed += [
+            F.when(F.col(f"k_s_{key}") == "number", J.as_double(F.col(f"s_{key}"))).alias(f"t_{key}"),
+            (F.col(f"k_s_{key}") == "number").alias(f"num_{key}"),
+            F.coalesce(_bool_like(f"s_{key}") == F.lit(False), F.lit(False)).alias(f"false_{key}"),
+        ]
+    for fam in FAMILIES:
+        typed += [
+            _bool_like(f"{fam}_temp_deriv").alias(f"t_{fam}_td"),
+            _bool_like(f"{fam}_quad_terms").alias(f"t_{fam}_quad"),
+            F.coalesce(_bool_like(f"c_{fam}") == F.lit(False), F.lit(False)).alias(f"off_{fam}"),
+        ]
+    doc = doc.select("*", *typed)
+    fam_object = {
+        fam: (
+            (F.col(f"k_c_{fam}") == "object") & _keys_are(f"keys_c_{fam}", OPTION_KEYS)
+            & F.col(f"t_{fam}_td").isNotNull() & F.col(f"t_{fam}_quad").isNotNull()
+        )
+        for fam in FAMILIES
+    }
+    doc = doc.select("*", *[fam_object[f].alias(f"obj_{f}") for f in FAMILIES])
 
     errors = [
-        F.when(v.isNull(), F.lit("body is not valid JSON")),
-        F.when(v.isNotNull() & (J.kind(v) != "object"), F.lit("document is not an object")),
-        F.when((J.kind(v) == "object") & ~_keys_are(v, TOP_KEYS), F.lit("top-level keys differ")),
-        F.when(J.kind(name_v) != "string", F.lit("name must be a string")),
-        F.when(J.kind(desc_v) != "string", F.lit("description must be a string")),
+        F.when(F.col("v").isNull(), F.lit("body is not valid JSON")),
+        F.when(F.col("v").isNotNull() & (F.col("k_v") != "object"), F.lit("document is not an object")),
+        F.when((F.col("k_v") == "object") & ~_keys_are("keys_v", TOP_KEYS), F.lit("top-level keys differ")),
+        F.when(F.coalesce(F.col("k_name") != "string", F.lit(True)), F.lit("name must be a string")),
+        F.when(F.coalesce(F.col("k_description") != "string", F.lit(True)), F.lit("description must be a string")),
         F.when(
-            (J.kind(conf_v) != "object") | ~_keys_are(conf_v, CONFOUND_KEYS),
+            F.coalesce(F.col("k_confounds") != "object", F.lit(True)) | ~_keys_are("keys_confounds", CONFOUND_KEYS),
             F.lit("confounds must have wm, csf, gs, motion, acompcor"),
         ),
-        F.when(acompcor.isNull(), F.lit("confounds.acompcor must be a boolean")),
-        F.when(aroma.isNull(), F.lit("aroma must be a boolean")),
-        F.when(~spikes_off & ~spikes_object, F.lit("spikes must be false or {fd_th, dvars_th}")),
-        F.when(spikes_object, fd_error),
-        F.when(spikes_object, dv_error),
+        F.when(F.col("t_acompcor").isNull(), F.lit("confounds.acompcor must be a boolean")),
+        F.when(F.col("t_aroma").isNull(), F.lit("aroma must be a boolean")),
+        F.when(~F.col("spikes_off") & ~F.col("spikes_object"), F.lit("spikes must be false or {fd_th, dvars_th}")),
     ]
-    family_cols = {}
+    for key in SPIKE_KEYS:
+        errors.append(
+            F.when(F.col("spikes_object") & ~F.col(f"num_{key}") & ~F.col(f"false_{key}"),
+                   F.lit(f"spikes.{key} must be a number or false"))
+        )
     for fam in FAMILIES:
-        err, expansion, td, quad = _family(J.get(conf_v, f"$.{fam}"), fam)
-        errors.append(err)
-        family_cols[fam] = (expansion, td, quad)
-
-    out = doc.withColumn("errors", F.filter(F.array(*errors), lambda e: e.isNotNull()))
-    valid = F.size("errors") == 0
-    out = out.withColumn("valid", valid)
+        errors.append(
+            F.when(~F.col(f"off_{fam}") & ~F.col(f"obj_{fam}"),
+                   F.lit(f"confounds.{fam} must be false or {{temp_deriv, quad_terms}}"))
+        )
+    doc = doc.withColumn("errors", F.filter(F.array(*errors), lambda e: e.isNotNull()))
+    doc = doc.withColumn("valid", F.size("errors") == 0)
+    valid = F.col("valid")
     cols = [
         "path",
-        F.when(J.kind(name_v) == "string", J.as_string(name_v)).alias("name"),
-        F.when(valid, J.as_string(desc_v)).alias("description"),
+        F.when(F.col("k_name") == "string", J.as_string(F.col("name"))).alias("name"),
+        F.when(valid, J.as_string(F.col("description"))).alias("description"),
         "valid",
         "errors",
     ]
     for fam in FAMILIES:
-        expansion, td, quad = family_cols[fam]
+        td, quad = F.col(f"t_{fam}_td"), F.col(f"t_{fam}_quad")
+        expansion = F.when(F.col(f"off_{fam}"), "off").when(
+            F.col(f"obj_{fam}"),
+            F.concat(F.lit("raw"), F.when(td, "_td").otherwise(""), F.when(quad, "_quad").otherwise("")),
+        )
         cols += [
             F.when(valid, expansion).alias(fam),
-            F.when(valid, td).alias(f"{fam}_td"),
-            F.when(valid, quad).alias(f"{fam}_quad"),
+            F.when(valid, F.when(F.col(f"obj_{fam}"), td).when(F.col(f"off_{fam}"), F.lit(False))).alias(f"{fam}_td"),
+            F.when(valid, F.when(F.col(f"obj_{fam}"), quad).when(F.col(f"off_{fam}"), F.lit(False)))
+            .alias(f"{fam}_quad"),
         ]
     cols += [
-        F.when(valid, acompcor).alias("acompcor"),
-        F.when(valid, aroma).alias("aroma"),
-        F.when(valid, spikes_object).alias("spikes_on"),
-        F.when(valid & spikes_object, fd_th).alias("fd_th"),
-        F.when(valid & spikes_object, dvars_th).alias("dvars_th"),
+        F.when(valid, F.col("t_acompcor")).alias("acompcor"),
+        F.when(valid, F.col("t_aroma")).alias("aroma"),
+        F.when(valid, F.col("spikes_object")).alias("spikes_on"),
+        F.when(valid & F.col("spikes_object"), F.col("t_fd_th")).alias("fd_th"),
+        F.when(valid & F.col("spikes_object"), F.col("t_dvars_th")).alias("dvars_th"),
     ]
-    parsed = out.select(*cols)
+    parsed = doc.select(*cols)
     first_path = F.min(F.when(F.col("valid"), F.col("path"))).over(Window.partitionBy("name"))
     return parsed.withColumn("kept", F.col("valid") & (F.col("path") == first_path))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stillwater.operators import catalog as cat
 from stillwater.operators import cohorts as coh
+from stillwater.operators import denoise as dn
 from stillwater.operators import design as des
 from stillwater.operators import quality as qual
 from stillwater.operators import regions as reg
@@ -92,6 +93,17 @@ class StudyJobs:
     def quality(self) -> qual.QualityInputs:
         return qual.QualityInputs(self.edge_context, self.cohorts)
 
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        s = self.study
+        return dn.denoise_runs(self.design_inputs, self.catalog, self.kept, s.image_headers, s.image_frames)
+
+    @cached_property
+    def cleaned_edges(self) -> DataFrame:
+        s = self.study
+        signals = dn.cleaned_region_signals(self.cleaned, s.image_headers, s.image_frames)
+        return dn.run_connectivity(signals).persist()
+
 
 # -- catalogue and strategies ---------------------------------------------------------
 
@@ -323,3 +335,24 @@ def edge_density(spark: SparkSession, root: str) -> DataFrame:
 def strategy_scorecard(spark: SparkSession, root: str) -> DataFrame:
     j = StudyJobs(spark, root)
     return qual.strategy_scorecard(j.kept, j.cohorts, j.quality, coh.dof_loss(j.motion_summary))
+
+
+# -- cleaning and the full comparison --------------------------------------------------------
+
+
+def denoise_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned voxel series of every run under every kept strategy."""
+    return StudyJobs(spark, root).cleaned
+
+
+def run_connectivity(spark: SparkSession, root: str) -> DataFrame:
+    """Shrunk region correlations of every cleaned run under every kept strategy."""
+    return StudyJobs(spark, root).cleaned_edges
+
+
+def compare_strategies(spark: SparkSession, root: str) -> DataFrame:
+    """The whole comparison: files and strategies in, a two-cohort scorecard per strategy out."""
+    j = StudyJobs(spark, root)
+    return dn.compare_strategies(
+        j.cleaned_edges, j.run_motion, j.distances, j.cohorts, j.kept, coh.dof_loss(j.motion_summary)
+    )
