@@ -179,7 +179,7 @@ def _null_voxels(frames: DataFrame) -> DataFrame:
     )
 
 
-def region_inputs(image_headers: DataFrame, image_frames: DataFrame):
+def region_inputs(image_headers: DataFrame, image_frames: DataFrame, atlas: DataFrame | None = None):
     """Scaled frames of complete runs and per-run effective label arrays.
 
     Returns ``(frames, run_labels)``: frames ``(path, frame, data)``, and
@@ -188,7 +188,8 @@ def region_inputs(image_headers: DataFrame, image_frames: DataFrame):
     """
     vols = run_volumes(image_headers, image_frames)
     frames = images.scaled_frames(vols, image_frames).select("path", "frame", "data")
-    grids = grid_label_arrays(vols, atlas_image(image_headers, image_frames))
+    atlas = atlas_image(image_headers, image_frames) if atlas is None else atlas
+    grids = grid_label_arrays(vols, atlas)
     bad = _null_voxels(frames)
     run_labels = (
         vols.select("path", *GRID_COLUMNS)
@@ -236,9 +237,12 @@ def ordered_series(long: DataFrame, keys, order: str = "frame", value: str = "va
     )
 
 
-def region_signals(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
-    """Detrended, z-scored mean signal of every atlas region of every complete run."""
-    frames, run_labels = region_inputs(image_headers, image_frames)
+def region_signals(image_headers: DataFrame, image_frames: DataFrame, atlas: DataFrame | None = None) -> DataFrame:
+    """Detrended, z-scored mean signal of every atlas region of every complete run.
+
+    ``atlas`` defaults to the study atlas found among ``image_headers``.
+    """
+    frames, run_labels = region_inputs(image_headers, image_frames, atlas)
     means = region_frame_means(frames, run_labels)
     raw = ordered_series(means, ["path", "roi"])
     counts = region_voxel_counts(run_labels)

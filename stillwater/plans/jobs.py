@@ -23,7 +23,8 @@ from stillwater.operators import signal as sig
 from stillwater.operators import strategies as strat
 from stillwater.sources import images as img
 from stillwater.sources import texts as txt
-from stillwater.sources.tables import Study
+from stillwater.sources.tables import Study, table_path
+from stillwater.streaming import jobs as streams
 
 # Selectors a user might pass on the command line; used by the report of unknown ones.
 DEFAULT_SUBJECTS = ("00001", "dense01", "99999")
@@ -356,3 +357,30 @@ def compare_strategies(spark: SparkSession, root: str) -> DataFrame:
     return dn.compare_strategies(
         j.cleaned_edges, j.run_motion, j.distances, j.cohorts, j.kept, coh.dof_loss(j.motion_summary)
     )
+
+
+# -- streaming ------------------------------------------------------------------------------------
+
+
+def stream_motion_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Motion figures per confound file, kept current as text file versions stream in."""
+    Study(spark, root)
+    return streams.run_motion_summary(spark, table_path(root, "text_files"))
+
+
+def stream_run_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Preprocessed run counts per folder, subject and task from the streamed listing."""
+    Study(spark, root)
+    return streams.run_catalog_counts(spark, table_path(root, "dataset_files"))
+
+
+def stream_frame_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Image audit kept current as frames stream in."""
+    Study(spark, root)
+    return streams.run_frame_audit(spark, table_path(root, "image_headers"), table_path(root, "image_frames"))
+
+
+def stream_region_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Region signals of each run emitted as soon as its frames are complete on the stream."""
+    Study(spark, root)
+    return streams.run_region_signals(spark, table_path(root, "image_headers"), table_path(root, "image_frames"))

@@ -72,21 +72,25 @@ FROM agg
 """
 
 
-def image_audit(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
-    """Per image: expected and present frames, repeats, bad lengths, NaN count, completeness.
+def frame_stats(image_frames: DataFrame) -> DataFrame:
+    """Per stored frame: copies, NaN count of one copy, shortest and longest length.
 
-    Only per-frame counts cross the network; frame data are reduced to a length
-    and a NaN count in the scan's own stage.
+    Frame data are reduced to a length and a NaN count in the scan's own
+    stage; only these four numbers per frame cross the network.
     """
-    h = _header_fields(image_headers)
     per_row = image_frames.select(
         "path", "frame", F.size("data").alias("len"),
         F.size(F.filter("data", lambda x: F.isnan(x))).alias("nan"),
     )
-    per_frame = per_row.groupBy("path", "frame").agg(
+    return per_row.groupBy("path", "frame").agg(
         F.count(F.lit(1)).alias("rows"), F.max("nan").alias("nan"),
         F.min("len").alias("min_len"), F.max("len").alias("max_len"),
     )
+
+
+def audit_from_frame_stats(image_headers: DataFrame, per_frame: DataFrame) -> DataFrame:
+    """Roll per-frame statistics up to one audit row per image header."""
+    h = _header_fields(image_headers)
     joined = h.select("path", "n_expected", "n_vox").join(per_frame, "path", "left")
     in_range = (F.col("frame") >= 0) & (F.col("frame") < F.col("n_expected"))
     agg = joined.groupBy("path", "n_expected", "n_vox").agg(
@@ -106,6 +110,11 @@ def image_audit(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
     )
 
 
+def image_audit(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
+    """Per image: expected and present frames, repeats, bad lengths, NaN count, completeness."""
+    return audit_from_frame_stats(image_headers, frame_stats(image_frames))
+
+
 def image_quarantine(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
     """4-D images that cannot be decoded, with the reason."""
     audit = image_audit(image_headers, image_frames)

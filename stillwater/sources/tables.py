@@ -16,9 +16,14 @@ STUDY_TABLES = (
 )
 
 
+def table_path(root: str, name: str) -> str:
+    """Location of one table of a study stored under ``root``."""
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of a study stored under ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(root, name))
 
 
 class Study:
