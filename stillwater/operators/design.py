@@ -282,6 +282,17 @@ def design_build(inputs: DesignInputs, interleaved: bool = False, include_aroma:
     return fam_values.unionByName(raw_values).unionByName(spike_values)
 
 
+def inclusion_flag(mean_fd, max_fd, perc_spikes, mean_limit: float = MEAN_FD_LIMIT,
+                   max_limit: float = MAX_FD_LIMIT, spike_limit: float = SPIKE_PERCENT_LIMIT):
+    """0 when any figure strictly exceeds its limit (NULL never does), else 1."""
+    return F.when(
+        F.coalesce(mean_fd > mean_limit, F.lit(False))
+        | F.coalesce(max_fd > max_limit, F.lit(False))
+        | F.coalesce(perc_spikes > spike_limit, F.lit(False)),
+        0,
+    ).otherwise(1)
+
+
 def motion_summary(inputs: DesignInputs) -> DataFrame:
     """Per run and kept strategy: FD statistics, spikes, regressor count, inclusion."""
     fd = (
@@ -301,12 +312,7 @@ def motion_summary(inputs: DesignInputs) -> DataFrame:
     )
     n_spikes = F.coalesce("n_spikes", F.lit(0)).cast("long")
     perc = F.try_divide(100.0 * n_spikes, F.col("n_frames"))
-    include = F.when(
-        F.coalesce(F.col("mean_fd") > MEAN_FD_LIMIT, F.lit(False))
-        | F.coalesce(F.col("max_fd") > MAX_FD_LIMIT, F.lit(False))
-        | F.coalesce(perc > SPIKE_PERCENT_LIMIT, F.lit(False)),
-        0,
-    ).otherwise(1)
+    include = inclusion_flag(F.col("mean_fd"), F.col("max_fd"), perc)
     return out.select(
         "strategy", "run", "subject", "session", "task",
         F.col("n_frames").cast("int").alias("n_frames"),
