@@ -47,7 +47,7 @@ WITH h AS (
 ), fr AS (
     SELECT path, frame, count(*) AS n_rows,
            min(len(data)) AS min_len, max(len(data)) AS max_len,
-           max(len(list_filter(data, x -> isnan(x)))) AS n_nan
+           max(len(list_filter(data, lambda x: isnan(x)))) AS n_nan
     FROM image_frames
     GROUP BY path, frame
 ), agg AS (

@@ -152,7 +152,7 @@ WITH cur AS (
     SELECT file,
            list_transform(
                string_split(regexp_replace(body, '\r?\n$', ''), chr(10)),
-               x -> regexp_replace(x, '\r$', '')) AS ls,
+               lambda x: regexp_replace(x, '\r$', '')) AS ls,
            regexp_replace(body, '\r?\n$', '') AS text
     FROM cur
 ), tables AS (
