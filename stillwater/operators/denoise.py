@@ -138,3 +138,62 @@ def compare_strategies(edges: DataFrame, run_motion: DataFrame, distances: DataF
     )
     quality = qual.QualityInputs(context, cohorts, per_strategy=True)
     return qual.strategy_scorecard(kept, cohorts, quality, dof)
+
+
+# -- does regressing out motion remove its effect on connectivity? ----------------------------
+
+SLICE_DESIGNS = ("empty", "fd")
+
+
+def motion_slice_plans(catalog: DataFrame, text_files: DataFrame, image_headers: DataFrame,
+                       image_frames: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Plans of the two slice designs and each run's mean FD.
+
+    Runs: complete images whose newest confound table has the six motion
+    columns without NULLs, a framewise_displacement column, and as many data
+    lines as the image has frames.  ``empty`` regresses nothing; ``fd``
+    regresses framewise displacement with NULL read as 0.
+    """
+    eligible, _ = sig.motion_regression_inputs(catalog, text_files, image_headers, image_frames)
+    from stillwater.sources import texts
+
+    tables = texts.confound_tables(text_files)
+    values = texts.confound_values(tables).filter(F.col("name") == des.FD_COLUMN)
+    runs = catalog.select("path", F.col("confounds_tsv").alias("file")).join(eligible, "path")
+    fd = values.groupBy("file").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("t", "value"))),
+                    lambda x: F.coalesce(x["value"], F.lit(0.0))).alias("design"),
+        F.avg("value").alias("mean_fd"),
+    )
+    runs = runs.join(fd, "file")
+    none = F.lit(None)
+    common = [F.lit(UNSMOOTHED).alias("version"), none.cast("double").alias("tr"),
+              none.cast("double").alias("high_pass"), none.cast("double").alias("low_pass")]
+    empty = runs.select(F.lit("empty").alias("strategy"), "path", *common,
+                        none.cast("int").alias("col_idx"), none.cast("array<double>").alias("design"))
+    with_fd = runs.select(F.lit("fd").alias("strategy"), "path", *common, F.lit(0).alias("col_idx"), "design")
+    return empty.unionByName(with_fd), runs.select(F.col("path").alias("run"), "mean_fd")
+
+
+def motion_regression_slice(catalog: DataFrame, text_files: DataFrame, image_headers: DataFrame,
+                            image_frames: DataFrame) -> DataFrame:
+    """Median edge-motion correlation with and without framewise displacement regressed out."""
+    plans, motion = motion_slice_plans(catalog, text_files, image_headers, image_frames)
+    runs = sig.RunImages(image_headers, image_frames)
+    series = runs.series(smooth=False, carry=()).withColumn("version", F.lit(UNSMOOTHED))
+    cleaned = sig.clean_blocks(series, runs.blocks(), plans, filter_step=False).select(
+        "strategy", F.col("path").alias("run"), "voxel", "values"
+    )
+    edges = run_connectivity(cleaned_region_signals(cleaned, image_headers, image_frames))
+    rows = edges.filter(F.col("roi_a") != F.col("roi_b")).join(motion, "run")
+    per_edge = rows.groupBy("strategy", "roi_a", "roi_b").agg(
+        F.coalesce(qual.safe_corr("weight", "mean_fd"), F.lit(0.0)).alias("r")
+    )
+    n_runs = rows.groupBy("strategy").agg(F.count_distinct("run").alias("n_runs"))
+    per_design = per_edge.groupBy("strategy").agg(
+        F.count(F.lit(1)).alias("n_edges"), F.median("r").alias("median_r")
+    )
+    return per_design.join(n_runs, "strategy").select(
+        F.col("strategy").alias("design"), F.col("n_runs").cast("long").alias("n_runs"),
+        F.col("n_edges").cast("long").alias("n_edges"), "median_r",
+    )

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stillwater.operators.catalog import with_strategies
+from stillwater.session import cut
 from stillwater.sources import texts
 
 # Confound columns of each signal family, in design order.
@@ -53,15 +53,14 @@ class DesignInputs:
 
     def __init__(self, catalog: DataFrame, kept: DataFrame, text_files: DataFrame):
         self.spark = catalog.sparkSession
-        keep = StorageLevel.MEMORY_AND_DISK
         runs = catalog.filter(F.col("confounds_tsv").isNotNull()).select(
             F.col("path").alias("run"), "subject", "session", "task",
             F.col("confounds_tsv").alias("file"), F.col("confounds_json").alias("json"),
         )
         # Only the tables of catalogued runs are parsed.
         tables = texts.confound_tables(text_files).join(runs.select("file").distinct(), "file", "left_semi")
-        self.tables = tables.select("file", "header", "lines", "n_frames").persist(keep)
-        self.header = texts.confound_header(self.tables).persist(keep)
+        self.tables = cut(tables.select("file", "header", "lines", "n_frames"))
+        self.header = cut(texts.confound_header(self.tables))
         # Columns any design or summary can use; the rest of each table is never shuffled.
         self.values = (
             texts.confound_values(self.tables)
@@ -71,11 +70,11 @@ class DesignInputs:
                 | F.col("name").contains("cosine")
                 | F.col("name").startswith("a_comp_cor")
             )
-            .persist(keep)
         )
-        self.components = texts.component_ingest(text_files).persist(keep)
-        self.runs = runs.persist(keep)
-        self.pairs = with_strategies(self.runs, kept).persist(keep)
+        self.values = cut(self.values)
+        self.components = cut(texts.component_ingest(text_files))
+        self.runs = cut(runs)
+        self.pairs = cut(with_strategies(self.runs, kept))
 
     # -- column plan -------------------------------------------------------
 

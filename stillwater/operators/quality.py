@@ -21,6 +21,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stillwater.session import cut
+
 COHORT_ORDER = ("All", "No_high_motion")
 SQRT2 = math.sqrt(2.0)
 SIGNIFICANCE = 0.05
@@ -234,12 +236,12 @@ class QualityInputs:
             self.keys = ["strategy", "cohort"]
             self.groups = cohorts.groupBy("strategy", "cohort").agg(F.first("cleaned").alias("cleaned"))
             rows = context.join(cohorts.select("strategy", "run", "cohort"), ["strategy", "run"])
-            self.stats = edge_stats(rows, self.keys).persist()
+            self.stats = cut(edge_stats(rows, self.keys))
         else:
             self.keys = list(SIG)
-            self.groups = cohort_signatures(cohorts).persist()
+            self.groups = cut(cohort_signatures(cohorts))
             members = signature_members(cohorts, self.groups)
-            self.stats = edge_stats(context.join(members, "run"), self.keys).persist()
+            self.stats = cut(edge_stats(context.join(members, "run"), self.keys))
 
     def _to_strategies(self, per_group: DataFrame) -> DataFrame:
         if self.keys == ["strategy", "cohort"]:
@@ -284,7 +286,10 @@ class QualityInputs:
         return self._to_strategies(per).select("strategy", "cohort", "distance_dependence")
 
     def density(self, points: int = DENSITY_POINTS) -> DataFrame:
-        return edge_density(self._to_strategies(self.stats).select("strategy", "cohort", "mean_weight"), points)
+        """Density per group, computed once per distinct cohort and joined to strategies."""
+        dens = kernel_density(self.stats.select(*self.keys, "mean_weight"), self.keys, points)
+        sizes = self._to_strategies(self.stats.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("n")))
+        return scale_by_share(self._to_strategies(dens), sizes.select("strategy", "cohort", "n"))
 
 
 def average_rank(df: DataFrame, keys, value: str, out: str) -> DataFrame:
@@ -302,42 +307,58 @@ def average_rank(df: DataFrame, keys, value: str, out: str) -> DataFrame:
     return df.join(ranks, [*keys, value], "left")
 
 
-def edge_density(weights: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
-    """Gaussian kernel density of mean edge weights on ``points`` grid points.
+def kernel_density(weights: DataFrame, keys, points: int = DENSITY_POINTS) -> DataFrame:
+    """Unit-area Gaussian kernel density of ``mean_weight`` per group ``keys``.
 
-    Bandwidth: sample SD x n^(-1/5).  ``scaled`` multiplies by the cohort's
-    share of all values of its strategy.  Each value is paired with the fixed
-    grid only, so work is values x points.
+    Bandwidth: sample SD x n^(-1/5); ``points`` grid points from min - 3h to
+    max + 3h.  Each value meets the fixed grid only, so work is values x
+    points; groups with zero or undefined bandwidth give no rows.
+    Returns ``(*keys, n, g, x, density)``.
     """
-    stats = weights.groupBy("strategy", "cohort").agg(
+    keys = list(keys)
+    stats = weights.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("mean_weight").alias("sd"),
         F.min("mean_weight").alias("lo_v"), F.max("mean_weight").alias("hi_v"),
     )
-    totals = stats.groupBy("strategy").agg(F.sum("n").alias("n_strategy"))
     h = F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    stats = stats.join(totals, "strategy").select("*", h.alias("h")).filter(
-        F.col("h").isNotNull() & ~F.isnan("h") & (F.col("h") > 0)
-    )
+    stats = stats.select("*", h.alias("h")).filter(F.col("h").isNotNull() & ~F.isnan("h") & (F.col("h") > 0))
     lo = F.col("lo_v") - 3 * F.col("h")
     hi = F.col("hi_v") + 3 * F.col("h")
     grid = stats.select(
-        "strategy", "cohort", "n", "n_strategy", "h",
+        *keys, "n", "h",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda g: lo + g * (hi - lo) / (points - 1))
         ).alias("g", "x"),
     )
-    contrib = weights.join(grid, ["strategy", "cohort"]).select(
-        "strategy", "cohort", "g", "x", "n", "n_strategy", "h",
+    contrib = weights.select(*keys, "mean_weight").join(grid, keys).select(
+        *keys, "g", "x", "n", "h",
         F.exp(-0.5 * F.pow((F.col("x") - F.col("mean_weight")) / F.col("h"), 2)).alias("k"),
     )
-    dens = contrib.groupBy("strategy", "cohort", "g", "x", "n", "n_strategy", "h").agg(F.sum("k").alias("ksum"))
-    density = F.col("ksum") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
+    dens = contrib.groupBy(*keys, "g", "x", "n", "h").agg(F.sum("k").alias("ksum"))
     return dens.select(
-        "strategy", "cohort", F.col("g").cast("int").alias("g"), "x", density.alias("density"),
-        (density * F.col("n") / F.col("n_strategy")).alias("scaled"),
+        *keys, F.col("n").cast("long").alias("n"), F.col("g").cast("int").alias("g"), "x",
+        (F.col("ksum") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
+    )
+
+
+def scale_by_share(density: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``scaled``: density x the cohort's share of all values of its strategy.
+
+    ``sizes`` is ``(strategy, cohort, n)`` for every group with values.
+    """
+    totals = sizes.groupBy("strategy").agg(F.sum("n").alias("n_strategy"))
+    return density.join(totals, "strategy").select(
+        "strategy", "cohort", "g", "x", "density",
+        (F.col("density") * F.col("n") / F.col("n_strategy")).alias("scaled"),
     )
 
 
+def edge_density(weights: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
+    """Kernel density of mean edge weights per strategy and cohort, unit-area and share-scaled."""
+    sizes = weights.groupBy("strategy", "cohort").agg(F.count(F.lit(1)).alias("n"))
+    return scale_by_share(kernel_density(weights, ["strategy", "cohort"], points), sizes)
+
+
 def strategy_scorecard(strategies: DataFrame, cohorts: DataFrame, quality: QualityInputs,
                        dof: DataFrame) -> DataFrame:
     """Two rows per strategy (All, No_high_motion), empty cohorts included."""

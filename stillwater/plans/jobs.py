@@ -23,6 +23,7 @@ from stillwater.operators import signal as sig
 from stillwater.operators import strategies as strat
 from stillwater.sources import images as img
 from stillwater.sources import texts as txt
+from stillwater.session import cut
 from stillwater.sources.tables import Study, table_path
 from stillwater.streaming import jobs as streams
 
@@ -44,11 +45,11 @@ class StudyJobs:
     @cached_property
     def catalog(self) -> DataFrame:
         s = self.study
-        return cat.study_catalog(s.dataset_files, s.text_files, s.image_headers)
+        return cut(cat.study_catalog(s.dataset_files, s.text_files, s.image_headers))
 
     @cached_property
     def kept(self) -> DataFrame:
-        return strat.kept_strategies(self.study.strategy_files)
+        return cut(strat.kept_strategies(self.study.strategy_files))
 
     @cached_property
     def design_inputs(self) -> des.DesignInputs:
@@ -56,7 +57,7 @@ class StudyJobs:
 
     @cached_property
     def motion_summary(self) -> DataFrame:
-        return des.motion_summary(self.design_inputs)
+        return cut(des.motion_summary(self.design_inputs))
 
     @cached_property
     def cohorts(self) -> DataFrame:
@@ -71,7 +72,7 @@ class StudyJobs:
             .groupBy("file")
             .agg(F.avg("value").alias("mean_fd"))
         )
-        return d.runs.select("run", "file").join(fd, "file").select("run", "mean_fd")
+        return cut(d.runs.select("run", "file").join(fd, "file").select("run", "mean_fd"))
 
     @cached_property
     def region_signals(self) -> DataFrame:
@@ -80,11 +81,11 @@ class StudyJobs:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return reg.connectivity(self.region_signals).persist()
+        return cut(reg.connectivity(self.region_signals))
 
     @cached_property
     def distances(self) -> DataFrame:
-        return qual.region_distances(self.study.region_distances)
+        return cut(qual.region_distances(self.study.region_distances))
 
     @cached_property
     def edge_context(self) -> DataFrame:
@@ -103,7 +104,7 @@ class StudyJobs:
     def cleaned_edges(self) -> DataFrame:
         s = self.study
         signals = dn.cleaned_region_signals(self.cleaned, s.image_headers, s.image_frames)
-        return dn.run_connectivity(signals).persist()
+        return cut(dn.run_connectivity(signals))
 
 
 # -- catalogue and strategies ---------------------------------------------------------
@@ -359,6 +360,13 @@ def compare_strategies(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def motion_regression_slice(spark: SparkSession, root: str) -> DataFrame:
+    """Median edge-motion correlation per design: nothing regressed, or framewise displacement."""
+    j = StudyJobs(spark, root)
+    s = j.study
+    return dn.motion_regression_slice(j.catalog, s.text_files, s.image_headers, s.image_frames)
+
+
 # -- streaming ------------------------------------------------------------------------------------
 
 

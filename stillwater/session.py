@@ -84,3 +84,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, rel)
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def cut(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with its lineage cut.
+
+    Used at the boundaries of shared intermediate tables: later plans start
+    from the written data (small plans, no recomputation after a lost
+    executor) instead of the whole chain that produced it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
