@@ -28,6 +28,15 @@ SMOOTHED = "smoothed"
 UNSMOOTHED = "unsmoothed"
 
 
+def override_tissue_signals(inputs: des.DesignInputs, tissue: DataFrame) -> DataFrame:
+    """Designs of AROMA strategies with white-matter, CSF and global-signal
+    columns recomputed from each run's AROMA image."""
+    aroma = inputs.pairs.filter("aroma").select("run", "strategy")
+    return des.design_build(inputs.with_tissue(tissue), include_aroma=True).join(
+        aroma, ["run", "strategy"], "left_semi"
+    )
+
+
 def strategy_settings(kept: DataFrame, high_pass: float = sig.DEFAULT_HIGH_PASS,
                       low_pass: float = sig.DEFAULT_LOW_PASS) -> DataFrame:
     """``(strategy, version, high_pass, low_pass)`` of every kept strategy."""

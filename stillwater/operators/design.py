@@ -15,6 +15,8 @@ in document order; one indicator per spike frame.
 
 from __future__ import annotations
 
+import copy
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -33,6 +35,7 @@ FAMILY_COLUMNS = {
 }
 FAMILY_ORDER = ["wm", "csf", "gs", "motion"]
 TISSUE_FAMILIES = ("wm", "csf", "gs")
+TISSUE_SOURCES = ["white_matter", "csf", "global_signal"]
 EXPANSIONS = ["raw", "td", "quad", "td_quad"]
 FD_COLUMN = "framewise_displacement"
 DVARS_COLUMN = "std_dvars"
@@ -75,6 +78,18 @@ class DesignInputs:
         self.components = cut(texts.component_ingest(text_files))
         self.runs = cut(runs)
         self.pairs = cut(with_strategies(self.runs, kept))
+        self.tissue = None
+
+    def with_tissue(self, tissue: DataFrame) -> "DesignInputs":
+        """Use ``(run, name, t, value)`` tissue signals for AROMA strategies.
+
+        Their ``white_matter``, ``csf`` and ``global_signal`` columns are then
+        taken from these signals (before expansion) instead of the TSV.
+        Returns a copy; the shared parsed tables are not rebuilt.
+        """
+        other = copy.copy(self)
+        other.tissue = tissue
+        return other
 
     # -- column plan -------------------------------------------------------
 
@@ -124,6 +139,11 @@ class DesignInputs:
             )
         )
         present = hdr.select("file", F.col("name").alias("source"))
+        if self.tissue is not None:
+            recomputed = self.runs.select("run", "file").join(
+                self.tissue.select("run", F.col("name").alias("source")).distinct(), "run"
+            ).select("file", "source")
+            present = present.unionByName(recomputed).distinct()
         families = fam_pairs.join(present, ["file", "source"], "left_semi").select(
             "run", "strategy", "file", "sort_key", "name", "source", "expansion"
         )
@@ -207,6 +227,14 @@ def _expanded_series(inputs: DesignInputs) -> DataFrame:
     return v.withColumn("td", td)
 
 
+def _tissue_series(tissue: DataFrame) -> DataFrame:
+    """Recomputed tissue signals ``(run, source, t, value, td)``."""
+    w = Window.partitionBy("run", "source").orderBy("t")
+    v = tissue.select("run", F.col("name").alias("source"), "t", "value")
+    td = F.when(F.row_number().over(w) == 1, F.lit(0.0)).otherwise(F.col("value") - F.lag("value").over(w))
+    return v.withColumn("td", td)
+
+
 def design_pairs(inputs: DesignInputs, include_aroma: bool = False) -> DataFrame:
     """Pairs whose design can be built: no required column missing."""
     pairs = inputs.pairs if include_aroma else inputs.pairs.filter(~F.col("aroma"))
@@ -256,13 +284,25 @@ def design_build(inputs: DesignInputs, interleaved: bool = False, include_aroma:
     fam_cols = cols.filter(F.col("expansion").isin(*EXPANSIONS) & F.col("source").isin(
         *[c for fam in FAMILY_ORDER for c in FAMILY_COLUMNS[fam]]
     ))
-    fam_values = fam_cols.join(series, ["file", "source"]).select(
-        "run", "strategy", "col_idx", "name", "t",
-        F.expr(
-            "CASE expansion WHEN 'raw' THEN value WHEN 'td' THEN td "
-            "WHEN 'quad' THEN value * value ELSE td * td END"
-        ).alias("value"),
+    expand = F.expr(
+        "CASE expansion WHEN 'raw' THEN value WHEN 'td' THEN td WHEN 'quad' THEN value * value ELSE td * td END"
     )
+    if inputs.tissue is not None:
+        aroma_pairs = inputs.pairs.filter("aroma").select("run", "strategy")
+        over = fam_cols.filter(F.col("source").isin(*TISSUE_SOURCES)).join(aroma_pairs, ["run", "strategy"],
+                                                                           "left_semi")
+        rest = fam_cols.join(over.select("run", "strategy", "col_idx"), ["run", "strategy", "col_idx"], "left_anti")
+        fam_values = rest.join(series, ["file", "source"]).select(
+            "run", "strategy", "col_idx", "name", "t", expand.alias("value")
+        ).unionByName(
+            over.join(_tissue_series(inputs.tissue), ["run", "source"]).select(
+                "run", "strategy", "col_idx", "name", "t", expand.alias("value")
+            )
+        )
+    else:
+        fam_values = fam_cols.join(series, ["file", "source"]).select(
+            "run", "strategy", "col_idx", "name", "t", expand.alias("value")
+        )
     raw_cols = cols.filter((F.col("expansion") == "raw") & ~F.col("source").isin(
         *[c for fam in FAMILY_ORDER for c in FAMILY_COLUMNS[fam]]
     ))

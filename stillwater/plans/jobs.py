@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stillwater.operators import anatomy as ana
 from stillwater.operators import catalog as cat
 from stillwater.operators import cohorts as coh
 from stillwater.operators import denoise as dn
@@ -95,10 +96,16 @@ class StudyJobs:
     def quality(self) -> qual.QualityInputs:
         return qual.QualityInputs(self.edge_context, self.cohorts)
 
+    @cached_property
+    def tissue(self) -> DataFrame:
+        s = self.study
+        return cut(ana.tissue_signals(self.catalog, s.image_headers, s.image_frames))
+
     @cached_property
     def cleaned(self) -> DataFrame:
         s = self.study
-        return dn.denoise_runs(self.design_inputs, self.catalog, self.kept, s.image_headers, s.image_frames)
+        inputs = self.design_inputs.with_tissue(self.tissue)
+        return dn.denoise_runs(inputs, self.catalog, self.kept, s.image_headers, s.image_frames)
 
     @cached_property
     def cleaned_edges(self) -> DataFrame:
@@ -360,6 +367,23 @@ def compare_strategies(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def tissue_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Mean CSF, white-matter and brain signal of every AROMA image, per frame."""
+    return StudyJobs(spark, root).tissue
+
+
+def override_tissue_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Designs of AROMA strategies with tissue columns recomputed from the AROMA image."""
+    j = StudyJobs(spark, root)
+    return dn.override_tissue_signals(j.design_inputs, j.tissue)
+
+
+def resample_continuous(spark: SparkSession, root: str) -> DataFrame:
+    """AROMA frames interpolated by cubic B-splines onto the 2 mm template grid."""
+    s = Study(spark, root)
+    return ana.resample_continuous(s.image_headers, s.image_frames)
+
+
 def motion_regression_slice(spark: SparkSession, root: str) -> DataFrame:
     """Median edge-motion correlation per design: nothing regressed, or framewise displacement."""
     j = StudyJobs(spark, root)
