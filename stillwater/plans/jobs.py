@@ -24,7 +24,8 @@ from stillwater.operators import signal as sig
 from stillwater.operators import strategies as strat
 from stillwater.sources import images as img
 from stillwater.sources import texts as txt
-from stillwater.session import cut
+from stillwater.session import cut, ensure_checkpoint_dir
+from stillwater.sources import sinks
 from stillwater.sources.tables import Study, table_path
 from stillwater.streaming import jobs as streams
 
@@ -384,6 +385,40 @@ def resample_continuous(spark: SparkSession, root: str) -> DataFrame:
     return ana.resample_continuous(s.image_headers, s.image_frames)
 
 
+OUTPUT_DIR_KEY = "stillwater.output.dir"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where published files go: the session's ``stillwater.output.dir``, else a
+    fresh folder under the shared checkpoint folder."""
+    configured = spark.conf.get(OUTPUT_DIR_KEY, None)
+    if configured:
+        return configured
+    import os
+    import uuid
+
+    return os.path.join(ensure_checkpoint_dir(spark), "published", uuid.uuid4().hex)
+
+
+def volume_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write every cleaned run image as one compressed image file per run and strategy.
+
+    Returns ``(path, n_bytes)`` of the files written when evaluated.
+    """
+    j = StudyJobs(spark, root)
+    s = j.study
+    paths = cat.publish_outputs(j.catalog, j.kept).filter(F.col("kind") == "image")
+    volumes = reg.run_volumes(s.image_headers, s.image_frames)
+    return sinks.volume_export(j.cleaned, volumes, paths, output_root(spark))
+
+
+def publish_designs(spark: SparkSession, root: str) -> DataFrame:
+    """Write one design TSV per run and strategy under its published path."""
+    j = StudyJobs(spark, root)
+    paths = cat.publish_outputs(j.catalog, j.kept).filter(F.col("kind") == "design")
+    return sinks.write_design_tsvs(des.design_build(j.design_inputs), paths, output_root(spark))
+
+
 def motion_regression_slice(spark: SparkSession, root: str) -> DataFrame:
     """Median edge-motion correlation per design: nothing regressed, or framewise displacement."""
     j = StudyJobs(spark, root)
