@@ -83,6 +83,51 @@ def cleaned_series(image_headers: DataFrame, image_frames: DataFrame, plans: Dat
     return sig.clean_blocks(series, runs.blocks(), plans)
 
 
+def labelled_series(runs: sig.RunImages, image_headers: DataFrame, image_frames: DataFrame,
+                    smooth: bool) -> DataFrame:
+    """Voxel series with each voxel's atlas region, joined through the run's grid."""
+    vols = reg.run_volumes(image_headers, image_frames)
+    grids = reg.grid_label_arrays(vols, reg.atlas_image(image_headers, image_frames))
+    series = runs.series(smooth=smooth, carry=tuple(reg.GRID_COLUMNS))
+    return series.join(F.broadcast(grids.select(*reg.GRID_COLUMNS, "labels")), reg.GRID_COLUMNS).select(
+        "path", "block", "voxel", "values", F.element_at("labels", F.col("voxel") + 1).alias("roi")
+    )
+
+
+def region_sums_to_signals(sums: DataFrame) -> DataFrame:
+    """Combine per-block region sums into detrended, z-scored region series.
+
+    A region spans few blocks, so each (strategy, run, roi) gathers a handful
+    of partial sums.
+    """
+    combined = sums.groupBy("strategy", "path", "roi").agg(
+        F.sum("n").alias("n"), F.collect_list("sums").alias("parts")
+    )
+    total = F.aggregate(
+        F.slice("parts", 2, F.greatest(F.size("parts") - 1, F.lit(0))), F.col("parts")[0],
+        lambda acc, part: F.zip_with(acc, part, lambda a, b: a + b),
+    )
+    raw = combined.select("strategy", F.col("path").alias("run"), "roi", F.col("n").cast("int").alias("n_voxels"),
+                          F.transform(total, lambda v: v / F.col("n")).alias("raw"))
+    return raw.select(
+        "strategy", "run", "roi", "n_voxels", S.standardize(S.detrend("raw"), scale_of="raw").alias("values")
+    )
+
+
+def cleaned_region_series(inputs: des.DesignInputs, catalog: DataFrame, kept: DataFrame,
+                          image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
+    """Region signals of every cleaned run under every kept strategy, reduced in the cleaning tasks."""
+    volumes = reg.run_volumes(image_headers, image_frames)
+    plans = cleaning_plans(inputs, catalog, volumes, kept)
+    runs = sig.RunImages(image_headers, image_frames)
+    smooth = labelled_series(runs, image_headers, image_frames, True).withColumn("version", F.lit(SMOOTHED))
+    plain = labelled_series(runs, image_headers, image_frames, False).withColumn("version", F.lit(UNSMOOTHED))
+    needed = plans.select("path", "version").distinct()
+    series = smooth.unionByName(plain).join(needed, ["path", "version"], "left_semi")
+    sums = sig.clean_blocks(series, runs.blocks(), plans, reduce_to_regions=True)
+    return region_sums_to_signals(sums)
+
+
 def denoise_runs(inputs: des.DesignInputs, catalog: DataFrame, kept: DataFrame, image_headers: DataFrame,
                  image_frames: DataFrame) -> DataFrame:
     """Cleaned voxel series of every run under every kept strategy."""
@@ -189,11 +234,9 @@ def motion_regression_slice(catalog: DataFrame, text_files: DataFrame, image_hea
     """Median edge-motion correlation with and without framewise displacement regressed out."""
     plans, motion = motion_slice_plans(catalog, text_files, image_headers, image_frames)
     runs = sig.RunImages(image_headers, image_frames)
-    series = runs.series(smooth=False, carry=()).withColumn("version", F.lit(UNSMOOTHED))
-    cleaned = sig.clean_blocks(series, runs.blocks(), plans, filter_step=False).select(
-        "strategy", F.col("path").alias("run"), "voxel", "values"
-    )
-    edges = run_connectivity(cleaned_region_signals(cleaned, image_headers, image_frames))
+    series = labelled_series(runs, image_headers, image_frames, False).withColumn("version", F.lit(UNSMOOTHED))
+    sums = sig.clean_blocks(series, runs.blocks(), plans, filter_step=False, reduce_to_regions=True)
+    edges = run_connectivity(region_sums_to_signals(sums))
     rows = edges.filter(F.col("roi_a") != F.col("roi_b")).join(motion, "run")
     per_edge = rows.groupBy("strategy", "roi_a", "roi_b").agg(
         F.coalesce(qual.safe_corr("weight", "mean_fd"), F.lit(0.0)).alias("r")

@@ -125,9 +125,21 @@ def standardize(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
 # -- block cleaning --------------------------------------------------------------
 
 CLEAN_SCHEMA = "strategy string, path string, voxel int, values array<double>"
+REGION_SUM_SCHEMA = "strategy string, path string, roi int, n long, sums array<double>"
 
 
-def _clean_group(steps: dict):
+def _region_sums(strategy: str, path: str, rois: np.ndarray, yy: np.ndarray) -> pd.DataFrame:
+    """Per-region voxel counts and per-frame sums of one cleaned block."""
+    keep = rois != 0
+    labels, inverse = np.unique(rois[keep], return_inverse=True)
+    sums = np.zeros((len(labels), yy.shape[1]))
+    np.add.at(sums, inverse, yy[keep])
+    counts = np.bincount(inverse, minlength=len(labels))
+    return pd.DataFrame({"strategy": strategy, "path": path, "roi": labels.astype("int32"),
+                         "n": counts.astype("int64"), "sums": list(sums)})
+
+
+def _clean_group(steps: dict, reduce_to_regions: bool = False):
     """Build the cogroup function applying each strategy's steps to a block.
 
     ``steps`` maps step names to booleans: ``detrend``, ``filter``,
@@ -135,20 +147,26 @@ def _clean_group(steps: dict):
     the design side's rows.
     """
 
+    empty = (
+        pd.DataFrame({"strategy": [], "path": [], "roi": [], "n": [], "sums": []}) if reduce_to_regions
+        else pd.DataFrame({"strategy": [], "path": [], "voxel": [], "values": []})
+    )
+
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"strategy": [], "path": [], "voxel": [], "values": []})
+            return empty
         out = []
         versions = {}
         for version, grp in left.groupby("version"):
             grp = grp.sort_values("voxel")
             y = np.stack([np.nan_to_num(np.asarray(v, dtype=float)) for v in grp["values"]])
-            versions[version] = (grp["voxel"].to_numpy(), y)
+            rois = grp["roi"].to_numpy() if reduce_to_regions else None
+            versions[version] = (grp["voxel"].to_numpy(), y, rois)
         for strategy, spec in right.groupby("strategy"):
             first = spec.iloc[0]
             if first["version"] not in versions:
                 continue
-            voxels, y = versions[first["version"]]
+            voxels, y, rois = versions[first["version"]]
             n = y.shape[1]
             fmat = None
             if steps.get("filter", True) and (pd.notna(first["high_pass"]) or pd.notna(first["low_pass"])):
@@ -173,18 +191,22 @@ def _clean_group(steps: dict):
             yy = C.residualize(yy, q)
             if steps.get("standardize", True):
                 yy = C.zscore_rows(yy, scale_of=y)
-            out.append(pd.DataFrame({
-                "strategy": strategy, "path": first["path"], "voxel": voxels.astype("int32"), "values": list(yy),
-            }))
+            if reduce_to_regions:
+                out.append(_region_sums(strategy, first["path"], rois, yy))
+            else:
+                out.append(pd.DataFrame({
+                    "strategy": strategy, "path": first["path"], "voxel": voxels.astype("int32"), "values": list(yy),
+                }))
         if not out:
-            return pd.DataFrame({"strategy": [], "path": [], "voxel": [], "values": []})
+            return empty
         return pd.concat(out, ignore_index=True)
 
     return run
 
 
 def clean_blocks(series: DataFrame, blocks: DataFrame, plans: DataFrame, detrend_step: bool = True,
-                 filter_step: bool = True, standardize_step: bool = True) -> DataFrame:
+                 filter_step: bool = True, standardize_step: bool = True,
+                 reduce_to_regions: bool = False) -> DataFrame:
     """Apply per-strategy cleaning to voxel blocks.
 
     ``series``: ``(path, block, voxel, values, version)``, partitioned by
@@ -192,15 +214,20 @@ def clean_blocks(series: DataFrame, blocks: DataFrame, plans: DataFrame, detrend
     a single row with NULL ``col_idx`` for a design without columns, holding
     ``strategy, path, version, tr, high_pass, low_pass, col_idx, design``.
     ``blocks`` lists the ``(path, block)`` keys of ``series``.
-    Returns ``(strategy, path, voxel, values)``.
+    Returns ``(strategy, path, voxel, values)``; with ``reduce_to_regions``
+    (``series`` then carries each voxel's ``roi``), per-block region counts
+    and per-frame sums ``(strategy, path, roi, n, sums)`` instead, so only
+    regions x frames values per block leave the task.
     """
     plan_blocks = plans.join(blocks, "path")
-    fn = _clean_group({"detrend": detrend_step, "filter": filter_step, "standardize": standardize_step})
+    fn = _clean_group({"detrend": detrend_step, "filter": filter_step, "standardize": standardize_step},
+                      reduce_to_regions)
+    cols = ["path", "block", "voxel", "values", "version"] + (["roi"] if reduce_to_regions else [])
     return (
-        series.select("path", "block", "voxel", "values", "version")
+        series.select(*cols)
         .groupBy("path", "block")
         .cogroup(plan_blocks.groupBy("path", "block"))
-        .applyInPandas(fn, CLEAN_SCHEMA)
+        .applyInPandas(fn, REGION_SUM_SCHEMA if reduce_to_regions else CLEAN_SCHEMA)
     )
 
 

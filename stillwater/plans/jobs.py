@@ -111,7 +111,8 @@ class StudyJobs:
     @cached_property
     def cleaned_edges(self) -> DataFrame:
         s = self.study
-        signals = dn.cleaned_region_signals(self.cleaned, s.image_headers, s.image_frames)
+        inputs = self.design_inputs.with_tissue(self.tissue)
+        signals = dn.cleaned_region_series(inputs, self.catalog, self.kept, s.image_headers, s.image_frames)
         return cut(dn.run_connectivity(signals))
 
 

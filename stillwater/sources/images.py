@@ -78,9 +78,12 @@ def frame_stats(image_frames: DataFrame) -> DataFrame:
     Frame data are reduced to a length and a NaN count in the scan's own
     stage; only these four numbers per frame cross the network.
     """
+    # array_remove treats NaN as equal to NaN, so the size difference counts NaNs
+    # with a built-in function instead of a per-element lambda.
+    nan = F.lit(float("nan")).cast("float")
     per_row = image_frames.select(
         "path", "frame", F.size("data").alias("len"),
-        F.size(F.filter("data", lambda x: F.isnan(x))).alias("nan"),
+        (F.size("data") - F.size(F.array_remove("data", nan))).alias("nan"),
     )
     return per_row.groupBy("path", "frame").agg(
         F.count(F.lit(1)).alias("rows"), F.max("nan").alias("nan"),

@@ -35,6 +35,22 @@ class Study:
         ship_package(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name == "image_frames":
+            return spread_frames(read_table(self.spark, self.root, name))
         if name in STUDY_TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def spread_frames(frames: DataFrame) -> DataFrame:
+    """Frames spread over the session's cores when the scan yields fewer splits.
+
+    Frame rows are large and their per-row work (audits, smoothing,
+    interpolation) is heavy, so a small study stored in one or two files
+    would otherwise run it in one or two tasks.  A scan of a large study
+    already has many more splits than cores and is returned as it is.
+    """
+    cores = frames.sparkSession.sparkContext.defaultParallelism
+    if frames.rdd.getNumPartitions() >= cores:
+        return frames
+    return frames.repartition(cores, "path", "frame")

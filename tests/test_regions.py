@@ -71,3 +71,19 @@ def test_connectivity_matches_numpy(spark, small_study):
         for r in e.sample(50, random_state=0).itertuples():
             assert r.weight == pytest.approx(w[rois.index(r.roi_a), rois.index(r.roi_b)], abs=1e-9)
             assert r.delta == pytest.approx(delta)
+
+
+def test_region_sums_in_cleaning_task_equal_explode_path(spark, small_study):
+    from stillwater.operators import denoise as dn
+    from stillwater.plans import jobs
+
+    j = jobs.StudyJobs(spark, small_study)
+    s = j.study
+    inputs = j.design_inputs.with_tissue(j.tissue)
+    fused = dn.cleaned_region_series(inputs, j.catalog, j.kept, s.image_headers, s.image_frames).toPandas()
+    separate = dn.cleaned_region_signals(j.cleaned, s.image_headers, s.image_frames).toPandas()
+    merged = fused.merge(separate, on=["strategy", "run", "roi"])
+    assert len(merged) == len(fused) == len(separate) > 0
+    assert (merged.n_voxels_x == merged.n_voxels_y).all()
+    for a, b in zip(merged.values_x, merged.values_y):
+        assert np.allclose(a, b, atol=1e-8)
