@@ -131,6 +131,83 @@ def study_catalog(dataset_files: DataFrame, text_files: DataFrame, image_headers
     )
 
 
+def _sql_entity(key: str) -> str:
+    return f"nullif(regexp_extract(base, '(?:^|_){key}-([^_.]+)', 1), '') AS e_{key}"
+
+
+def _sql_number(path: str) -> str:
+    return (
+        f"CASE WHEN json_type(j, '{path}') IN ('DOUBLE', 'UBIGINT', 'BIGINT') "
+        f"THEN CAST(json_extract(j, '{path}') AS DOUBLE) "
+        f"WHEN json_type(j, '{path}') = 'VARCHAR' AND regexp_full_match(trim(json_extract_string(j, '{path}')), "
+        f"'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN CAST(trim(json_extract_string(j, '{path}')) AS DOUBLE) END"
+    )
+
+
+# Reference SQL (DuckDB) of study_catalog: runs, companions by null-safe entity match, TR from sidecars.
+STUDY_CATALOG_SQL = f"""
+WITH base_files AS (
+    SELECT path,
+           regexp_extract(path, '[^/]*$', 0) AS base,
+           CASE WHEN position('/sub-' IN path) > 0 THEN substr(path, 1, position('/sub-' IN path) - 1)
+                ELSE '' END AS folder
+    FROM dataset_files
+), files AS (
+    SELECT path, folder, base,
+           {", ".join(_sql_entity(k) for k in ("sub", "ses", "task", "run", "space", "desc", "res"))},
+           nullif(regexp_extract(base, '(?:^|_)([^_.\\-]+)(?:\\.[^_]*)?$', 1), '') AS suffix,
+           nullif(regexp_extract(base, '^[^.]*(\\..*)$', 1), '') AS extension
+    FROM base_files
+), runs AS (
+    SELECT * FROM files
+    WHERE suffix = 'bold' AND e_desc = 'preproc' AND e_space = '{RUN_SPACE}' AND extension IN ('.nii', '.nii.gz')
+), candidates AS (
+    SELECT path AS cand, folder, e_sub, e_ses, e_task, e_run,
+           CASE WHEN e_desc = 'confounds' AND extension = '.tsv' THEN 'confounds_tsv'
+                WHEN e_desc = 'confounds' AND extension = '.json' THEN 'confounds_json'
+                WHEN e_desc = 'smoothAROMAnonaggr' AND suffix = 'bold' THEN 'aroma'
+                WHEN e_desc = 'brain' AND suffix = 'mask' AND e_space = '{RUN_SPACE}' THEN 'mask' END AS kind
+    FROM files
+), paired AS (
+    SELECT r.path, c.kind, c.cand
+    FROM runs r JOIN candidates c
+      ON c.kind IS NOT NULL AND r.folder = c.folder AND r.e_sub IS NOT DISTINCT FROM c.e_sub
+     AND r.e_ses IS NOT DISTINCT FROM c.e_ses AND r.e_task IS NOT DISTINCT FROM c.e_task
+     AND r.e_run IS NOT DISTINCT FROM c.e_run
+    UNION ALL
+    SELECT r.path, 'segmentation', s.path
+    FROM runs r JOIN files s
+      ON contains(s.path, '/anat/') AND s.e_res = '2' AND s.suffix = 'dseg'
+     AND s.folder = r.folder AND s.e_sub = r.e_sub
+), picked AS (
+    SELECT path,
+           min(CASE WHEN kind = 'confounds_tsv' THEN cand END) AS confounds_tsv,
+           min(CASE WHEN kind = 'confounds_json' THEN cand END) AS confounds_json,
+           min(CASE WHEN kind = 'aroma' THEN cand END) AS aroma,
+           min(CASE WHEN kind = 'mask' THEN cand END) AS mask,
+           min(CASE WHEN kind = 'segmentation' THEN cand END) AS segmentation,
+           count(CASE WHEN kind = 'confounds_tsv' THEN 1 END) AS n_confounds
+    FROM paired GROUP BY path
+), sidecars AS (
+    SELECT path, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j
+    FROM (SELECT path, arg_max(body, modified) AS body FROM text_files WHERE path LIKE '%.json' GROUP BY path)
+), tr AS (
+    SELECT path, {_sql_number('$.RepetitionTime')} AS tr FROM sidecars
+)
+SELECT r.path, r.folder, r.e_sub AS subject, r.e_ses AS session, r.e_task AS task, r.e_run AS run,
+       coalesce(own.tr, task_level.tr) AS tr,
+       p.confounds_tsv, p.confounds_json, p.aroma, p.mask, p.segmentation,
+       CAST(coalesce(p.n_confounds, 0) AS INTEGER) AS n_confounds,
+       r.path IN (SELECT path FROM image_headers) AS readable
+FROM runs r
+LEFT JOIN picked p ON p.path = r.path
+LEFT JOIN tr own ON own.path = regexp_replace(r.path, '\\.nii(\\.gz)?$', '.json')
+LEFT JOIN tr task_level
+  ON task_level.path = concat_ws('/', nullif(r.folder, ''), 'task-' || r.e_task || '_bold.json')
+"""
+
+
 def catalog_problems(catalog: DataFrame) -> DataFrame:
     """Runs lacking confounds, TR or a readable image, and runs with several
     candidate confound tables, one row per run and problem."""

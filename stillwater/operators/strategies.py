@@ -160,6 +160,94 @@ def parse_strategies(strategy_files: DataFrame) -> DataFrame:
     return parsed.withColumn("kept", F.col("valid") & (F.col("path") == first_path))
 
 
+def _sql_bool(path: str) -> str:
+    """DuckDB expression: a JSON boolean or the string true/false in any case, else NULL."""
+    return (
+        f"CASE json_type(j, '{path}') WHEN 'BOOLEAN' THEN CAST(json_extract(j, '{path}') AS BOOLEAN) "
+        f"WHEN 'VARCHAR' THEN CASE lower(json_extract_string(j, '{path}')) WHEN 'true' THEN true "
+        f"WHEN 'false' THEN false END END"
+    )
+
+
+def _sql_keys(path: str) -> str:
+    return f"CASE WHEN json_type(j, '{path}') = 'OBJECT' THEN list_sort(json_keys(j, '{path}')) END"
+
+
+def _sql_family(fam: str) -> str:
+    p = f"$.confounds.{fam}"
+    return (
+        f"{_sql_bool(p)} AS {fam}_b, {_sql_keys(p)} AS {fam}_keys, "
+        f"{_sql_bool(p + '.temp_deriv')} AS {fam}_td, {_sql_bool(p + '.quad_terms')} AS {fam}_quad"
+    )
+
+
+def _sql_number(path: str) -> str:
+    return (f"CASE WHEN json_type(j, '{path}') IN ('DOUBLE', 'UBIGINT', 'BIGINT') "
+            f"THEN CAST(json_extract(j, '{path}') AS DOUBLE) END")
+
+
+_FAMILY_OK = " AND ".join(
+    f"(coalesce({f}_b = false, false) OR (coalesce({f}_keys = ['quad_terms', 'temp_deriv'], false) "
+    f"AND {f}_td IS NOT NULL AND {f}_quad IS NOT NULL))"
+    for f in FAMILIES
+)
+_THRESHOLD_OK = " AND ".join(
+    f"({k}_n IS NOT NULL OR coalesce({k}_b = false, false))" for k in SPIKE_KEYS
+)
+_EXPANSION = {
+    f: (f"CASE WHEN coalesce({f}_b = false, false) THEN 'off' ELSE 'raw' || "
+        f"CASE WHEN {f}_td THEN '_td' ELSE '' END || CASE WHEN {f}_quad THEN '_quad' ELSE '' END END")
+    for f in FAMILIES
+}
+
+# Reference SQL (DuckDB) of strategy_catalog: the same validation rules over the raw documents.
+STRATEGY_CATALOG_SQL = f"""
+WITH docs AS (
+    SELECT path, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j FROM strategy_files
+), fields AS (
+    SELECT path,
+           j IS NOT NULL AND json_type(j) = 'OBJECT' AS is_object,
+           {_sql_keys('$')} AS top_keys,
+           json_type(j, '$.name') AS name_kind,
+           json_extract_string(j, '$.name') AS name_text,
+           json_type(j, '$.description') AS description_kind,
+           {_sql_keys('$.confounds')} AS confound_keys,
+           {_sql_bool('$.confounds.acompcor')} AS acompcor,
+           {_sql_bool('$.aroma')} AS aroma,
+           {_sql_bool('$.spikes')} AS spikes_b,
+           {_sql_keys('$.spikes')} AS spike_keys,
+           {_sql_number('$.spikes.fd_th')} AS fd_th_n, {_sql_bool('$.spikes.fd_th')} AS fd_th_b,
+           {_sql_number('$.spikes.dvars_th')} AS dvars_th_n, {_sql_bool('$.spikes.dvars_th')} AS dvars_th_b,
+           {", ".join(_sql_family(f) for f in FAMILIES)}
+    FROM docs
+), checked AS (
+    SELECT *,
+           coalesce(spike_keys = ['dvars_th', 'fd_th'], false) AS spikes_object,
+           coalesce(is_object AND top_keys = ['aroma', 'confounds', 'description', 'name', 'spikes']
+               AND name_kind = 'VARCHAR' AND description_kind = 'VARCHAR'
+               AND confound_keys = ['acompcor', 'csf', 'gs', 'motion', 'wm']
+               AND acompcor IS NOT NULL AND aroma IS NOT NULL
+               AND (coalesce(spikes_b = false, false)
+                    OR (coalesce(spike_keys = ['dvars_th', 'fd_th'], false) AND {_THRESHOLD_OK}))
+               AND {_FAMILY_OK}, false) AS valid
+    FROM fields
+), typed AS (
+    SELECT path,
+           CASE WHEN name_kind = 'VARCHAR' THEN name_text END AS name,
+           valid,
+           {", ".join(f"CASE WHEN valid THEN {_EXPANSION[f]} END AS {f}" for f in FAMILIES)},
+           CASE WHEN valid THEN acompcor END AS acompcor,
+           CASE WHEN valid THEN aroma END AS aroma,
+           CASE WHEN valid AND spikes_object THEN fd_th_n END AS fd_th,
+           CASE WHEN valid AND spikes_object THEN dvars_th_n END AS dvars_th
+    FROM checked
+)
+SELECT path, name, valid, wm, csf, gs, motion, acompcor, aroma, fd_th, dvars_th,
+       valid AND path = min(CASE WHEN valid THEN path END) OVER (PARTITION BY name) AS kept
+FROM typed
+"""
+
+
 CATALOG_COLUMNS = [
     "path", "name", "valid", "wm", "csf", "gs", "motion", "acompcor", "aroma", "fd_th", "dvars_th", "kept",
 ]
