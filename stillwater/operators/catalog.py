@@ -208,6 +208,79 @@ LEFT JOIN tr task_level
 """
 
 
+_CATALOG_AND_KEPT = (
+    "WITH catalog AS ({catalog}), strategies AS ({strategies}), "
+    "kept AS (SELECT name AS strategy, aroma AS strategy_aroma FROM strategies WHERE kept)"
+)
+
+
+def _with_catalog(body: str) -> str:
+    from stillwater.operators.strategies import STRATEGY_CATALOG_SQL
+
+    return _CATALOG_AND_KEPT.format(catalog=STUDY_CATALOG_SQL, strategies=STRATEGY_CATALOG_SQL) + body
+
+
+# Reference SQL (DuckDB) of strategy_grid.
+STRATEGY_GRID_SQL = _with_catalog("""
+SELECT c.path AS run, k.strategy,
+       c.readable AND c.confounds_tsv IS NOT NULL AND c.tr IS NOT NULL
+           AND (NOT coalesce(k.strategy_aroma, false) OR c.aroma IS NOT NULL) AS ready
+FROM catalog c CROSS JOIN kept k
+""")
+
+_PUBLISHED_PAIRS = r""", named AS (
+    SELECT c.path AS run, k.strategy, c.confounds_tsv,
+           'derivatives/denoise/sub-' || c.subject || '/'
+               || CASE WHEN c.session IS NOT NULL THEN 'ses-' || c.session || '/' ELSE '' END AS folder,
+           regexp_replace(regexp_extract(c.path, '[^/]*$', 0), '\.nii(\.gz)?$', '')
+               || '_denoised_pipeline-' || k.strategy || '.nii.gz' AS image,
+           regexp_replace(regexp_extract(c.confounds_tsv, '[^/]*$', 0), '\.tsv$', '')
+               || '_prep_pipeline-' || k.strategy || '.tsv' AS design
+    FROM catalog c CROSS JOIN kept k
+    WHERE c.readable AND c.confounds_tsv IS NOT NULL
+)
+"""
+
+# Reference SQL (DuckDB) of publish_outputs.
+PUBLISH_OUTPUTS_SQL = _with_catalog(_PUBLISHED_PAIRS + r"""
+SELECT run, strategy, 'design' AS kind, folder || design AS path FROM named
+UNION ALL
+SELECT run, strategy, 'image', folder || image FROM named
+UNION ALL
+SELECT run, strategy, 'matrix', folder || regexp_replace(image, '\.nii\.gz$', '') || '_conn_mat.npy' FROM named
+""")
+
+# Reference SQL (DuckDB) of resume_after_stop.
+RESUME_AFTER_STOP_SQL = _with_catalog(_PUBLISHED_PAIRS + r"""
+, judged AS (
+    SELECT n.run, n.strategy, n.folder || n.image AS output,
+           CASE WHEN o.modified IS NULL THEN 'missing'
+                WHEN o.modified < r.modified OR o.modified < t.modified THEN 'stale' END AS reason
+    FROM named n
+    LEFT JOIN dataset_files o ON o.path = n.folder || n.image
+    LEFT JOIN dataset_files r ON r.path = n.run
+    LEFT JOIN dataset_files t ON t.path = n.confounds_tsv
+)
+SELECT run, strategy, output, reason FROM judged WHERE reason IS NOT NULL
+""")
+
+
+def unknown_selectors_sql(subjects, sessions, tasks) -> str:
+    """Reference SQL (DuckDB) of unknown_selectors for the given requests."""
+    values = [("subject", v) for v in subjects] + [("session", v) for v in sessions] + [("task", v) for v in tasks]
+    rows = ", ".join("('{}', '{}')".format(k, v.replace("'", "''")) for k, v in values)
+    return _with_catalog(f"""
+, requested(kind, value) AS (VALUES {rows})
+, known AS (
+    SELECT 'subject' AS kind, subject AS value FROM catalog
+    UNION SELECT 'session', session FROM catalog
+    UNION SELECT 'task', task FROM catalog
+)
+SELECT DISTINCT r.kind, r.value FROM requested r
+WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.kind = r.kind AND k.value = r.value)
+""")
+
+
 def catalog_problems(catalog: DataFrame) -> DataFrame:
     """Runs lacking confounds, TR or a readable image, and runs with several
     candidate confound tables, one row per run and problem."""

@@ -159,6 +159,10 @@ def derivative_provenance(spark: SparkSession, root: str) -> DataFrame:
     return txt.derivative_provenance(s.dataset_files, s.text_files)
 
 
+# Reference SQL (DuckDB) of unknown_selectors with the default requests.
+UNKNOWN_SELECTORS_SQL = cat.unknown_selectors_sql(DEFAULT_SUBJECTS, DEFAULT_SESSIONS, DEFAULT_TASKS)
+
+
 def unknown_selectors(spark: SparkSession, root: str) -> DataFrame:
     return cat.unknown_selectors(
         StudyJobs(spark, root).catalog, DEFAULT_SUBJECTS, DEFAULT_SESSIONS, DEFAULT_TASKS

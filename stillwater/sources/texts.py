@@ -193,6 +193,84 @@ def _component_documents(text_files: DataFrame) -> DataFrame:
     )
 
 
+def _sql_typed(entry: str, field: str, kind: str, cast: str) -> str:
+    return (f"CASE WHEN json_type({entry}, '$.{field}') = '{kind}' "
+            f"THEN CAST(json_extract{'_string' if cast == 'VARCHAR' else ''}({entry}, '$.{field}') AS {cast}) END")
+
+
+# Reference SQL (DuckDB) of component_ingest: keys of the newest documents in document order.
+COMPONENT_INGEST_SQL = f"""
+WITH cur AS (
+    SELECT path AS file, arg_max(body, modified) AS body
+    FROM text_files
+    WHERE path LIKE '%.json' AND contains(path, 'desc-confounds')
+    GROUP BY path
+), docs AS (
+    SELECT file, CAST(body AS JSON) AS j FROM cur WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'
+), keyed AS (
+    SELECT file, j, json_keys(j) AS ks FROM docs
+), entries AS (
+    SELECT file, o AS ordinal, ks[o + 1] AS name, json_extract(j, '$."' || ks[o + 1] || '"') AS e
+    FROM (SELECT file, j, ks, unnest(range(len(ks))) AS o FROM keyed)
+)
+SELECT file, CAST(ordinal AS INTEGER) AS ordinal, name,
+       {_sql_typed("e", "Mask", "VARCHAR", "VARCHAR")} AS mask,
+       {_sql_typed("e", "Method", "VARCHAR", "VARCHAR")} AS method,
+       {_sql_typed("e", "Retained", "BOOLEAN", "BOOLEAN")} AS retained,
+       CASE WHEN json_type(e, '$.VarianceExplained') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+            THEN CAST(json_extract(e, '$.VarianceExplained') AS DOUBLE) END AS variance_explained
+FROM entries
+"""
+
+# Reference SQL (DuckDB) of derivative_provenance.
+DERIVATIVE_PROVENANCE_SQL = r"""
+WITH folders AS (
+    SELECT DISTINCT regexp_extract(path, '^(derivatives/[^/]+)/', 1) AS folder
+    FROM dataset_files WHERE regexp_extract(path, '^(derivatives/[^/]+)/', 1) <> ''
+), descriptions AS (
+    SELECT regexp_replace(path, '/dataset_description\.json$', '') AS folder, arg_max(body, modified) AS body
+    FROM text_files WHERE path LIKE '%/dataset_description.json' GROUP BY path
+), docs AS (
+    SELECT f.folder, d.body, CASE WHEN json_valid(d.body) THEN CAST(d.body AS JSON) END AS j
+    FROM folders f LEFT JOIN descriptions d ON d.folder = f.folder
+), versions AS (
+    SELECT *,
+           CASE WHEN json_type(j, '$.BIDSVersion') = 'VARCHAR' THEN json_extract_string(j, '$.BIDSVersion') END AS v
+    FROM docs
+), judged AS (
+    SELECT *,
+           coalesce(regexp_full_match(v, '[0-9]+\.[0-9]+\.[0-9]+'), false) AS good_version,
+           coalesce(TRY_CAST(split_part(v, '.', 1) AS INTEGER) = 1 AND TRY_CAST(split_part(v, '.', 2) AS INTEGER) <= 3,
+                    false) AS legacy,
+           CASE WHEN json_type(j, '$.GeneratedBy') = 'ARRAY' THEN json_array_length(j, '$.GeneratedBy') END AS n_gen
+    FROM versions
+), names AS (
+    SELECT folder, o, json_type(j, '$.GeneratedBy[' || o || '].Name') AS kind,
+           json_extract_string(j, '$.GeneratedBy[' || o || '].Name') AS name
+    FROM (SELECT folder, j, unnest(range(CAST(n_gen AS BIGINT))) AS o FROM judged WHERE n_gen > 0)
+), gen_ok AS (
+    SELECT folder, bool_and(kind IS NOT DISTINCT FROM 'VARCHAR') AS ok FROM names GROUP BY folder
+), errors AS (
+    SELECT j2.*, CASE
+        WHEN body IS NULL THEN 'missing_file'
+        WHEN j IS NULL THEN 'bad_json'
+        WHEN NOT good_version THEN 'bad_version'
+        WHEN legacy AND json_type(j, '$.PipelineDescription.Name') IS DISTINCT FROM 'VARCHAR' THEN 'missing_name'
+        WHEN legacy THEN NULL
+        WHEN NOT coalesce(g.ok, false) THEN 'missing_name' END AS error
+    FROM judged j2 LEFT JOIN gen_ok g ON g.folder = j2.folder
+)
+SELECT folder, 0 AS ordinal, json_extract_string(j, '$.PipelineDescription.Name') AS producer,
+       CAST(NULL AS VARCHAR) AS error
+FROM errors WHERE error IS NULL AND legacy
+UNION ALL
+SELECT n.folder, CAST(n.o AS INTEGER), n.name, CAST(NULL AS VARCHAR)
+FROM errors e JOIN names n ON n.folder = e.folder WHERE e.error IS NULL AND NOT e.legacy
+UNION ALL
+SELECT folder, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), error FROM errors WHERE error IS NOT NULL
+"""
+
+
 def component_ingest(text_files: DataFrame) -> DataFrame:
     """One row per component of every current component document, in document order."""
     docs = _component_documents(text_files).filter(F.col("doc").isNotNull())
