@@ -48,3 +48,16 @@ def test_design_tsv_file(spark, tmp_path):
     table = pd.read_csv(tmp_path / "x" / "r_prep_pipeline-s.tsv", sep="\t")
     assert table.columns.tolist() == ["a", "b"]
     assert table["b"].tolist() == [0.0, 2.0, 4.0]
+
+
+def test_run_matrix_file(spark, tmp_path):
+    edges = spark.createDataFrame(
+        [("s", "r", 1, 1, 1.0), ("s", "r", 2, 1, 0.3), ("s", "r", 2, 2, 1.0), ("s", "r", 5, 1, -0.2),
+         ("s", "r", 5, 2, 0.1), ("s", "r", 5, 5, 1.0)],
+        "strategy string, run string, roi_a int, roi_b int, weight double",
+    )
+    paths = spark.createDataFrame([("r", "s", "matrix", "m/r_conn_mat.npy")],
+                                  "run string, strategy string, kind string, path string")
+    sinks.write_run_matrices(edges, paths, str(tmp_path)).collect()
+    m = np.load(tmp_path / "m" / "r_conn_mat.npy")
+    assert np.allclose(m, [[1, 0.3, -0.2], [0.3, 1, 0.1], [-0.2, 0.1, 1]])
