@@ -12,7 +12,7 @@ element lambda, where it would be recomputed for every element (O(T^2)).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A series is flat when its SD is at most this fraction of its scale.
@@ -107,3 +107,14 @@ def dot(a, b) -> Column:
 
 def fill_null(values, fill: float = 0.0) -> Column:
     return F.transform(_col(values), lambda v: F.coalesce(v, F.lit(fill)))
+
+
+def with_cleaned(df: DataFrame, src: str, out: str) -> DataFrame:
+    """Add ``out`` = z-scored, detrended ``src`` (flatness judged on ``src``).
+
+    Each array is its own projection: ``src`` and the detrended series are
+    referenced several times by the next step, so the optimizer keeps them as
+    computed columns instead of rebuilding them for every reference.
+    """
+    staged = df.select("*", detrend(src).alias("_detrended"))
+    return staged.select("*", standardize("_detrended", scale_of=src).alias(out)).drop("_detrended")

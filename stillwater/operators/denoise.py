@@ -107,11 +107,10 @@ def region_sums_to_signals(sums: DataFrame) -> DataFrame:
         F.slice("parts", 2, F.greatest(F.size("parts") - 1, F.lit(0))), F.col("parts")[0],
         lambda acc, part: F.zip_with(acc, part, lambda a, b: a + b),
     )
-    raw = combined.select("strategy", F.col("path").alias("run"), "roi", F.col("n").cast("int").alias("n_voxels"),
-                          F.transform(total, lambda v: v / F.col("n")).alias("raw"))
-    return raw.select(
-        "strategy", "run", "roi", "n_voxels", S.standardize(S.detrend("raw"), scale_of="raw").alias("values")
-    )
+    summed = combined.select("strategy", F.col("path").alias("run"), "roi", "n", total.alias("total"))
+    raw = summed.select("strategy", "run", "roi", F.col("n").cast("int").alias("n_voxels"),
+                        F.transform("total", lambda v: v / F.col("n")).alias("raw"))
+    return S.with_cleaned(raw, "raw", "values").select("strategy", "run", "roi", "n_voxels", "values")
 
 
 def cleaned_region_series(inputs: des.DesignInputs, catalog: DataFrame, kept: DataFrame,
@@ -159,9 +158,7 @@ def cleaned_region_signals(cleaned: DataFrame, image_headers: DataFrame, image_f
         F.transform(F.array_sort(F.collect_list(F.struct("t", "value"))), lambda s: s["value"]).alias("raw"),
         F.max("n").cast("int").alias("n_voxels"),
     )
-    return raw.select(
-        "strategy", "run", "roi", "n_voxels", S.standardize(S.detrend("raw"), scale_of="raw").alias("values")
-    )
+    return S.with_cleaned(raw, "raw", "values").select("strategy", "run", "roi", "n_voxels", "values")
 
 
 STRATEGY_EDGE_SCHEMA = "strategy string, run string, roi_a int, roi_b int, weight double, delta double"

@@ -246,9 +246,9 @@ def region_signals(image_headers: DataFrame, image_frames: DataFrame, atlas: Dat
     means = region_frame_means(frames, run_labels)
     raw = ordered_series(means, ["path", "roi"])
     counts = region_voxel_counts(run_labels)
-    return raw.join(counts, ["path", "roi"]).select(
-        F.col("path").alias("run"), F.col("roi").cast("int").alias("roi"), "n_voxels",
-        S.standardize(S.detrend("raw"), scale_of="raw").alias("values"),
+    joined = raw.join(counts, ["path", "roi"])
+    return S.with_cleaned(joined, "raw", "values").select(
+        F.col("path").alias("run"), F.col("roi").cast("int").alias("roi"), "n_voxels", "values"
     )
 
 

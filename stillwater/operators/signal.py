@@ -119,7 +119,9 @@ def detrend(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
 def standardize(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
     """Detrended voxel series z-scored; flat series become zero."""
     s = preproc_series(image_headers, image_frames)
-    return s.select("path", "voxel", S.standardize(S.detrend("values"), scale_of="values").alias("values"))
+    return S.with_cleaned(s.select("path", "voxel", F.col("values").alias("raw")), "raw", "values").select(
+        "path", "voxel", "values"
+    )
 
 
 # -- block cleaning --------------------------------------------------------------

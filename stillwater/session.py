@@ -87,11 +87,16 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def cut(df):
-    """Materialise ``df`` in the shared checkpoint folder and return it with its lineage cut.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used at the boundaries of shared intermediate tables: later plans start
     from the written data (small plans, no recomputation after a lost
-    executor) instead of the whole chain that produced it.
+    executor) instead of the whole chain that produced it.  Each call writes
+    a new folder, so concurrent jobs never share one.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
