@@ -9,12 +9,16 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from stillwater.session import local_session  # noqa: E402
+
+def _session():
+    from stillwater.session import local_session
+
+    return local_session(cores=4, shuffle_partitions=8, app="stillwater-tests")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=8, app="stillwater-tests")
+    session = _session()
     yield session
     session.stop()
 

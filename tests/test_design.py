@@ -30,6 +30,7 @@ def _strategy(name, wm=False, csf=False, gs=False, motion=False, acompcor=False,
 
 @pytest.fixture(scope="module")
 def inputs(spark):
+    # Confound tables, component metadata and strategies made up for the test.
     fd = ["n/a", "0.2", "0.3", "0.1", "0.1"]
     dvars = ["n/a", "3", "1", "3.5", "1"]
     comps = [f"a_comp_cor_{i:02d}" for i in range(12)]

@@ -21,6 +21,7 @@ def _doc(**over):
 
 @pytest.fixture(scope="module")
 def parsed(spark):
+    # Documents made up for the test, including a deliberately truncated one.
     rows = [
         ("custom/a_good.json", _doc(name="good")),
         ("custom/b_strings.json", _doc(name="strings", aroma="FALSE",
