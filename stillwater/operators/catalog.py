@@ -400,16 +400,22 @@ def listing_reconcile(dataset_files: DataFrame, text_files: DataFrame, image_hea
     return no_content.unionByName(unlisted).unionByName(size).unionByName(time)
 
 
+# Largest strategy table paired with runs by broadcast; larger ones use a shuffled join.
+MAX_BROADCAST_STRATEGIES = 10_000
+
+
 def with_strategies(runs: DataFrame, kept: DataFrame) -> DataFrame:
     """Pair every run row with every kept strategy.
 
     The strategy table is a fixed set of documents (tens of rows, not growing
-    with the study), so it is broadcast through a hash join on a constant key:
-    the run side is never shuffled and each task pairs its own runs.
+    with the study).  Its row count is checked, and under the limit it is
+    broadcast, so the run side is never shuffled and each task pairs its own
+    runs; above it, the planner's own join is used.
     """
-    return runs.withColumn("_grid", F.lit(0)).join(
-        F.broadcast(kept.withColumn("_grid", F.lit(0))), "_grid"
-    ).drop("_grid")
+    right = kept.withColumn("_grid", F.lit(0))
+    if kept.count() <= MAX_BROADCAST_STRATEGIES:
+        right = F.broadcast(right)
+    return runs.withColumn("_grid", F.lit(0)).join(right, "_grid").drop("_grid")
 
 
 def strategy_grid(catalog: DataFrame, kept: DataFrame) -> DataFrame:

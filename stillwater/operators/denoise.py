@@ -25,6 +25,8 @@ from stillwater.operators import signal as sig
 from stillwater.sources import images
 
 SMOOTHED = "smoothed"
+# Largest number of distinct run grids whose label arrays are broadcast to the voxel blocks.
+MAX_BROADCAST_GRIDS = 64
 UNSMOOTHED = "unsmoothed"
 
 
@@ -89,7 +91,11 @@ def labelled_series(runs: sig.RunImages, image_headers: DataFrame, image_frames:
     vols = reg.run_volumes(image_headers, image_frames)
     grids = reg.grid_label_arrays(vols, reg.atlas_image(image_headers, image_frames))
     series = runs.series(smooth=smooth, carry=tuple(reg.GRID_COLUMNS))
-    return series.join(F.broadcast(grids.select(*reg.GRID_COLUMNS, "labels")), reg.GRID_COLUMNS).select(
+    labels = grids.select(*reg.GRID_COLUMNS, "labels")
+    # One row per acquisition grid; broadcast only while the grids are few.
+    if labels.count() <= MAX_BROADCAST_GRIDS:
+        labels = F.broadcast(labels)
+    return series.join(labels, reg.GRID_COLUMNS).select(
         "path", "block", "voxel", "values", F.element_at("labels", F.col("voxel") + 1).alias("roi")
     )
 
