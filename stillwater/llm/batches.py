@@ -58,3 +58,21 @@ def _arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
 def texts(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Key and whole text of every row; a missing text counts as empty."""
     return df.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias(text))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int) -> list[tuple[str, float]]:
+    """A bounded sample of (text, label) to fit a classifier on.
+
+    ``labels`` has (doc_id, label).  Of each label, up to ``per_label`` texts
+    of 1 to ``max_chars`` characters are taken in the order of a hash of their
+    doc_id.  They are chosen by id, so only chosen texts are moved.
+    """
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    usable = docs.where(F.length("text").between(1, max_chars)).select("doc_id", "text")
+    known = usable.select("doc_id").distinct().join(labels.distinct(), "doc_id")
+    rows = []
+    for label in sorted(r.label for r in labels.select("label").distinct().collect()):
+        chosen = known.where(F.col("label") == label).select("doc_id").orderBy(*order).limit(per_label)
+        texts = usable.join(F.broadcast(chosen), "doc_id").orderBy(*order, "text").limit(per_label)
+        rows += [(r.text, label) for r in texts.select("text").collect()]
+    return rows

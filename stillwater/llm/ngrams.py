@@ -45,24 +45,27 @@ def word_grams(chars: np.ndarray, sizes: tuple[int, ...], bits: int = BITS) -> t
 
 
 def by_word(grams: np.ndarray, positions: np.ndarray, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams with the number of their word, counting a word said many times in a row once."""
+    """The n-grams with the number of their word, counting a word or pair said over and over once."""
     first = (chars[1:] != _SPACE) & (chars[:-1] == _SPACE)
     word = np.cumsum(first)[positions] - 1
     if not len(word):
         return grams, word
     total = np.bincount(word, grams.astype(np.float64) ** 2)
-    new = np.concatenate(([True], total[1:] != total[:-1]))
+    new = np.ones(len(total), bool)
+    for back in (1, 2):
+        new[back:] &= total[back:] != total[:-back]
     kept = new[word]
     return grams[kept], (np.cumsum(new) - 1)[word[kept]]
 
 
-def window_means(values: np.ndarray, word: np.ndarray, words: int) -> np.ndarray:
+def window_means(values: np.ndarray, word: np.ndarray, words: int, least: int = 60) -> np.ndarray:
     """Mean of ``values`` in windows of ``words`` words that overlap by half and cover the whole text.
 
-    A text with fewer words is one window; without words its mean is zero.
+    A text with fewer words is one window.  Windows with fewer than ``least``
+    values count as filled up with zeros, so that a few letters decide little.
     """
     half = word // max(1, words // 2)
     total, number = np.bincount(half, values, 1), np.bincount(half, minlength=1)
     if len(total) > 1:
         total, number = total[:-1] + total[1:], number[:-1] + number[1:]
-    return total / np.maximum(number, 1)
+    return total / np.maximum(number, least)

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillwater.llm.batches import map_rows, texts
+from stillwater.llm.batches import labelled_texts, map_rows, texts
 
 BITS = 16
 #: Labelled texts per grade that the model is fitted on, at most, and their greatest length.
@@ -125,14 +125,9 @@ def fit(docs: DataFrame, ratings: DataFrame, sample: int = SAMPLE) -> Grader:
     taken, of at most ``SAMPLE_CHARS`` characters, in the order of a hash of
     their doc_id.
     """
-    known = ratings.select("doc_id", F.col("grade").cast("double").alias("grade")).where("grade is not null")
-    counts = {r.grade: r["count"] for r in known.groupBy("grade").count().collect()}
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.length("text") <= SAMPLE_CHARS)
-    rows = rows.join(known, "doc_id").withColumn("turn", F.xxhash64("doc_id"))
-    examples = []
-    for grade in sorted(counts):
-        part = rows.where(F.col("grade") == grade).orderBy("turn", "doc_id", "text").limit(sample)
-        examples += [(r.text, r.grade) for r in part.select("text", "grade").collect()]
+    known = ratings.select("doc_id", F.col("grade").cast("double").alias("label")).where("label is not null")
+    counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    examples = labelled_texts(docs, known, sample, SAMPLE_CHARS)
     return train(examples, {g: n / sum(counts.values()) for g, n in counts.items()})
 
 

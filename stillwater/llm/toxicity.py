@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillwater.llm.batches import map_rows, texts
+from stillwater.llm.batches import labelled_texts, map_rows, texts
 from stillwater.llm.ngrams import BITS, by_word, characters, window_means, word_grams
 from stillwater.session import ship_package
 
@@ -114,6 +114,7 @@ def _fit_weights(texts: list[list[np.ndarray]], toxic: np.ndarray, rounds: int =
 
     At first every passage has the label of its text.  Later rounds keep, of
     toxic texts, the most toxic passage and those already taken for toxic.
+    The weights are shifted so that half of the clean passages are below zero.
     """
     network = _Network()
     flat = [p for text in texts for p in text]
@@ -130,7 +131,7 @@ def _fit_weights(texts: list[list[np.ndarray]], toxic: np.ndarray, rounds: int =
         most = np.full(len(texts), -np.inf)
         np.maximum.at(most, owner, logit)
         keep = np.where(labels == 1, (logit == most[owner]) | (logit > 0), True)
-    return network.weights()
+    return network.weights() - np.median(logit[labels == 0])
 
 
 def _calibrate(logits: np.ndarray, toxic: np.ndarray, share: float) -> tuple[float, float]:
@@ -152,7 +153,8 @@ def _calibrate(logits: np.ndarray, toxic: np.ndarray, share: float) -> tuple[flo
     hits, taken = np.cumsum((weight * toxic)[order]), np.cumsum(weight[order])
     best = int(np.argmax(2 * hits / (taken + share)))
     ordered = logits[order]
-    cut = (ordered[best] + ordered[min(best + 1, len(ordered) - 1)]) / 2
+    # averaged weights say less about clean texts than either half does, so the lower end of the gap is safe
+    cut = 0.2 * ordered[best] + 0.8 * ordered[min(best + 1, len(ordered) - 1)]
     slope = max(float(w[0] / spread), 1e-6)
     return slope, float(np.log(THRESHOLD / (1 - THRESHOLD)) - slope * cut)
 
@@ -193,18 +195,11 @@ def fit(docs: DataFrame, labels: DataFrame, held_out: int = 1, sample: int = SAM
     ``SAMPLE_CHARS`` characters, in the order of a hash of their doc_id.  Rows
     with no text or no label teach nothing.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
-        F.col("toxic").isin(0, 1) & ~in_fold(F.col("doc_id"), held_out)
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(
+        F.col("label").isin(0, 1) & ~in_fold(F.col("doc_id"), held_out)
     )
-    rows = (
-        docs.select("doc_id", "text")
-        .where(F.length("text").between(1, SAMPLE_CHARS))
-        .join(known, "doc_id")
-        .withColumn("turn", F.xxhash64("doc_id"))
-    )
-    taken = [rows.where(F.col("toxic") == label).orderBy("turn", "doc_id", "text").limit(sample) for label in (0, 1)]
-    share = known.agg(F.avg("toxic")).first()[0] or 0.0
-    return train([(r.text, r.toxic) for part in taken for r in part.select("text", "toxic").collect()], share)
+    share = known.agg(F.avg("label")).first()[0] or 0.0
+    return train(labelled_texts(docs, known, sample, SAMPLE_CHARS), share)
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
