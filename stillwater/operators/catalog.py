@@ -281,16 +281,25 @@ WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.kind = r.kind AND k.value = r.va
 """)
 
 
-def catalog_problems(catalog: DataFrame) -> DataFrame:
-    """Runs lacking confounds, TR or a readable image, and runs with several
-    candidate confound tables, one row per run and problem."""
+def catalog_problems(catalog: DataFrame, dataset_files: DataFrame) -> DataFrame:
+    """``(run, problem)``: runs lacking confounds, TR or a readable image, and
+    companions for which several listed files match."""
     problems = F.array(
         F.when(F.col("confounds_tsv").isNull(), F.lit("no_confounds")),
-        F.when(F.col("tr").isNull(), F.lit("no_repetition_time")),
-        F.when(~F.col("readable"), F.lit("unreadable_image")),
-        F.when(F.col("n_confounds") > 1, F.lit("several_confound_tables")),
+        F.when(F.col("tr").isNull(), F.lit("no_tr")),
+        F.when(~F.col("readable"), F.lit("unreadable")),
     )
-    return catalog.select("path", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem"))
+    lacking = catalog.select(
+        F.col("path").alias("run"), F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem")
+    )
+    several = (
+        companions(dataset_files)
+        .groupBy(F.col("run_path").alias("run"), "kind")
+        .agg(F.count_distinct("cand").alias("n"))
+        .filter(F.col("n") > 1)
+        .select("run", F.concat(F.lit("several_"), "kind").alias("problem"))
+    )
+    return lacking.unionByName(several)
 
 
 def unknown_selectors(

@@ -50,23 +50,16 @@ def strategy_settings(kept: DataFrame, high_pass: float = sig.DEFAULT_HIGH_PASS,
     )
 
 
-def cleaning_plans(inputs: des.DesignInputs, catalog: DataFrame, volumes: DataFrame, kept: DataFrame) -> DataFrame:
+def cleaning_plans(inputs: des.DesignInputs, catalog: DataFrame, reasons: DataFrame, kept: DataFrame) -> DataFrame:
     """One row per (run, strategy, design column), or one row with NULL
     ``col_idx`` when the design has no columns; with version, TR and cutoffs.
 
-    Runs need a complete image, a TR and a confound table as long as the image.
+    ``reasons`` lists every pair (see ``readiness.pair_reasons``); those
+    without a reason against them are planned.
     """
-    pairs = des.design_pairs(inputs, include_aroma=True).select("run", "strategy", "file")
-    runs = (
-        catalog.filter(F.col("tr").isNotNull() & (F.col("tr") > 0))
-        .select(F.col("path").alias("run"), "tr")
-        .join(volumes.select(F.col("path").alias("run"), F.col("n_expected").alias("n_t")), "run")
-    )
-    frames = inputs.tables.select("file", "n_frames")
-    eligible = (
-        pairs.join(runs, "run").join(frames, "file").filter(F.col("n_frames") == F.col("n_t"))
-        .join(strategy_settings(kept), "strategy")
-    )
+    pairs = reasons.filter(F.col("reason").isNull()).select("run", "strategy")
+    runs = catalog.select(F.col("path").alias("run"), "tr")
+    eligible = pairs.join(runs, "run").join(strategy_settings(kept), "strategy")
     design = des.design_build(inputs, include_aroma=True)
     packed = sig.packed_design(design)
     return eligible.join(packed, ["run", "strategy"], "left").select(
@@ -119,11 +112,10 @@ def region_sums_to_signals(sums: DataFrame) -> DataFrame:
     return S.with_cleaned(raw, "raw", "values").select("strategy", "run", "roi", "n_voxels", "values")
 
 
-def cleaned_region_series(inputs: des.DesignInputs, catalog: DataFrame, kept: DataFrame,
+def cleaned_region_series(inputs: des.DesignInputs, catalog: DataFrame, reasons: DataFrame, kept: DataFrame,
                           image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
     """Region signals of every cleaned run under every kept strategy, reduced in the cleaning tasks."""
-    volumes = reg.run_volumes(image_headers, image_frames)
-    plans = cleaning_plans(inputs, catalog, volumes, kept)
+    plans = cleaning_plans(inputs, catalog, reasons, kept)
     runs = sig.RunImages(image_headers, image_frames)
     smooth = labelled_series(runs, image_headers, image_frames, True).withColumn("version", F.lit(SMOOTHED))
     plain = labelled_series(runs, image_headers, image_frames, False).withColumn("version", F.lit(UNSMOOTHED))
@@ -133,11 +125,10 @@ def cleaned_region_series(inputs: des.DesignInputs, catalog: DataFrame, kept: Da
     return region_sums_to_signals(sums)
 
 
-def denoise_runs(inputs: des.DesignInputs, catalog: DataFrame, kept: DataFrame, image_headers: DataFrame,
-                 image_frames: DataFrame) -> DataFrame:
+def denoise_runs(inputs: des.DesignInputs, catalog: DataFrame, reasons: DataFrame, kept: DataFrame,
+                 image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
     """Cleaned voxel series of every run under every kept strategy."""
-    volumes = reg.run_volumes(image_headers, image_frames)
-    plans = cleaning_plans(inputs, catalog, volumes, kept)
+    plans = cleaning_plans(inputs, catalog, reasons, kept)
     return cleaned_series(image_headers, image_frames, plans).select(
         "strategy", F.col("path").alias("run"), "voxel", "values"
     )

@@ -170,6 +170,7 @@ def pearson_pvalue(r: Column, n: Column) -> Column:
     26.7.3-4): for even d.f. a sum of ``nu/2`` terms, for odd d.f. an arcsine
     plus ``(nu-1)/2`` terms.  NULL for n < 2 or NULL r; 1 for n = 2.
     """
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)) + 0 * r  # rounding may leave r just outside; NULL stays NULL
     nu = n - 2
     s = F.abs(r)
     c = 1 - r * r
@@ -192,6 +193,35 @@ def pearson_pvalue(r: Column, n: Column) -> Column:
     )
 
 
+def edge_weight_pivot(edges: DataFrame, motion: DataFrame, kept: DataFrame) -> DataFrame:
+    """``(cohort, roi_a, roi_b, weights)``: an edge's mean weight under every kept strategy.
+
+    ``weights`` has one ``(strategy, weight)`` per strategy in the order of
+    their names; the weight is NULL where no run of the cohort has the edge.
+    A diagonal weight counts as 1/sqrt(2), as in the flattened matrices.
+    """
+    cohort = F.explode(F.when(F.col("include") == 1, F.array(F.lit("All"), F.lit("No_high_motion"))).otherwise(
+        F.array(F.lit("All"))))
+    members = motion.select("run", "strategy", cohort.alias("cohort"))
+    weight = F.when(F.col("roi_a") == F.col("roi_b"), 1 / math.sqrt(2)).otherwise(F.col("weight"))
+    means = (
+        edges.select("run", "strategy", "roi_a", "roi_b", weight.alias("weight"))
+        .join(members, ["run", "strategy"])
+        .groupBy("cohort", "roi_a", "roi_b", "strategy").agg(F.avg("weight").alias("weight"))
+        .groupBy("cohort", "roi_a", "roi_b")
+        .agg(F.map_from_entries(F.collect_list(F.struct("strategy", "weight"))).alias("by_strategy"))
+    )
+    every = edges.select("roi_a", "roi_b").distinct().select(
+        F.explode(F.array(F.lit("All"), F.lit("No_high_motion"))).alias("cohort"), "roi_a", "roi_b"
+    )
+    names = kept.agg(F.array_sort(F.collect_set("strategy")).alias("names"))
+    weights = F.transform("names", lambda s: F.struct(
+        s.alias("strategy"), F.try_element_at("by_strategy", s).alias("weight")))
+    return every.join(means, ["cohort", "roi_a", "roi_b"], "left").crossJoin(F.broadcast(names)).select(
+        "cohort", "roi_a", "roi_b", weights.alias("weights")
+    )
+
+
 def safe_corr(x: str, y: str) -> Column:
     """Pearson correlation as an aggregate; NULL when undefined (fewer than two
     rows or zero variance) instead of an error or NaN."""

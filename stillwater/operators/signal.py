@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwater.functions import cleaning as C
 from stillwater.functions import series as S
+from stillwater.session import cut
 from stillwater.sources import images
 
 PREPROC_MARK = "desc-preproc_bold"
@@ -74,15 +74,15 @@ def smoothed_frames(frames: DataFrame, fwhm: float = C.SMOOTHING_FWHM) -> DataFr
 class RunImages:
     """Complete preprocessed run images, audited once and shared by every job.
 
-    The volume table has one small row per image, so it is persisted; the
+    The volume table has one small row per image and is written once; the
     frames are only read when series are built.
     """
 
     def __init__(self, image_headers: DataFrame, image_frames: DataFrame, path_filter: Column | None = None):
         self.frames = image_frames
-        self.volumes = images.complete_volumes(
+        self.volumes = cut(images.complete_volumes(
             image_headers, image_frames, preproc_filter() if path_filter is None else path_filter
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        ))
 
     def series(self, smooth: bool = False, carry=("ny", "nz", "affine")) -> DataFrame:
         """Voxel series ``(path, block, voxel, values, ...)``."""
@@ -126,6 +126,10 @@ def standardize(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
 
 # -- block cleaning --------------------------------------------------------------
 
+# Longest runs that the zero-phase filters' end padding does not fit into.
+SHORT_BAND_PASS = 33
+SHORT_HIGH_PASS = 18
+
 CLEAN_SCHEMA = "strategy string, path string, voxel int, values array<double>"
 REGION_SUM_SCHEMA = "strategy string, path string, roi int, n long, sums array<double>"
 
@@ -175,17 +179,14 @@ def _clean_group(steps: dict, reduce_to_regions: bool = False):
                 hp = None if pd.isna(first["high_pass"]) else float(first["high_pass"])
                 lp = None if pd.isna(first["low_pass"]) else float(first["low_pass"])
                 hp, lp = C.band_for(float(first["tr"]), hp, lp)
-                try:
-                    fmat = C.filter_matrix(n, float(first["tr"]), hp, lp)
-                except ValueError:
-                    continue
+                fmat = C.filter_matrix(n, float(first["tr"]), hp, lp)
             cols = spec.dropna(subset=["col_idx"]).sort_values("col_idx")
             x = (
                 np.stack([np.nan_to_num(np.asarray(v, dtype=float)) for v in cols["design"]], axis=1)
                 if len(cols) else np.zeros((n, 0))
             )
             if x.shape[0] != n:
-                continue
+                raise ValueError(f"{first['path']}: {x.shape[0]} design rows for {n} frames under {strategy}")
             yy = C.detrend_rows(y) if steps.get("detrend", True) else y
             if fmat is not None:
                 yy = yy @ fmat.T
@@ -289,17 +290,24 @@ def regress_confounds(catalog: DataFrame, text_files: DataFrame, image_headers:
 def temporal_filter(catalog: DataFrame, image_headers: DataFrame, image_frames: DataFrame,
                     high_pass: float = DEFAULT_HIGH_PASS, low_pass: float = DEFAULT_LOW_PASS) -> DataFrame:
     """Detrended voxel series of every run filtered both ways used by strategies:
-    ``band`` (high- and low-pass) and ``high`` (high-pass only, for aCompCor)."""
+    ``band`` (high- and low-pass) and ``high`` (high-pass only, for aCompCor).
+
+    Runs too short for a filter's end padding have no rows in that band; the
+    report of rejected pairs names them.
+    """
     images_ = RunImages(image_headers, image_frames)
     series = images_.series().withColumn("version", F.lit("raw"))
-    runs = catalog.filter(F.col("tr").isNotNull() & (F.col("tr") > 0)).select("path", "tr")
+    runs = catalog.filter((F.col("tr") > 0) & (F.col("tr") < 1 / (2 * high_pass))).select("path", "tr").join(
+        images_.volumes.select("path", F.col("n_expected").alias("n_t")), "path"
+    )
     bands = F.array(
         F.struct(F.lit("band").alias("strategy"), F.lit(high_pass).alias("high_pass"),
                  F.lit(low_pass).cast("double").alias("low_pass")),
         F.struct(F.lit("high").alias("strategy"), F.lit(high_pass).alias("high_pass"),
                  F.lit(None).cast("double").alias("low_pass")),
     )
-    plans = runs.select("path", "tr", F.inline(bands)).select(
+    longer_than = F.when(F.col("strategy") == "band", SHORT_BAND_PASS).otherwise(SHORT_HIGH_PASS)
+    plans = runs.select("path", "tr", "n_t", F.inline(bands)).filter(F.col("n_t") > longer_than).select(
         "strategy", "path", F.lit("raw").alias("version"), "tr", "high_pass", "low_pass",
         F.lit(None).cast("int").alias("col_idx"), F.lit(None).cast("array<double>").alias("design"),
     )

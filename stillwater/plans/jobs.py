@@ -19,6 +19,7 @@ from stillwater.operators import cohorts as coh
 from stillwater.operators import denoise as dn
 from stillwater.operators import design as des
 from stillwater.operators import quality as qual
+from stillwater.operators import readiness as ready
 from stillwater.operators import regions as reg
 from stillwater.operators import signal as sig
 from stillwater.operators import strategies as strat
@@ -102,17 +103,25 @@ class StudyJobs:
         s = self.study
         return cut(ana.tissue_signals(self.catalog, s.image_headers, s.image_frames))
 
+    @cached_property
+    def pair_reasons(self) -> DataFrame:
+        s = self.study
+        volumes = reg.run_volumes(s.image_headers, s.image_frames)
+        return ready.pair_reasons(self.design_inputs.with_tissue(self.tissue), self.catalog, volumes, self.kept)
+
     @cached_property
     def cleaned(self) -> DataFrame:
         s = self.study
         inputs = self.design_inputs.with_tissue(self.tissue)
-        return dn.denoise_runs(inputs, self.catalog, self.kept, s.image_headers, s.image_frames)
+        return dn.denoise_runs(inputs, self.catalog, self.pair_reasons, self.kept, s.image_headers, s.image_frames)
 
     @cached_property
     def cleaned_edges(self) -> DataFrame:
         s = self.study
         inputs = self.design_inputs.with_tissue(self.tissue)
-        signals = dn.cleaned_region_series(inputs, self.catalog, self.kept, s.image_headers, s.image_frames)
+        signals = dn.cleaned_region_series(
+            inputs, self.catalog, self.pair_reasons, self.kept, s.image_headers, s.image_frames
+        )
         return cut(dn.run_connectivity(signals))
 
 
@@ -368,9 +377,40 @@ def run_connectivity(spark: SparkSession, root: str) -> DataFrame:
 def compare_strategies(spark: SparkSession, root: str) -> DataFrame:
     """The whole comparison: files and strategies in, a two-cohort scorecard per strategy out."""
     j = StudyJobs(spark, root)
+    cleaned = j.cleaned_edges.select("run", "strategy").distinct()
+    used = j.cohorts.join(cleaned, ["run", "strategy"], "left_semi")
     return dn.compare_strategies(
-        j.cleaned_edges, j.run_motion, j.distances, j.cohorts, j.kept, coh.dof_loss(j.motion_summary)
+        j.cleaned_edges, j.run_motion, j.distances, used, j.kept, coh.dof_loss(j.motion_summary)
+    )
+
+
+def rejected_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every run and strategy pair that cannot be cleaned, with the first reason."""
+    return StudyJobs(spark, root).pair_reasons.filter(F.col("reason").isNotNull())
+
+
+def edge_weight_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Mean cleaned edge weights of all strategies side by side, per cohort and edge."""
+    j = StudyJobs(spark, root)
+    return qual.edge_weight_pivot(j.cleaned_edges, j.motion_summary, j.kept)
+
+
+def catalog_problems(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that lack something, and companions for which several files match."""
+    j = StudyJobs(spark, root)
+    return cat.catalog_problems(j.catalog, j.study.dataset_files)
+
+
+def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every confound line, component document and image that ingestion set aside."""
+    s = Study(spark, root)
+    texts = txt.confound_quarantine(txt.confound_tables(s.text_files)).select(
+        F.col("file").alias("path"), "line", F.lit("cell_count").alias("reason")
     )
+    documents = txt.component_quarantine(s.text_files).select(F.col("file").alias("path"), "reason")
+    images = img.image_quarantine(s.image_headers, s.image_frames).select("path", "reason")
+    whole = documents.unionByName(images).withColumn("line", F.lit(None).cast("int"))
+    return texts.unionByName(whole)
 
 
 def tissue_signals(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "stillwater") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "stillwater", memory: str = "8g"
+) -> SparkSession:
     """A local session configured like the cluster one: AQE on, UTC, no UI."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -24,7 +26,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "still
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", memory)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -36,13 +38,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    is.  Only when it is unset (local tests) is a fresh scratch folder chosen.
+    is, and it has to be set there.  A local session without it gets a fresh
+    scratch folder.
     """
     current = spark.conf.get(CHECKPOINT_KEY, None)
     if not current:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         current = current.get() if current.isDefined() else None
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="stillwater-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, current)
     spark.sparkContext.setCheckpointDir(current)

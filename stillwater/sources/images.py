@@ -106,7 +106,7 @@ def audit_from_frame_stats(image_headers: DataFrame, per_frame: DataFrame) -> Da
         F.coalesce(F.sum("nan"), F.lit(0)).cast("long").alias("n_nan"),
     )
     return agg.select(
-        "path", "n_expected", "n_present", "n_repeated", "bad_length", "n_nan",
+        "path", "n_expected", "n_present", "n_repeated", "bad_length", "n_nan", "n_outside",
         ((F.col("n_present") == F.col("n_expected")) & (F.col("n_outside") == 0) & ~F.col("bad_length")).alias(
             "complete"
         ),
@@ -115,17 +115,15 @@ def audit_from_frame_stats(image_headers: DataFrame, per_frame: DataFrame) -> Da
 
 def image_audit(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
     """Per image: expected and present frames, repeats, bad lengths, NaN count, completeness."""
-    return audit_from_frame_stats(image_headers, frame_stats(image_frames))
+    return audit_from_frame_stats(image_headers, frame_stats(image_frames)).drop("n_outside")
 
 
 def image_quarantine(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
     """4-D images that cannot be decoded, with the reason."""
-    audit = image_audit(image_headers, image_frames)
+    audit = audit_from_frame_stats(image_headers, frame_stats(image_frames))
     four_d = image_headers.filter(F.size("shape") == 4).select("path")
     reason = (
-        F.when(F.col("bad_length"), "frame length differs from header")
-        .when(F.col("n_present") < F.col("n_expected"), "truncated: missing frames")
-        .otherwise("frames outside the header's range")
+        F.when(F.col("bad_length"), "bad_length").when(F.col("n_outside") > 0, "extra_frame").otherwise("missing_frame")
     )
     return audit.join(four_d, "path", "left_semi").filter(~F.col("complete")).select(
         "path", reason.alias("reason"), "n_expected", "n_present"

@@ -297,7 +297,7 @@ def component_quarantine(text_files: DataFrame) -> DataFrame:
     return (
         _component_documents(text_files)
         .filter(F.col("doc").isNull())
-        .select("file", F.lit("not a JSON object").alias("reason"))
+        .select("file", F.lit("bad_json").alias("reason"))
     )
 
 
