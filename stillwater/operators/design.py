@@ -16,6 +16,7 @@ in document order; one indicator per spike frame.
 from __future__ import annotations
 
 import copy
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -89,8 +90,14 @@ class DesignInputs:
         """
         other = copy.copy(self)
         other.tissue = tissue
+        other.__dict__.pop("complete_design", None)
         return other
 
+    @cached_property
+    def complete_design(self) -> DataFrame:
+        """The design of every buildable pair, AROMA strategies included, written once."""
+        return cut(design_build(self, include_aroma=True))
+
     # -- column plan -------------------------------------------------------
 
     @staticmethod

@@ -23,7 +23,7 @@ def pair_reasons(inputs: des.DesignInputs, catalog: DataFrame, volumes: DataFram
     aroma = inputs.tissue.groupBy("run").agg(F.count_distinct("t").alias("n_aroma"))
     missing = inputs.required_columns().select(*keys, F.lit(True).alias("lacks_column")).distinct()
     nulls = (
-        des.design_build(inputs, include_aroma=True)
+        inputs.complete_design
         .filter(F.col("value").isNull())
         .select(*keys, F.lit(True).alias("has_null"))
         .distinct()

@@ -103,22 +103,27 @@ class StudyJobs:
         s = self.study
         return cut(ana.tissue_signals(self.catalog, s.image_headers, s.image_frames))
 
+    @cached_property
+    def full_inputs(self) -> des.DesignInputs:
+        """Design inputs with the tissue signals that AROMA strategies need."""
+        return self.design_inputs.with_tissue(self.tissue)
+
     @cached_property
     def pair_reasons(self) -> DataFrame:
         s = self.study
         volumes = reg.run_volumes(s.image_headers, s.image_frames)
-        return ready.pair_reasons(self.design_inputs.with_tissue(self.tissue), self.catalog, volumes, self.kept)
+        return ready.pair_reasons(self.full_inputs, self.catalog, volumes, self.kept)
 
     @cached_property
     def cleaned(self) -> DataFrame:
         s = self.study
-        inputs = self.design_inputs.with_tissue(self.tissue)
+        inputs = self.full_inputs
         return dn.denoise_runs(inputs, self.catalog, self.pair_reasons, self.kept, s.image_headers, s.image_frames)
 
     @cached_property
     def cleaned_edges(self) -> DataFrame:
         s = self.study
-        inputs = self.design_inputs.with_tissue(self.tissue)
+        inputs = self.full_inputs
         signals = dn.cleaned_region_series(
             inputs, self.catalog, self.pair_reasons, self.kept, s.image_headers, s.image_frames
         )
