@@ -52,10 +52,32 @@ def _bool_like(col: str) -> Column:
     )
 
 
+ERROR_TYPE = "struct<field:string,error:string>"
+
+
+def _error(field: Column, error: str) -> Column:
+    return F.struct(field.alias("field"), F.lit(error).alias("error"))
+
+
+def _key_errors(keys_col: str, required: Sequence[str], prefix: str) -> list[Column]:
+    """Missing and extra keys of an object; NULL where the value is no object."""
+    keys, wanted = F.col(keys_col), F.array(*[F.lit(k) for k in required])
+    return [
+        F.transform(F.array_except(wanted, keys), lambda k: _error(F.concat(F.lit(prefix), k), "missing")),
+        F.transform(F.array_except(keys, wanted), lambda k: _error(F.concat(F.lit(prefix), k), "extra")),
+    ]
+
+
+def _type_error(keys_col: str, key: str, prefix: str, accepted: Column) -> Column:
+    """An error if the object has the key with a value of a kind not accepted there."""
+    wrong = F.array_contains(keys_col, key) & ~F.coalesce(accepted, F.lit(False))
+    return F.when(wrong, F.array(_error(F.lit(prefix + key), "type")))
+
+
 def parse_strategies(strategy_files: DataFrame) -> DataFrame:
     """Every strategy document with its typed fields and validation errors.
 
-    Columns: ``path, name, description, valid, errors array<string>, wm, csf,
+    Columns: ``path, name, description, valid, errors array<struct<field, error>>, wm, csf,
     gs, motion`` (expansion strings ``off``/``raw[_td][_quad]``),
     ``<family>_td, <family>_quad`` flags, ``acompcor, aroma, spikes_on,
     fd_th, dvars_th``.
@@ -102,31 +124,31 @@ def parse_strategies(strategy_files: DataFrame) -> DataFrame:
     }
     doc = doc.select("*", *[fam_object[f].alias(f"obj_{f}") for f in FAMILIES])
 
-    errors = [
-        F.when(F.col("v").isNull(), F.lit("body is not valid JSON")),
-        F.when(F.col("v").isNotNull() & (F.col("k_v") != "object"), F.lit("document is not an object")),
-        F.when((F.col("k_v") == "object") & ~_keys_are("keys_v", TOP_KEYS), F.lit("top-level keys differ")),
-        F.when(F.coalesce(F.col("k_name") != "string", F.lit(True)), F.lit("name must be a string")),
-        F.when(F.coalesce(F.col("k_description") != "string", F.lit(True)), F.lit("description must be a string")),
-        F.when(
-            F.coalesce(F.col("k_confounds") != "object", F.lit(True)) | ~_keys_are("keys_confounds", CONFOUND_KEYS),
-            F.lit("confounds must have wm, csf, gs, motion, acompcor"),
-        ),
-        F.when(F.col("t_acompcor").isNull(), F.lit("confounds.acompcor must be a boolean")),
-        F.when(F.col("t_aroma").isNull(), F.lit("aroma must be a boolean")),
-        F.when(~F.col("spikes_off") & ~F.col("spikes_object"), F.lit("spikes must be false or {fd_th, dvars_th}")),
+    whole = F.coalesce(F.col("k_v") == "object", F.lit(False))
+    found = [
+        F.when(~whole, F.array(_error(F.lit(None).cast("string"), "bad_json"))),
+        *_key_errors("keys_v", TOP_KEYS, ""),
+        *_key_errors("keys_confounds", CONFOUND_KEYS, "confounds."),
+        *_key_errors("keys_spikes", SPIKE_KEYS, "spikes."),
+        _type_error("keys_v", "name", "", F.col("k_name") == "string"),
+        _type_error("keys_v", "description", "", F.col("k_description") == "string"),
+        _type_error("keys_v", "confounds", "", F.col("k_confounds") == "object"),
+        _type_error("keys_v", "aroma", "", F.col("t_aroma").isNotNull()),
+        _type_error("keys_v", "spikes", "", F.col("spikes_off") | (F.col("k_spikes") == "object")),
+        _type_error("keys_confounds", "acompcor", "confounds.", F.col("t_acompcor").isNotNull()),
     ]
     for key in SPIKE_KEYS:
-        errors.append(
-            F.when(F.col("spikes_object") & ~F.col(f"num_{key}") & ~F.col(f"false_{key}"),
-                   F.lit(f"spikes.{key} must be a number or false"))
-        )
+        found.append(_type_error("keys_spikes", key, "spikes.", F.col(f"num_{key}") | F.col(f"false_{key}")))
     for fam in FAMILIES:
-        errors.append(
-            F.when(~F.col(f"off_{fam}") & ~F.col(f"obj_{fam}"),
-                   F.lit(f"confounds.{fam} must be false or {{temp_deriv, quad_terms}}"))
-        )
-    doc = doc.withColumn("errors", F.filter(F.array(*errors), lambda e: e.isNotNull()))
+        inside, keys = f"confounds.{fam}.", f"keys_c_{fam}"
+        found += [
+            _type_error("keys_confounds", fam, "confounds.", F.col(f"off_{fam}") | (F.col(f"k_c_{fam}") == "object")),
+            *_key_errors(keys, OPTION_KEYS, inside),
+            _type_error(keys, "temp_deriv", inside, F.col(f"t_{fam}_td").isNotNull()),
+            _type_error(keys, "quad_terms", inside, F.col(f"t_{fam}_quad").isNotNull()),
+        ]
+    none = F.array().cast(f"array<{ERROR_TYPE}>")
+    doc = doc.withColumn("errors", F.flatten(F.array(*[F.coalesce(e, none) for e in found])))
     doc = doc.withColumn("valid", F.size("errors") == 0)
     valid = F.col("valid")
     cols = [
@@ -259,12 +281,13 @@ def strategy_catalog(strategy_files: DataFrame) -> DataFrame:
 
 
 def strategy_errors(strategy_files: DataFrame) -> DataFrame:
-    """Validation errors of every rejected document, one row per error."""
-    return (
-        parse_strategies(strategy_files)
-        .filter(~F.col("valid"))
-        .select("path", "name", F.explode("errors").alias("error"))
-    )
+    """What is wrong with each invalid document: ``(path, field, error)``.
+
+    ``field`` is the dotted path of a key that is ``missing``, ``extra`` or of
+    the wrong ``type``; a body that is no JSON object has the error
+    ``bad_json`` and no field.  Nothing inside such a value is reported.
+    """
+    return parse_strategies(strategy_files).select("path", F.inline("errors"))
 
 
 def kept_strategies(strategy_files: DataFrame) -> DataFrame:

@@ -59,6 +59,27 @@ def test_invalid_documents(parsed, name):
     assert not row.valid and not row.kept and row.wm is None and row.fd_th is None
 
 
+def test_errors_name_each_field(spark):
+    # Documents made up for the test, each with deliberate faults.
+    off = {"wm": False, "csf": False, "gs": False, "motion": False, "acompcor": False}
+    rows = [
+        ("good", _doc()),
+        ("several", _doc(name=None, spikes={"fd_th": "0.5", "limit": 1}, confounds={
+            **off, "wm": {"temp_deriv": "perhaps", "extra": 1}, "gs": True, "motion": None})),
+        ("no_confounds", json.dumps({k: v for k, v in json.loads(_doc()).items() if k != "confounds"})),
+        ("list", "[1, 2]"), ("cut", '{"name": "trunc'), ("empty", ""),
+    ]
+    found = S.strategy_errors(spark.createDataFrame(rows, "path string, body string")).collect()
+    assert sorted(((r.path, r.field or "", r.error) for r in found)) == sorted([
+        ("several", "name", "type"), ("several", "spikes.fd_th", "type"), ("several", "spikes.limit", "extra"),
+        ("several", "spikes.dvars_th", "missing"), ("several", "confounds.wm.temp_deriv", "type"),
+        ("several", "confounds.wm.extra", "extra"), ("several", "confounds.wm.quad_terms", "missing"),
+        ("several", "confounds.gs", "type"), ("several", "confounds.motion", "type"),
+        ("no_confounds", "confounds", "missing"),
+        ("list", "", "bad_json"), ("cut", "", "bad_json"), ("empty", "", "bad_json"),
+    ])
+
+
 def test_name_kept_for_invalid_string_name_and_smallest_path_wins(parsed):
     assert parsed["c_bool_threshold.json"].name == "boolth"
     assert parsed["h_truncated.json"].name is None
