@@ -409,22 +409,9 @@ def listing_reconcile(dataset_files: DataFrame, text_files: DataFrame, image_hea
     return no_content.unionByName(unlisted).unionByName(size).unionByName(time)
 
 
-# Largest strategy table paired with runs by broadcast; larger ones use a shuffled join.
-MAX_BROADCAST_STRATEGIES = 10_000
-
-
 def with_strategies(runs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Pair every run row with every kept strategy.
-
-    The strategy table is a fixed set of documents (tens of rows, not growing
-    with the study).  Its row count is checked, and under the limit it is
-    broadcast, so the run side is never shuffled and each task pairs its own
-    runs; above it, the planner's own join is used.
-    """
-    right = kept.withColumn("_grid", F.lit(0))
-    if kept.count() <= MAX_BROADCAST_STRATEGIES:
-        right = F.broadcast(right)
-    return runs.withColumn("_grid", F.lit(0)).join(right, "_grid").drop("_grid")
+    """Pair every run row with every kept strategy: each pair is a piece of work."""
+    return runs.crossJoin(kept)
 
 
 def strategy_grid(catalog: DataFrame, kept: DataFrame) -> DataFrame:
@@ -483,9 +470,13 @@ def publish_outputs(catalog: DataFrame, kept: DataFrame) -> DataFrame:
     return pairs.select(F.col("path").alias("run"), "strategy", F.inline(rows))
 
 
-def resume_after_stop(catalog: DataFrame, kept: DataFrame, dataset_files: DataFrame) -> DataFrame:
-    """Run and strategy pairs whose cleaned image is missing or older than its inputs."""
-    pairs = publishable_pairs(catalog, kept).select(
+def output_images(catalog: DataFrame, kept: DataFrame, dataset_files: DataFrame) -> DataFrame:
+    """``(run, strategy, output, reason)``: the published image of every run under every strategy.
+
+    ``reason`` is ``missing`` if the image is not listed, ``stale`` if it is
+    older than the run or its confound table, and NULL if it is finished.
+    """
+    pairs = with_strategies(catalog, kept.select("strategy")).select(
         F.col("path").alias("run"), "strategy", "confounds_tsv",
         F.concat(output_folder(), denoised_image_name()).alias("output"),
     )
@@ -497,4 +488,10 @@ def resume_after_stop(catalog: DataFrame, kept: DataFrame, dataset_files: DataFr
     reason = F.when(F.col("out_modified").isNull(), "missing").when(
         (F.col("out_modified") < F.col("run_modified")) | (F.col("out_modified") < F.col("tsv_modified")), "stale"
     )
-    return joined.select("run", "strategy", "output", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return joined.select("run", "strategy", "output", reason.alias("reason"))
+
+
+def resume_after_stop(catalog: DataFrame, kept: DataFrame, dataset_files: DataFrame) -> DataFrame:
+    """Run and strategy pairs whose cleaned image is missing or older than its inputs."""
+    runs = catalog.filter(F.col("readable") & F.col("confounds_tsv").isNotNull())
+    return output_images(runs, kept, dataset_files).filter(F.col("reason").isNotNull())

@@ -12,7 +12,6 @@ shuffle; only the small packed designs travel to the blocks.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +21,10 @@ from stillwater.operators import design as des
 from stillwater.operators import quality as qual
 from stillwater.operators import regions as reg
 from stillwater.operators import signal as sig
+from stillwater.session import cut
 from stillwater.sources import images
 
 SMOOTHED = "smoothed"
-# Largest number of distinct run grids whose label arrays are broadcast to the voxel blocks.
-MAX_BROADCAST_GRIDS = 64
 UNSMOOTHED = "unsmoothed"
 
 
@@ -39,56 +37,51 @@ def override_tissue_signals(inputs: des.DesignInputs, tissue: DataFrame) -> Data
     )
 
 
-def strategy_settings(kept: DataFrame, high_pass: float = sig.DEFAULT_HIGH_PASS,
-                      low_pass: float = sig.DEFAULT_LOW_PASS) -> DataFrame:
+def strategy_settings(kept: DataFrame, settings: sig.CleaningSettings = sig.CleaningSettings()) -> DataFrame:
     """``(strategy, version, high_pass, low_pass)`` of every kept strategy."""
+    smooth = ~F.col("aroma") & F.lit(settings.smooth)
     return kept.select(
         "strategy",
-        F.when(F.col("aroma"), F.lit(UNSMOOTHED)).otherwise(F.lit(SMOOTHED)).alias("version"),
-        F.lit(high_pass).cast("double").alias("high_pass"),
-        F.when(F.col("acompcor"), F.lit(None)).otherwise(F.lit(low_pass)).cast("double").alias("low_pass"),
+        F.when(smooth, F.lit(SMOOTHED)).otherwise(F.lit(UNSMOOTHED)).alias("version"),
+        F.lit(settings.high_pass).cast("double").alias("high_pass"),
+        F.when(~F.col("acompcor"), F.lit(settings.low_pass)).cast("double").alias("low_pass"),
     )
 
 
-def cleaning_plans(inputs: des.DesignInputs, catalog: DataFrame, reasons: DataFrame, kept: DataFrame) -> DataFrame:
+def cleaning_plans(inputs: des.DesignInputs, catalog: DataFrame, reasons: DataFrame, kept: DataFrame,
+                   settings: sig.CleaningSettings = sig.CleaningSettings()) -> DataFrame:
     """One row per (run, strategy, design column), or one row with NULL
     ``col_idx`` when the design has no columns; with version, TR and cutoffs.
 
     ``reasons`` lists every pair (see ``readiness.pair_reasons``); those
-    without a reason against them are planned.
+    without a reason against them are planned.  The plans are written once,
+    since the choice of images and the cleaning itself both read them.
     """
     pairs = reasons.filter(F.col("reason").isNull()).select("run", "strategy")
     runs = catalog.select(F.col("path").alias("run"), "tr")
-    eligible = pairs.join(runs, "run").join(strategy_settings(kept), "strategy")
+    eligible = pairs.join(runs, "run").join(strategy_settings(kept, settings), "strategy")
     packed = sig.packed_design(inputs.complete_design)
-    return eligible.join(packed, ["run", "strategy"], "left").select(
+    return cut(eligible.join(packed, ["run", "strategy"], "left").select(
         "strategy", F.col("run").alias("path"), "version", "tr", "high_pass", "low_pass", "col_idx", "design"
-    )
+    ))
 
 
-def cleaned_series(image_headers: DataFrame, image_frames: DataFrame, plans: DataFrame) -> DataFrame:
-    """``(strategy, path, voxel, values)``: cleaned voxel series of every planned pair."""
-    runs = sig.RunImages(image_headers, image_frames)
-    carry = ()
-    smooth = runs.series(smooth=True, carry=carry).withColumn("version", F.lit(SMOOTHED))
-    plain = runs.series(smooth=False, carry=carry).withColumn("version", F.lit(UNSMOOTHED))
-    needed = plans.select("path", "version").distinct()
-    series = smooth.unionByName(plain).join(needed, ["path", "version"], "left_semi")
-    return sig.clean_blocks(series, runs.blocks(), plans)
+def needed_series(runs: sig.RunImages, plans: DataFrame) -> DataFrame:
+    """Voxel series of every planned run, only in the versions that its plans use."""
+    versions = []
+    for version, smooth in ((SMOOTHED, True), (UNSMOOTHED, False)):
+        paths = plans.filter(F.col("version") == version).select("path").distinct()
+        versions.append(runs.series(smooth=smooth, carry=(), paths=paths).withColumn("version", F.lit(version)))
+    return versions[0].unionByName(versions[1])
 
 
-def labelled_series(runs: sig.RunImages, image_headers: DataFrame, image_frames: DataFrame,
-                    smooth: bool) -> DataFrame:
-    """Voxel series with each voxel's atlas region, joined through the run's grid."""
-    vols = reg.run_volumes(image_headers, image_frames)
-    grids = reg.grid_label_arrays(vols, reg.atlas_image(image_headers, image_frames))
-    series = runs.series(smooth=smooth, carry=tuple(reg.GRID_COLUMNS))
-    labels = grids.select(*reg.GRID_COLUMNS, "labels")
-    # One row per acquisition grid; broadcast only while the grids are few.
-    if labels.count() <= MAX_BROADCAST_GRIDS:
-        labels = F.broadcast(labels)
-    return series.join(labels, reg.GRID_COLUMNS).select(
-        "path", "block", "voxel", "values", F.element_at("labels", F.col("voxel") + 1).alias("roi")
+def label_blocks(runs: sig.RunImages, atlas: DataFrame) -> DataFrame:
+    """``(path, block, labels)``: the atlas region of each voxel, cut into the blocks of the series."""
+    grids = reg.grid_label_arrays(runs.volumes, atlas).drop("atlas")
+    size = images.block_size(F.col("n_expected"), F.col("n_vox")).alias("size")
+    whole = runs.volumes.select("path", *reg.GRID_COLUMNS, size).join(grids, reg.GRID_COLUMNS)
+    return whole.join(runs.blocks(), "path").select(
+        "path", "block", F.slice("labels", F.col("block") * F.col("size") + 1, F.col("size")).alias("labels")
     )
 
 
@@ -111,26 +104,28 @@ def region_sums_to_signals(sums: DataFrame) -> DataFrame:
     return S.with_cleaned(raw, "raw", "values").select("strategy", "run", "roi", "n_voxels", "values")
 
 
-def cleaned_region_series(inputs: des.DesignInputs, catalog: DataFrame, reasons: DataFrame, kept: DataFrame,
-                          image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
-    """Region signals of every cleaned run under every kept strategy, reduced in the cleaning tasks."""
-    plans = cleaning_plans(inputs, catalog, reasons, kept)
-    runs = sig.RunImages(image_headers, image_frames)
-    smooth = labelled_series(runs, image_headers, image_frames, True).withColumn("version", F.lit(SMOOTHED))
-    plain = labelled_series(runs, image_headers, image_frames, False).withColumn("version", F.lit(UNSMOOTHED))
-    needed = plans.select("path", "version").distinct()
-    series = smooth.unionByName(plain).join(needed, ["path", "version"], "left_semi")
-    sums = sig.clean_blocks(series, runs.blocks(), plans, reduce_to_regions=True)
+def cleaned_region_series(runs: sig.RunImages, atlas: DataFrame, plans: DataFrame) -> DataFrame:
+    """Region signals of every planned pair, reduced in the cleaning tasks."""
+    labels = label_blocks(runs, atlas).join(plans.select("path").distinct(), "path", "left_semi")
+    sums = sig.clean_blocks(
+        needed_series(runs, plans), runs.blocks(), plans, result=sig.region_sums, labels=labels
+    )
     return region_sums_to_signals(sums)
 
 
-def denoise_runs(inputs: des.DesignInputs, catalog: DataFrame, reasons: DataFrame, kept: DataFrame,
-                 image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
-    """Cleaned voxel series of every run under every kept strategy."""
-    plans = cleaning_plans(inputs, catalog, reasons, kept)
-    return cleaned_series(image_headers, image_frames, plans).select(
-        "strategy", F.col("path").alias("run"), "voxel", "values"
-    )
+def denoise_runs(runs: sig.RunImages, plans: DataFrame) -> DataFrame:
+    """Cleaned voxel series ``(strategy, run, voxel, values)`` of every planned pair."""
+    cleaned = sig.clean_blocks(needed_series(runs, plans), runs.blocks(), plans)
+    return cleaned.withColumnRenamed("path", "run")
+
+
+def denoised_frames(runs: sig.RunImages, plans: DataFrame) -> DataFrame:
+    """Cleaned images frame by frame: ``(strategy, run, frame, voxel, part)``.
+
+    ``part`` holds the values of consecutive voxels from ``voxel`` on.
+    """
+    cleaned = sig.clean_blocks(needed_series(runs, plans), runs.blocks(), plans, result=sig.frame_parts)
+    return cleaned.withColumnRenamed("path", "run")
 
 
 def cleaned_region_signals(cleaned: DataFrame, image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
@@ -227,8 +222,11 @@ def motion_regression_slice(catalog: DataFrame, text_files: DataFrame, image_hea
     """Median edge-motion correlation with and without framewise displacement regressed out."""
     plans, motion = motion_slice_plans(catalog, text_files, image_headers, image_frames)
     runs = sig.RunImages(image_headers, image_frames)
-    series = labelled_series(runs, image_headers, image_frames, False).withColumn("version", F.lit(UNSMOOTHED))
-    sums = sig.clean_blocks(series, runs.blocks(), plans, filter_step=False, reduce_to_regions=True)
+    plans = cut(plans)
+    labels = label_blocks(runs, reg.atlas_image(image_headers, image_frames))
+    sums = sig.clean_blocks(
+        needed_series(runs, plans), runs.blocks(), plans, filter_step=False, result=sig.region_sums, labels=labels
+    )
     edges = run_connectivity(region_sums_to_signals(sums))
     rows = edges.filter(F.col("roi_a") != F.col("roi_b")).join(motion, "run")
     per_edge = rows.groupBy("strategy", "roi_a", "roi_b").agg(

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwater.operators import design as des
-from stillwater.operators.signal import DEFAULT_HIGH_PASS, DEFAULT_LOW_PASS, SHORT_BAND_PASS, SHORT_HIGH_PASS
+from stillwater.operators.signal import SHORT_BAND_PASS, SHORT_HIGH_PASS, CleaningSettings
 from stillwater.session import cut
 
-def pair_reasons(inputs: des.DesignInputs, catalog: DataFrame, volumes: DataFrame, kept: DataFrame) -> DataFrame:
+
+def pair_reasons(inputs: des.DesignInputs, catalog: DataFrame, volumes: DataFrame, kept: DataFrame,
+                 settings: CleaningSettings = CleaningSettings()) -> DataFrame:
     """``(run, strategy, reason)`` of every catalogued run under every kept strategy.
 
     ``reason`` is the first obstacle, or NULL if the pair can be cleaned.
@@ -37,7 +39,7 @@ def pair_reasons(inputs: des.DesignInputs, catalog: DataFrame, volumes: DataFram
         .crossJoin(kept.select("strategy", F.col("aroma").alias("is_aroma"), "acompcor"))  # every pair is wanted
         .join(missing, keys, "left").join(nulls, keys, "left")
     )
-    cutoff = F.when(F.col("acompcor"), DEFAULT_HIGH_PASS).otherwise(DEFAULT_LOW_PASS)
+    cutoff = F.when(F.col("acompcor"), settings.high_pass).otherwise(settings.low_pass)
     shortest = F.when(F.col("acompcor"), SHORT_HIGH_PASS).otherwise(SHORT_BAND_PASS)
     wrong_length = (F.col("n_lines") != F.col("n_image")) | (F.col("is_aroma") & (F.col("n_aroma") != F.col("n_image")))
     reason = (

@@ -61,13 +61,19 @@ def label_images(image_headers: DataFrame, image_frames: DataFrame, predicate: C
     )
 
 
-def atlas_image(image_headers: DataFrame, image_frames: DataFrame, predicate: Column | None = None) -> DataFrame:
-    """The single atlas label image (the smallest matching path when several match)."""
-    imgs = label_images(image_headers, image_frames, atlas_predicate() if predicate is None else predicate)
-    first = imgs.agg(F.min("path").alias("path"))
-    return imgs.join(first, "path").select(
+def atlas_image(image_headers: DataFrame, image_frames: DataFrame, path: str | None = None) -> DataFrame:
+    """The atlas label image at ``path``, or the study's only one.
+
+    Reading fails when no path is given and several atlases match.
+    """
+    chosen = atlas_predicate() if path is None else F.col("path") == path
+    found = label_images(image_headers, image_frames, chosen)
+    count = image_headers.filter(chosen).agg(F.count_distinct("path").alias("n_atlases"))
+    several = F.raise_error(F.lit("several atlases match: choose one by its path"))
+    return found.crossJoin(count).select(  # one row each
         F.col("path").alias("atlas"), F.col("nx").alias("anx"), F.col("ny").alias("any"), F.col("nz").alias("anz"),
-        F.col("affine").alias("a_affine"), F.col("labels").alias("a_labels"),
+        F.col("affine").alias("a_affine"),
+        F.when(F.col("n_atlases") > 1, several.cast("array<double>")).otherwise(F.col("labels")).alias("a_labels"),
     )
 
 
@@ -179,14 +185,15 @@ def _null_voxels(frames: DataFrame) -> DataFrame:
     )
 
 
-def region_inputs(image_headers: DataFrame, image_frames: DataFrame, atlas: DataFrame | None = None):
+def region_inputs(image_headers: DataFrame, image_frames: DataFrame, atlas: DataFrame | None = None,
+                  vols: DataFrame | None = None):
     """Scaled frames of complete runs and per-run effective label arrays.
 
     Returns ``(frames, run_labels)``: frames ``(path, frame, data)``, and
     ``(path, atlas, labels)`` with labels of voxels that are NULL in any frame
     set to 0, so they drop out of every region.
     """
-    vols = run_volumes(image_headers, image_frames)
+    vols = run_volumes(image_headers, image_frames) if vols is None else vols
     frames = images.scaled_frames(vols, image_frames).select("path", "frame", "data")
     atlas = atlas_image(image_headers, image_frames) if atlas is None else atlas
     grids = grid_label_arrays(vols, atlas)
@@ -237,12 +244,14 @@ def ordered_series(long: DataFrame, keys, order: str = "frame", value: str = "va
     )
 
 
-def region_signals(image_headers: DataFrame, image_frames: DataFrame, atlas: DataFrame | None = None) -> DataFrame:
+def region_signals(image_headers: DataFrame, image_frames: DataFrame, atlas: DataFrame | None = None,
+                   vols: DataFrame | None = None) -> DataFrame:
     """Detrended, z-scored mean signal of every atlas region of every complete run.
 
-    ``atlas`` defaults to the study atlas found among ``image_headers``.
+    ``atlas`` defaults to the study atlas found among ``image_headers``,
+    ``vols`` to its complete runs; jobs pass both when they have them written.
     """
-    frames, run_labels = region_inputs(image_headers, image_frames, atlas)
+    frames, run_labels = region_inputs(image_headers, image_frames, atlas, vols)
     means = region_frame_means(frames, run_labels)
     raw = ordered_series(means, ["path", "roi"])
     counts = region_voxel_counts(run_labels)

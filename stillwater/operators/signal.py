@@ -11,6 +11,8 @@ is repeated once per block, never once per voxel.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,6 +28,15 @@ DEFAULT_HIGH_PASS = 0.008
 DEFAULT_LOW_PASS = 0.08
 
 
+@dataclass(frozen=True)
+class CleaningSettings:
+    """Filter cutoffs in Hz, and whether images of strategies that smooth are smoothed."""
+
+    high_pass: float = DEFAULT_HIGH_PASS
+    low_pass: float = DEFAULT_LOW_PASS
+    smooth: bool = True
+
+
 def preproc_filter() -> Column:
     return F.col("path").contains(PREPROC_MARK)
 
@@ -78,15 +89,14 @@ class RunImages:
     frames are only read when series are built.
     """
 
-    def __init__(self, image_headers: DataFrame, image_frames: DataFrame, path_filter: Column | None = None):
+    def __init__(self, image_headers: DataFrame, image_frames: DataFrame):
         self.frames = image_frames
-        self.volumes = cut(images.complete_volumes(
-            image_headers, image_frames, preproc_filter() if path_filter is None else path_filter
-        ))
+        self.volumes = cut(images.complete_volumes(image_headers, image_frames, preproc_filter()))
 
-    def series(self, smooth: bool = False, carry=("ny", "nz", "affine")) -> DataFrame:
-        """Voxel series ``(path, block, voxel, values, ...)``."""
-        frames = images.scaled_frames(self.volumes, self.frames, nan_to_zero=smooth)
+    def series(self, smooth: bool = False, carry=("ny", "nz", "affine"), paths: DataFrame | None = None) -> DataFrame:
+        """Voxel series ``(path, block, voxel, values, ...)`` of all runs, or of those in ``paths``."""
+        volumes = self.volumes if paths is None else self.volumes.join(paths, "path", "left_semi")
+        frames = images.scaled_frames(volumes, self.frames, nan_to_zero=smooth)
         if smooth:
             frames = smoothed_frames(frames)
         return images.frames_to_series(frames, carry=carry)
@@ -130,49 +140,62 @@ def standardize(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
 SHORT_BAND_PASS = 33
 SHORT_HIGH_PASS = 18
 
-CLEAN_SCHEMA = "strategy string, path string, voxel int, values array<double>"
+SERIES_SCHEMA = "strategy string, path string, voxel int, values array<double>"
 REGION_SUM_SCHEMA = "strategy string, path string, roi int, n long, sums array<double>"
+FRAME_PART_SCHEMA = "strategy string, path string, frame int, voxel int, part array<float>"
 
 
-def _region_sums(strategy: str, path: str, rois: np.ndarray, yy: np.ndarray) -> pd.DataFrame:
-    """Per-region voxel counts and per-frame sums of one cleaned block."""
+def voxel_rows(voxels: np.ndarray, rois: np.ndarray | None, cleaned: np.ndarray) -> dict:
+    """One row per voxel with its cleaned series."""
+    return {"voxel": voxels.astype("int32"), "values": list(cleaned)}
+
+
+def region_sums(voxels: np.ndarray, rois: np.ndarray | None, cleaned: np.ndarray) -> dict:
+    """One row per region of the block: its voxel count and per-frame sums."""
     keep = rois != 0
     labels, inverse = np.unique(rois[keep], return_inverse=True)
-    sums = np.zeros((len(labels), yy.shape[1]))
-    np.add.at(sums, inverse, yy[keep])
+    sums = np.zeros((len(labels), cleaned.shape[1]))
+    np.add.at(sums, inverse, cleaned[keep])
     counts = np.bincount(inverse, minlength=len(labels))
-    return pd.DataFrame({"strategy": strategy, "path": path, "roi": labels.astype("int32"),
-                         "n": counts.astype("int64"), "sums": list(sums)})
+    return {"roi": labels.astype("int32"), "n": counts.astype("int64"), "sums": list(sums)}
+
 
+def frame_parts(voxels: np.ndarray, rois: np.ndarray | None, cleaned: np.ndarray) -> dict:
+    """One row per frame with the block's values, starting at the block's first voxel."""
+    parts = cleaned.T.astype("float32")
+    return {"frame": np.arange(len(parts), dtype="int32"), "voxel": int(voxels[0]), "part": list(parts)}
 
-def _clean_group(steps: dict, reduce_to_regions: bool = False):
+
+RESULT_SCHEMAS = {voxel_rows: SERIES_SCHEMA, region_sums: REGION_SUM_SCHEMA, frame_parts: FRAME_PART_SCHEMA}
+
+
+def _clean_group(steps: dict, result):
     """Build the cogroup function applying each strategy's steps to a block.
 
     ``steps`` maps step names to booleans: ``detrend``, ``filter``,
     ``standardize``.  Per-strategy settings (cutoffs, TR, version) arrive in
-    the design side's rows.
+    the design side's rows, the block's atlas labels in a row without strategy.
     """
-
-    empty = (
-        pd.DataFrame({"strategy": [], "path": [], "roi": [], "n": [], "sums": []}) if reduce_to_regions
-        else pd.DataFrame({"strategy": [], "path": [], "voxel": [], "values": []})
-    )
+    columns = [field.split()[0] for field in RESULT_SCHEMAS[result].split(", ")]
+    empty = pd.DataFrame({name: [] for name in columns})
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return empty
         out = []
+        rois = None
+        if "labels" in right:
+            rois = np.asarray(right["labels"].dropna().iloc[0])
         versions = {}
         for version, grp in left.groupby("version"):
             grp = grp.sort_values("voxel")
             y = np.stack([np.nan_to_num(np.asarray(v, dtype=float)) for v in grp["values"]])
-            rois = grp["roi"].to_numpy() if reduce_to_regions else None
-            versions[version] = (grp["voxel"].to_numpy(), y, rois)
+            versions[version] = (grp["voxel"].to_numpy(), y)
         for strategy, spec in right.groupby("strategy"):
             first = spec.iloc[0]
             if first["version"] not in versions:
                 continue
-            voxels, y, rois = versions[first["version"]]
+            voxels, y = versions[first["version"]]
             n = y.shape[1]
             fmat = None
             if steps.get("filter", True) and (pd.notna(first["high_pass"]) or pd.notna(first["low_pass"])):
@@ -194,12 +217,10 @@ def _clean_group(steps: dict, reduce_to_regions: bool = False):
             yy = C.residualize(yy, q)
             if steps.get("standardize", True):
                 yy = C.zscore_rows(yy, scale_of=y)
-            if reduce_to_regions:
-                out.append(_region_sums(strategy, first["path"], rois, yy))
-            else:
-                out.append(pd.DataFrame({
-                    "strategy": strategy, "path": first["path"], "voxel": voxels.astype("int32"), "values": list(yy),
-                }))
+            rows = pd.DataFrame(result(voxels, rois, yy))
+            rows.insert(0, "strategy", strategy)
+            rows.insert(1, "path", first["path"])
+            out.append(rows)
         if not out:
             return empty
         return pd.concat(out, ignore_index=True)
@@ -208,8 +229,8 @@ def _clean_group(steps: dict, reduce_to_regions: bool = False):
 
 
 def clean_blocks(series: DataFrame, blocks: DataFrame, plans: DataFrame, detrend_step: bool = True,
-                 filter_step: bool = True, standardize_step: bool = True,
-                 reduce_to_regions: bool = False) -> DataFrame:
+                 filter_step: bool = True, standardize_step: bool = True, result=voxel_rows,
+                 labels: DataFrame | None = None) -> DataFrame:
     """Apply per-strategy cleaning to voxel blocks.
 
     ``series``: ``(path, block, voxel, values, version)``, partitioned by
@@ -217,20 +238,20 @@ def clean_blocks(series: DataFrame, blocks: DataFrame, plans: DataFrame, detrend
     a single row with NULL ``col_idx`` for a design without columns, holding
     ``strategy, path, version, tr, high_pass, low_pass, col_idx, design``.
     ``blocks`` lists the ``(path, block)`` keys of ``series``.
-    Returns ``(strategy, path, voxel, values)``; with ``reduce_to_regions``
-    (``series`` then carries each voxel's ``roi``), per-block region counts
-    and per-frame sums ``(strategy, path, roi, n, sums)`` instead, so only
-    regions x frames values per block leave the task.
+
+    ``result`` says what leaves the task: ``voxel_rows``, ``frame_parts``, or
+    ``region_sums``, which needs ``labels``, the ``(path, block, labels)`` of
+    every block's voxels.
     """
     plan_blocks = plans.join(blocks, "path")
-    fn = _clean_group({"detrend": detrend_step, "filter": filter_step, "standardize": standardize_step},
-                      reduce_to_regions)
-    cols = ["path", "block", "voxel", "values", "version"] + (["roi"] if reduce_to_regions else [])
+    if labels is not None:
+        plan_blocks = plan_blocks.unionByName(labels, allowMissingColumns=True)
+    fn = _clean_group({"detrend": detrend_step, "filter": filter_step, "standardize": standardize_step}, result)
     return (
-        series.select(*cols)
+        series.select("path", "block", "voxel", "values", "version")
         .groupBy("path", "block")
         .cogroup(plan_blocks.groupBy("path", "block"))
-        .applyInPandas(fn, REGION_SUM_SCHEMA if reduce_to_regions else CLEAN_SCHEMA)
+        .applyInPandas(fn, RESULT_SCHEMAS[result])
     )
 
 

@@ -8,6 +8,8 @@ job that needs several of them reads each input table once.
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,23 +39,71 @@ DEFAULT_TASKS = ("rest", "Rest", "nback")
 DEFAULT_STRATEGY_NAMES = ("24HMP_8Phys", "pipeline-Null", "gsr‑only", "Null", "unknown_one")
 
 
+@dataclass(frozen=True)
+class Choice:
+    """What a caller wants cleaned and how; None stands for all, or for the study's only atlas.
+
+    Names are compared exactly, with case and leading zeros.
+    """
+
+    subjects: tuple[str, ...] | None = None
+    sessions: tuple[str, ...] | None = None
+    tasks: tuple[str, ...] | None = None
+    strategies: tuple[str, ...] | None = None
+    atlas: str | None = None
+    settings: sig.CleaningSettings = sig.CleaningSettings()
+
+
 class StudyJobs:
     """Shared building blocks of the jobs over one study folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, choice: Choice = Choice(), with_late: bool = False):
         self.spark = spark
-        self.study = Study(spark, root)
+        self.study = Study(spark, root, with_late)
+        self.choice = choice
 
     # -- tables --------------------------------------------------------------
     @cached_property
-    def catalog(self) -> DataFrame:
+    def all_runs(self) -> DataFrame:
         s = self.study
         return cut(cat.study_catalog(s.dataset_files, s.text_files, s.image_headers))
 
     @cached_property
-    def kept(self) -> DataFrame:
+    def catalog(self) -> DataFrame:
+        runs = self.all_runs
+        for column, names in (("subject", self.choice.subjects), ("session", self.choice.sessions),
+                              ("task", self.choice.tasks)):
+            if names is not None:
+                runs = runs.filter(F.col(column).isin(*names))
+        return runs
+
+    @cached_property
+    def all_strategies(self) -> DataFrame:
         return cut(strat.kept_strategies(self.study.strategy_files))
 
+    @cached_property
+    def kept(self) -> DataFrame:
+        names = self.choice.strategies
+        return self.all_strategies if names is None else self.all_strategies.filter(F.col("strategy").isin(*names))
+
+    @cached_property
+    def unmatched_choices(self) -> DataFrame:
+        """``(kind, value)`` of every chosen name that matches no run or strategy."""
+        c = self.choice
+        names = cat.unknown_selectors(self.all_runs, c.subjects or (), c.sessions or (), c.tasks or ())
+        wanted = self.spark.createDataFrame([("strategy", n) for n in c.strategies or ()], "kind string, value string")
+        known = self.all_strategies.select(F.col("strategy").alias("value"))
+        return names.unionByName(wanted.join(known, "value", "left_anti"))
+
+    @cached_property
+    def images(self) -> sig.RunImages:
+        """The runs' images, audited once for every step that reads them."""
+        return sig.RunImages(self.study.image_headers, self.study.image_frames)
+
+    @cached_property
+    def atlas(self) -> DataFrame:
+        return cut(reg.atlas_image(self.study.image_headers, self.study.image_frames, self.choice.atlas))
+
     @cached_property
     def design_inputs(self) -> des.DesignInputs:
         return des.DesignInputs(self.catalog, self.kept, self.study.text_files)
@@ -80,7 +130,7 @@ class StudyJobs:
     @cached_property
     def region_signals(self) -> DataFrame:
         s = self.study
-        return reg.region_signals(s.image_headers, s.image_frames)
+        return reg.region_signals(s.image_headers, s.image_frames, self.atlas, self.images.volumes)
 
     @cached_property
     def edges(self) -> DataFrame:
@@ -110,23 +160,20 @@ class StudyJobs:
 
     @cached_property
     def pair_reasons(self) -> DataFrame:
-        s = self.study
-        volumes = reg.run_volumes(s.image_headers, s.image_frames)
-        return ready.pair_reasons(self.full_inputs, self.catalog, volumes, self.kept)
+        return ready.pair_reasons(
+            self.full_inputs, self.catalog, self.images.volumes, self.kept, self.choice.settings
+        )
+
+    def plans(self, reasons: DataFrame) -> DataFrame:
+        return dn.cleaning_plans(self.full_inputs, self.catalog, reasons, self.kept, self.choice.settings)
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        s = self.study
-        inputs = self.full_inputs
-        return dn.denoise_runs(inputs, self.catalog, self.pair_reasons, self.kept, s.image_headers, s.image_frames)
+        return dn.denoise_runs(self.images, self.plans(self.pair_reasons))
 
     @cached_property
     def cleaned_edges(self) -> DataFrame:
-        s = self.study
-        inputs = self.full_inputs
-        signals = dn.cleaned_region_series(
-            inputs, self.catalog, self.pair_reasons, self.kept, s.image_headers, s.image_frames
-        )
+        signals = dn.cleaned_region_series(self.images, self.atlas, self.plans(self.pair_reasons))
         return cut(dn.run_connectivity(signals))
 
 
@@ -143,6 +190,11 @@ def strategy_catalog(spark: SparkSession, root: str) -> DataFrame:
     return strat.strategy_catalog(Study(spark, root).strategy_files)
 
 
+def strategy_errors(spark: SparkSession, root: str) -> DataFrame:
+    """What is wrong with each invalid strategy document, one row per field."""
+    return strat.strategy_errors(Study(spark, root).strategy_files)
+
+
 def strategy_features(spark: SparkSession, root: str) -> DataFrame:
     return strat.strategy_features(Study(spark, root).strategy_files)
 
@@ -314,7 +366,7 @@ def connectivity(spark: SparkSession, root: str) -> DataFrame:
 
 def group_edges(spark: SparkSession, root: str) -> DataFrame:
     j = StudyJobs(spark, root)
-    return reg.group_edges(j.edges, reg.atlas_image(j.study.image_headers, j.study.image_frames))
+    return reg.group_edges(j.edges, j.atlas)
 
 
 def matrix_to_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -379,9 +431,28 @@ def run_connectivity(spark: SparkSession, root: str) -> DataFrame:
     return StudyJobs(spark, root).cleaned_edges
 
 
-def compare_strategies(spark: SparkSession, root: str) -> DataFrame:
-    """The whole comparison: files and strategies in, a two-cohort scorecard per strategy out."""
-    j = StudyJobs(spark, root)
+EXAMPLE_CHOICE = Choice(
+    subjects=("dense01", "00001"),
+    tasks=("rest",),
+    strategies=("24HMP_8Phys", "ICA-AROMA_2Phys"),
+    atlas="atlases/atl-Lattice200_space-MNI152NLin2009cAsym_res-2_dseg.nii.gz",
+    settings=sig.CleaningSettings(high_pass=0.01, low_pass=0.1, smooth=False),
+)
+
+
+def chosen_connectivity(spark: SparkSession, root: str, choice: Choice = EXAMPLE_CHOICE) -> DataFrame:
+    """Region correlations of the chosen runs under the chosen strategies and settings.
+
+    Only chosen pairs are cleaned; chosen names that match nothing are logged.
+    """
+    j = StudyJobs(spark, root, choice)
+    for unmatched in j.unmatched_choices.collect():  # at most the names that the caller gave
+        logging.getLogger(__name__).warning("no %s is named %s", unmatched.kind, unmatched.value)
+    return j.cleaned_edges
+
+
+def comparison(j: StudyJobs) -> DataFrame:
+    """Scorecard of the study's strategies over the runs that were cleaned."""
     cleaned = j.cleaned_edges.select("run", "strategy").distinct()
     used = j.cohorts.join(cleaned, ["run", "strategy"], "left_semi")
     return dn.compare_strategies(
@@ -389,6 +460,11 @@ def compare_strategies(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def compare_strategies(spark: SparkSession, root: str) -> DataFrame:
+    """The whole comparison: files and strategies in, a two-cohort scorecard per strategy out."""
+    return comparison(StudyJobs(spark, root))
+
+
 def rejected_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every run and strategy pair that cannot be cleaned, with the first reason."""
     return StudyJobs(spark, root).pair_reasons.filter(F.col("reason").isNotNull())
@@ -450,16 +526,62 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), "published", uuid.uuid4().hex)
 
 
+def _write_images(j: StudyJobs, reasons: DataFrame, outputs: DataFrame, folder: str) -> DataFrame:
+    """Clean the pairs of ``reasons`` that have none against them and write their images."""
+    plans = j.plans(reasons)
+    named = outputs.join(j.catalog.select(F.col("path").alias("run"), "tr"), "run")
+    return cut(sinks.write_images(dn.denoised_frames(j.images, plans), j.images.volumes, named, folder))
+
+
 def volume_export(spark: SparkSession, root: str) -> DataFrame:
     """Write every cleaned run image as one compressed image file per run and strategy.
 
-    Returns ``(path, n_bytes)`` of the files written when evaluated.
+    Returns ``(path, n_bytes)`` of the written files.
     """
     j = StudyJobs(spark, root)
-    s = j.study
-    paths = cat.publish_outputs(j.catalog, j.kept).filter(F.col("kind") == "image")
-    volumes = reg.run_volumes(s.image_headers, s.image_frames)
-    return sinks.volume_export(j.cleaned, volumes, paths, output_root(spark))
+    outputs = cat.output_images(j.catalog, j.kept, j.study.dataset_files)
+    return _write_images(j, j.pair_reasons, outputs, output_root(spark))
+
+
+def resume_denoise(spark: SparkSession, root: str) -> DataFrame:
+    """Continue a stopped cleaning: clean and write only what is missing or older than its inputs.
+
+    Returns every pair with its output path, whether it was ``kept``,
+    ``rejected`` or ``cleaned``, and the number of frames written.
+    """
+    j = StudyJobs(spark, root)
+    pair = ["run", "strategy"]
+    outputs = cut(cat.output_images(j.catalog, j.kept, j.study.dataset_files))
+    pending = j.pair_reasons.join(outputs.filter(F.col("reason").isNotNull()), pair, "left_semi")
+    folder = output_root(spark)
+    written = _write_images(j, pending, outputs, folder).select(
+        F.expr("substring(path, {})".format(len(sinks.mounted(folder).rstrip("/")) + 2)).alias("output"),
+        F.lit(True).alias("written"),
+    )
+    frames = j.images.volumes.select(F.col("path").alias("run"), F.col("n_expected").alias("frames"))
+    action = (
+        F.when(F.col("state").isNull(), "kept").when(F.col("reason").isNotNull(), "rejected").otherwise("cleaned")
+    )
+    return (
+        outputs.withColumnRenamed("reason", "state").join(j.pair_reasons, pair)
+        .join(written, "output", "left").join(frames, "run", "left")
+        .select("run", "strategy", "output", action.alias("action"), F.when(F.col("written"), F.col("frames")).alias("frames"))
+    )
+
+
+def publish_results(spark: SparkSession, root: str) -> DataFrame:
+    """Compare all strategies over both deliveries of a study and write the result tables as files.
+
+    Returns each written file with its header and number of lines.
+    """
+    j = StudyJobs(spark, root, with_late=True)
+    weights = qual.edge_weight_pivot(j.cleaned_edges, j.motion_summary, j.kept)
+    lines = sinks.result_lines(
+        j.motion_summary, comparison(j), weights, coh.excluded_subjects(j.motion_summary), j.kept
+    )
+    folder = f"{output_root(spark)}/results"
+    written = cut(sinks.write_lines(lines, folder)).select(F.regexp_extract("path", "[^/]*$", 0).alias("file"))
+    return sinks.written_tables(spark, folder).join(written, "file", "left_semi")
 
 
 def publish_designs(spark: SparkSession, root: str) -> DataFrame:

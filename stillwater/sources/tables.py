@@ -26,20 +26,34 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# The tables that a later delivery of the same study adds its rows to.
+LATE_TABLES = {
+    "dataset_files": "late_files",
+    "text_files": "late_texts",
+    "image_headers": "late_headers",
+    "image_frames": "late_frames",
+}
+
+
 class Study:
-    """Lazily read tables of one study folder."""
+    """Lazily read tables of one study folder, with its late delivery if wanted."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, with_late: bool = False):
         self.spark = spark
         self.root = root
+        self.with_late = with_late
         ship_package(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name not in STUDY_TABLES:
+            raise AttributeError(name)
+        table = read_table(self.spark, self.root, name)
+        if self.with_late and name in LATE_TABLES:
+            table = table.unionByName(read_table(self.spark, self.root, LATE_TABLES[name]))
         if name == "image_frames":
-            return spread_frames(read_table(self.spark, self.root, name))
-        if name in STUDY_TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
+            table = spread_frames(table)
+        setattr(self, name, table)
+        return table
 
 
 def spread_frames(frames: DataFrame) -> DataFrame:

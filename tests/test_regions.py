@@ -79,10 +79,7 @@ def test_region_sums_in_cleaning_task_equal_explode_path(spark, small_study):
 
     j = jobs.StudyJobs(spark, small_study)
     s = j.study
-    inputs = j.design_inputs.with_tissue(j.tissue)
-    fused = dn.cleaned_region_series(
-        inputs, j.catalog, j.pair_reasons, j.kept, s.image_headers, s.image_frames
-    ).toPandas()
+    fused = dn.cleaned_region_series(j.images, j.atlas, j.plans(j.pair_reasons)).toPandas()
     separate = dn.cleaned_region_signals(j.cleaned, s.image_headers, s.image_frames).toPandas()
     merged = fused.merge(separate, on=["strategy", "run", "roi"])
     assert len(merged) == len(fused) == len(separate) > 0

@@ -10,26 +10,66 @@ import pandas as pd
 from stillwater.sources import sinks
 
 
-def test_nifti_round_trip_and_header_by_hand(tmp_path):
-    rng = np.random.default_rng(0)
-    data = rng.normal(size=(3, 4, 2, 5)).astype(np.float32)
-    affine = np.array([[-4.0, 0, 0, 18], [0, 4, 0, -22], [0, 0, 4, -18], [0, 0, 0, 1]])
-    payload = sinks.nifti1_bytes(data, affine, [4, 4, 4, 2.0])
-    raw = gzip.decompress(payload)
-    # Fields read at their NIfTI-1 offsets, independently of the reader below.
-    assert struct.unpack_from("<i", raw, 0)[0] == 348
-    assert struct.unpack_from("<8h", raw, 40)[:5] == (4, 3, 4, 2, 5)
+def read_image(path):
+    """Sizes, voxel sizes and values of a compressed image, read at their NIfTI-1 offsets."""
+    raw = gzip.decompress(path.read_bytes())
+    assert struct.unpack_from("<i", raw, 0)[0] == 348 and raw[344:348] == b"n+1\x00"
     assert struct.unpack_from("<h", raw, 70)[0] == 16
-    assert raw[344:348] == b"n+1\x00"
-    assert len(raw) == 352 + data.size * 4
-    first = struct.unpack_from("<f", raw, 352)[0]
-    assert first == data[0, 0, 0, 0]
-    second = struct.unpack_from("<f", raw, 356)[0]
-    assert second == data[1, 0, 0, 0]
-    shape, aff, back = sinks.read_nifti1(payload)
-    assert shape == data.shape
-    assert np.allclose(aff, affine)
-    assert np.array_equal(back, data)
+    n, *shape = struct.unpack_from("<5h", raw, 40)
+    return shape[:n], struct.unpack_from("<4f", raw, 80), np.frombuffer(raw, "<f4", offset=352)
+
+
+def test_images_are_written_frame_by_frame(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    data = rng.normal(size=(2, 3, 4 * 5 * 2)).astype(np.float32)  # image, frame, voxel in C order
+    rows = [(s, "r", t, v, data[i, t, v:v + 16].tolist())
+            for i, s in enumerate("ab") for t in (2, 0, 1) for v in (16, 32, 0)]
+    frames = spark.createDataFrame(rows, "strategy string, run string, frame int, voxel int, part array<float>")
+    volumes = spark.createDataFrame(
+        [("r", 4, 5, 2, np.eye(4).ravel().tolist(), [3.0, 3.5, 4.0, 0.0], 3)],
+        "path string, nx int, ny int, nz int, affine array<double>, zooms array<double>, n_expected int",
+    )
+    outputs = spark.createDataFrame([("r", s, f"sub-1/{s}.nii.gz", 2.5) for s in "ab"],
+                                    "run string, strategy string, output string, tr double")
+    written = sinks.write_images(frames, volumes, outputs, tmp_path.as_uri()).collect()
+    assert len(written) == 2 and sorted(os.listdir(tmp_path / "sub-1")) == ["a.nii.gz", "b.nii.gz"]
+    for i, s in enumerate("ab"):
+        shape, zooms, values = read_image(tmp_path / "sub-1" / f"{s}.nii.gz")
+        assert shape == [4, 5, 2, 3] and zooms == (3.0, 3.5, 4.0, 2.5)
+        expected = np.moveaxis(data[i].reshape(3, 4, 5, 2), 0, -1)
+        assert np.array_equal(values.reshape(shape, order="F"), expected)
+
+
+def test_result_files(spark, tmp_path):
+    kept = spark.createDataFrame([("t u",), ("s",)], "strategy string")
+    summary = spark.createDataFrame(
+        [("s", f"r{i}", "1", None, "rest", 0.1, None, 0, 0.0, 3, 1) for i in range(3)],
+        "strategy string, run string, subject string, session string, task string, mean_fd double, max_fd double, "
+        "n_spikes long, perc_spikes double, n_conf long, include int",
+    )
+    scores = spark.createDataFrame(
+        [("s", "All", False, 3, None, 0.5, 0.1, 3.0)],
+        "strategy string, cohort string, cleaned boolean, sub_no long, perc_fc_fd_uncorr double, "
+        "pearson_fc_fd double, distance_dependence double, tdof_loss double",
+    )
+    edges = spark.createDataFrame(
+        [("All", 10, 1, [("s", 0.5), ("t u", None)]), ("All", 2, 1, [("s", 0.25), ("t u", 1.0)])],
+        "cohort string, roi_a int, roi_b int, weights array<struct<strategy:string,weight:double>>",
+    )
+    excluded = spark.createDataFrame([], "subject string")
+    lines = sinks.result_lines(summary, scores, edges, excluded, kept)
+    assert sinks.write_lines(lines, str(tmp_path)).count() == 5
+    assert (tmp_path / "pipelines_edges_weight.tsv").read_text() == "s\tt u\n0.25\t1.0\n0.5\tn/a\n"
+    first = (tmp_path / "s_group_conf_summary.tsv").read_text().splitlines()[1]
+    assert first == "1\t0\trest\t0.1\tn/a\t0\t0.0\t3\t1"
+    found = {r.file: (r.header, r.n_lines) for r in sinks.written_tables(spark, str(tmp_path)).collect()}
+    assert found == {
+        "s_group_conf_summary.tsv": (sinks.SUMMARY_COLUMNS, 3),
+        "pipelines_fc_fd_summary.tsv": (list(sinks.SCORECARD_COLUMNS), 1),
+        "pipelines_edges_weight.tsv": (["s", "t u"], 2),
+        "pipelines_edges_weight_clean.tsv": (["s", "t u"], 0),
+        "excluded_subjects.tsv": (["subject"], 0),
+    }
 
 
 def test_atomic_write_leaves_only_final_file(tmp_path):
