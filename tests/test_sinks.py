@@ -43,7 +43,7 @@ def test_images_are_written_frame_by_frame(spark, tmp_path):
 def test_result_files(spark, tmp_path):
     kept = spark.createDataFrame([("t u",), ("s",)], "strategy string")
     summary = spark.createDataFrame(
-        [("s", f"r{i}", "1", None, "rest", 0.1, None, 0, 0.0, 3, 1) for i in range(3)],
+        [(s, f"r{i}", "1", None, "rest", 0.1, None, 0, 0.0, 3, 1) for s, n in (("s", 3), ("+t ‑u", 1)) for i in range(n)],
         "strategy string, run string, subject string, session string, task string, mean_fd double, max_fd double, "
         "n_spikes long, perc_spikes double, n_conf long, include int",
     )
@@ -58,12 +58,13 @@ def test_result_files(spark, tmp_path):
     )
     excluded = spark.createDataFrame([], "subject string")
     lines = sinks.result_lines(summary, scores, edges, excluded, kept)
-    assert sinks.write_lines(lines, str(tmp_path)).count() == 5
+    assert sinks.write_lines(lines, str(tmp_path)).count() == 6
     assert (tmp_path / "pipelines_edges_weight.tsv").read_text() == "s\tt u\n0.25\t1.0\n0.5\tn/a\n"
     first = (tmp_path / "s_group_conf_summary.tsv").read_text().splitlines()[1]
     assert first == "1\t0\trest\t0.1\tn/a\t0\t0.0\t3\t1"
     found = {r.file: (r.header, r.n_lines) for r in sinks.written_tables(spark, str(tmp_path)).collect()}
     assert found == {
+        "+t ‑u_group_conf_summary.tsv": (sinks.SUMMARY_COLUMNS, 1),
         "s_group_conf_summary.tsv": (sinks.SUMMARY_COLUMNS, 3),
         "pipelines_fc_fd_summary.tsv": (list(sinks.SCORECARD_COLUMNS), 1),
         "pipelines_edges_weight.tsv": (["s", "t u"], 2),
