@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 
 import pandas as pd
@@ -31,7 +32,7 @@ ASSIGN_NAMES = ("password", "passwd", "secret", "token", "api")
 
 #: Names, schemes and headers after which a credential is expected.
 CONTEXT = re.compile(
-    r"""(?ai:(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api_?key|access_?key|auth_?key|private_?key)["']?\x20*(?::=|=>|[:=])\x20*|authorization:\x20*(?:bearer|basic)\x20+|://[^\s:/@]{1,64}:)["']?([^\s"'<>,;@]{6,256})"""
+    r"""(?ai:(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api_?key|access_?key|auth_?key|private_?key)["']?\x20*(?::=|=>|[:=])\x20*|authorization:\x20*(?:bearer|basic)\x20+|://[^\s:/@]{1,64}:)["']?([^\s"'<>,;@]{6,})"""
 )
 CONTEXT_NAMES = ("pass", "pwd", "secret", "token", "credential", "key", "authorization", "://")
 
@@ -99,13 +100,14 @@ def guess_cost(value: str, ranks: dict[str, int] | None = None) -> float:
     ``best[e][k]`` is the least sum of segment costs that covers the first
     ``e`` characters with ``k`` segments.  An attacker also tries the orders
     of the segments, hence the factorial of their number.  An empty value
-    costs 0.
+    costs 0.  Time grows with the length, and of ``best`` only what a later
+    segment can start from is kept.
     """
     ranks = ranks if ranks is not None else {w: i + 1 for i, w in enumerate(WORDS)}
     lower = value.lower()
     plain = lower.translate(LEET)
     n = len(value)
-    ending: list[list[tuple[int, float]]] = [[] for _ in range(n + 1)]
+    ending: defaultdict[int, list[tuple[int, float]]] = defaultdict(list)
     longest = max(map(len, ranks), default=0)
     for start in range(n):
         for end in range(start + 3, min(n, start + longest) + 1):
@@ -120,17 +122,22 @@ def guess_cost(value: str, ranks: dict[str, int] | None = None) -> float:
         ending[end].append((start, cost))
     per_char = _brute(value) / max(n, 1)
     most = 8
-    best = [[0.0] + [math.inf] * most] + [[math.inf] * (most + 1) for _ in range(n)]
-    # rest[e][k]: as best, but the last segment is brute-forced and may still grow at no new segment
-    rest = [[math.inf] * (most + 1) for _ in range(n + 1)]
+    starts = {start for segments in ending.values() for start, _ in segments}
+    last = [0.0] + [math.inf] * most
+    best = {0: last}
+    # as last, but the last segment is brute-forced and may still grow at no new segment
+    rest = [math.inf] * (most + 1)
     for end in range(1, n + 1):
-        for k in range(1, most + 1):
-            rest[end][k] = per_char + min(rest[end - 1][k], best[end - 1][k - 1])
-            known = min((best[s][k - 1] + c for s, c in ending[end]), default=math.inf)
-            best[end][k] = min(rest[end][k], known)
+        rest = [math.inf] + [per_char + min(rest[k], last[k - 1]) for k in range(1, most + 1)]
+        last = rest
+        if end in ending:
+            known = [min(best[s][k - 1] + c for s, c in ending[end]) for k in range(1, most + 1)]
+            last = [math.inf, *map(min, rest[1:], known)]
+        if end in starts:
+            best[end] = last
     if not n:
         return 0.0
-    return min(cost + math.log10(math.factorial(k)) for k, cost in enumerate(best[n]) if cost < math.inf)
+    return min(cost + math.log10(math.factorial(k)) for k, cost in enumerate(last) if cost < math.inf)
 
 
 def find_spans(text: str, min_guesses: float = MIN_GUESSES) -> list[tuple[int, int, int]]:
