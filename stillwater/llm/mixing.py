@@ -1,87 +1,69 @@
 """Interleave sources by target weights.
 
-Each source is dealt into blocks.  The n-th block of a source with weight w may
-run from time n/w and has to run before (n+1)/w; whatever is due first among
-the blocks that may run goes next.  So at any time every source is less than
-one block away from its share.  When a source ends, the others go on with
-their weights in proportion, and every document comes exactly once.
+Each source is dealt into blocks.  A source's share grows with its weight
+until its last block; then the others go on with their weights in proportion.
+The n-th block of a source may run once its share passes n and has to run
+before it reaches n + 1; whatever is due first among the blocks that may run
+goes next.  So at any time, however long the corpus, every source is less than
+one block away from its share, and every document comes exactly once.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable
 from math import ceil
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Documents in a block, on average.
 BLOCK = 64
-#: Slots after which the order of sources repeats.
-PERIOD = 1024
+#: Blocks of a source whose slots travel in one row.
+RUN = 1024
 
 
-def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Slots of each source in a period: at least one, in proportion otherwise, by largest remainder."""
-    total = sum(weights.values())
-    free = period - len(weights)
-    exact = {s: free * w / total for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    left = period - sum(shares.values())
-    for source in sorted(weights, key=lambda s: (int(exact[s]) - exact[s], s))[:left]:
-        shares[source] += 1
-    return shares
+def share_times(blocks: dict[str, int], weights: dict[str, float]) -> Callable[[str, np.ndarray], np.ndarray]:
+    """A function of a source and numbers of blocks: the slots after which its share is that many."""
+    size = np.array([blocks[s] for s in blocks], dtype=float)
+    weight = np.array([weights[s] for s in blocks], dtype=float)
+    order = np.argsort(size / weight, kind="stable")
+    size, weight = size[order], weight[order]
+    ends = size / weight
+    going_on = np.append(np.cumsum(weight[::-1])[::-1][1:], 0.0)
+    slots = np.cumsum(size) + ends * going_on
+    ends, slots = np.append(0.0, ends), np.append(0.0, slots)
+    # rounded, so that a share that is whole at a slot counts as whole
+    return lambda source, n: np.round(np.interp(n / weights[source], ends, slots), 6)
 
 
-def one_period(shares: dict[str, int]) -> list[str]:
-    """The source of every slot, by earliest deadline among the released blocks."""
-    period = sum(shares.values())
-    later = [(0, ceil(period / share), source, 0) for source, share in shares.items()]
+def timetable(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, np.ndarray]:
+    """The slot of every block of each source, by earliest deadline among the released blocks.
+
+    ``blocks`` has the number of blocks of each source, at least one.
+    """
+    times = share_times(blocks, weights)
+    release, due, slots = {}, {}, {}
+    for source, n in blocks.items():
+        passed = times(source, np.arange(n + 1))
+        release[source] = np.floor(passed[:-1]).astype(np.int64)
+        due[source] = np.ceil(passed[1:]).astype(np.int64)
+        slots[source] = np.empty(n, dtype=np.int64)
+    later = [(0, int(due[source][0]), source, 0) for source in blocks]
     heapq.heapify(later)
     ready: list[tuple[int, str, int]] = []
-    slots = []
-    for now in range(period):
+    for now in range(sum(blocks.values())):
         while later and later[0][0] <= now:
-            _, due, source, n = heapq.heappop(later)
-            heapq.heappush(ready, (due, source, n))
+            _, end, source, n = heapq.heappop(later)
+            heapq.heappush(ready, (end, source, n))
         _, source, n = heapq.heappop(ready)
-        slots.append(source)
-        if n + 1 < shares[source]:
-            share = shares[source]
-            heapq.heappush(later, ((n + 1) * period // share, ceil((n + 2) * period / share), source, n + 1))
+        slots[source][n] = now
+        if n + 1 < blocks[source]:
+            heapq.heappush(later, (int(release[source][n + 1]), int(due[source][n + 1]), source, n + 1))
     return slots
 
 
-def timetable(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple]:
-    """(source, first, last, n, period, every, slot) rows that place every block.
-
-    Block ``first + n + k * every`` of a source runs at ``slot + k * period``,
-    as long as it is no later than ``last``.  ``blocks`` has the number of
-    blocks of each source.  The table depends on the sources, not on their size.
-    """
-    rows, start, done = [], 0, dict.fromkeys(blocks, 0)
-    while active := {s: weights[s] for s in blocks if done[s] < blocks[s]}:
-        shares = whole_shares(active, max(PERIOD, 4 * len(active)))
-        slots = one_period(shares)
-        at: dict[str, list[int]] = {s: [] for s in active}
-        for slot, source in enumerate(slots):
-            at[source].append(slot)
-        # the phase ends with the last block of the source that ends first
-        end = min(
-            (left - 1) // shares[s] * len(slots) + at[s][(left - 1) % shares[s]] + 1
-            for s in active
-            if (left := blocks[s] - done[s])
-        )
-        periods, rest = divmod(end, len(slots))
-        for source, own in at.items():
-            taken = periods * shares[source] + sum(slot < rest for slot in own)
-            first = done[source]
-            done[source] += taken
-            rows += [(source, first, done[source] - 1, n, len(slots), shares[source], start + slot) for n, slot in enumerate(own) if n < taken]
-        start += end
-    return rows
-
-
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = BLOCK, seed: int = 0) -> DataFrame:
     """``docs`` in mixed order, with the running number of each row's block in ``mix_block``.
 
@@ -103,26 +85,21 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = B
     blocks = {s: ceil(n / block) for s, n in sizes.items()}
     target = {s: (weights.get(s, min(weights.values())) if weights else n**0.5) for s, n in sizes.items()}
     spark = docs.sparkSession
-    rows = [(s, blocks[s], *rest) for s, *rest in timetable(blocks, target)]
-    plan = spark.createDataFrame(
-        rows, "s string, blocks long, first long, last long, n long, period long, every long, slot long"
-    )
-    phases = F.sort_array(F.collect_list(F.struct("first", "last", "every", "period", "slots")))
-    plan = (
-        plan.groupBy("s", "blocks", "first", "last", "every", "period")
-        .agg(F.transform(F.sort_array(F.collect_list(F.struct("n", "slot"))), lambda x: x["slot"]).alias("slots"))
-        .groupBy("s", "blocks")
-        .agg(phases.alias("phases"))
-        .select(F.struct("s", "blocks", "phases").alias("__plan"))
-    )
-    # one row per source: its size is that of the timetable, however large the corpus
-    placed = docs.join(F.broadcast(plan), name == F.col("__plan.s"))
+    runs = [
+        (source, start // RUN, slots[start : start + RUN].tolist())
+        for source, slots in timetable(blocks, target).items()
+        for start in range(0, len(slots), RUN)
+    ]
+    counts = spark.createDataFrame(list(blocks.items()), "__source string, __blocks long")
+    plan = spark.createDataFrame(runs, "__of string, __run long, __slots array<long>")
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
-    own = F.pmod(order, F.col("__plan.blocks"))
-    phase = F.filter("__plan.phases", lambda p: (p["first"] <= own) & (own <= p["last"]))[0]
-    turn = own - phase["first"]
-    slot = F.get(phase["slots"], F.pmod(turn, phase["every"]).cast("int")) + F.floor(turn / phase["every"]) * phase["period"]
-    placed = placed.withColumn("mix_block", slot).drop("__plan").withColumn("__order", order)
+    # both tables are small beside the corpus: a row per source, and a number per block
+    placed = docs.withColumn("__order", order).join(F.broadcast(counts), name == F.col("__source"))
+    placed = placed.withColumn("__own", F.pmod("__order", "__blocks"))
+    here = (F.col("__source") == F.col("__of")) & (F.floor(F.col("__own") / RUN) == F.col("__run"))
+    placed = placed.join(F.broadcast(plan), here)
+    placed = placed.withColumn("mix_block", F.get("__slots", (F.col("__own") % RUN).cast("int")))
+    placed = placed.drop("__source", "__blocks", "__own", "__of", "__run", "__slots")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = ["mix_block", "__order"]
     return placed.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).drop("__order")

@@ -7,23 +7,48 @@ import pytest
 from stillwater.llm import mixing
 
 
-@pytest.mark.parametrize("weights", [{"a": 1, "b": 1}, {"a": 5, "b": 3, "c": 0.01}, {str(i): i + 1 for i in range(40)}])
-def test_less_than_one_block_off(weights):
-    shares = mixing.whole_shares(weights, 1024)
-    slots = mixing.one_period(shares)
-    assert Counter(slots) == shares
+def order_of(blocks, weights):
+    slots = mixing.timetable(blocks, weights)
+    order = sorted((slot, source, n) for source, own in slots.items() for n, slot in enumerate(own))
+    assert [slot for slot, _, _ in order] == list(range(sum(blocks.values())))
+    assert all((own[1:] > own[:-1]).all() for own in slots.values())
+    return [source for _, source, _ in order]
+
+
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {"a": 1, "b": 1},
+        {"a": 5, "b": 3, "c": 0.01},
+        {"a": 1, "b": 0.0001},
+        {str(i): i + 1 for i in range(40)},
+        {"large": 9.5, **{str(i): 1 for i in range(19)}},
+    ],
+)
+def test_less_than_one_block_off_however_long(weights):
+    slots, total = 60000, sum(weights.values())
     done = Counter()
-    for now, source in enumerate(slots, 1):
+    for now, source in enumerate(order_of({s: int(slots * w / total) + 2 for s, w in weights.items()}, weights)[:slots], 1):
         done[source] += 1
-        assert all(abs(done[s] - now * share / 1024) < 1 for s, share in shares.items())
+        assert all(abs(done[s] - now * w / total) < 1 for s, w in weights.items())
 
 
-def test_timetable_places_every_block_once():
-    blocks, slots = {"a": 5000, "b": 40, "c": 1}, []
-    for source, first, last, n, period, every, slot in mixing.timetable(blocks, {"a": 1, "b": 2, "c": 0.1}):
-        slots += [(slot + k * period, source, b) for k, b in enumerate(range(first + n, last + 1, every))]
-    assert [s for s, _, _ in sorted(slots)] == list(range(5041))
-    assert {(s, b) for _, s, b in slots} == {(s, b) for s, n in blocks.items() for b in range(n)}
+def test_others_go_on_in_proportion():
+    blocks, weights = {"a": 5000, "b": 40, "c": 1, "d": 900}, {"a": 1, "b": 2, "c": 0.1, "d": 0.5}
+    shares, done = dict.fromkeys(blocks, 0.0), Counter()
+    for source in order_of(blocks, weights):
+        done[source] += 1
+        free = 1.0
+        while free > 1e-9:  # one slot is shared by weight among the sources that have blocks left
+            left = {s: weights[s] for s in blocks if blocks[s] - shares[s] > 1e-9}
+            if not left:
+                break
+            step = min(free, *((blocks[s] - shares[s]) * sum(left.values()) / w for s, w in left.items()))
+            for s, w in left.items():
+                shares[s] += step * w / sum(left.values())
+            free -= step
+        assert all(abs(done[s] - shares[s]) < 1 + 1e-6 for s in blocks)
+    assert done == blocks
 
 
 def test_every_row_stays(spark):
