@@ -121,12 +121,13 @@ def _top(pairs: DataFrame, queries: DataFrame, annuli: DataFrame, width: int, k:
             for row in frame.itertuples(index=False):
                 q_ids, ids = row.q_ids, row.ids
                 scores = _products(np.frombuffer(row.q_x).reshape(-1, width), np.frombuffer(row.x).reshape(-1, width))
+                # the rows that hold k + 1 ids for certain: one more, since the query itself may be among them
+                take = int(np.sort(np.unique(ids, return_counts=True)[1])[-k - 1 :].sum())
                 for start in range(0, len(q_ids), 128):  # bounds what is held beside the scores
-                    yield best(q_ids[start : start + 128], ids, scores[start : start + 128])
+                    yield best(q_ids[start : start + 128], ids, scores[start : start + 128], take)
 
-    def best(q_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pd.DataFrame:
+    def best(q_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, take: int) -> pd.DataFrame:
         n = len(ids)
-        take = min(k + 1, n)  # one more, since the query itself may be among them
         if np.abs(scores).max(initial=0) < 2**62 // n:
             # the ids ascend, so that a smaller id wins a tie
             order = scores * n + np.arange(n - 1, -1, -1)
@@ -147,6 +148,13 @@ def _top(pairs: DataFrame, queries: DataFrame, annuli: DataFrame, width: int, k:
     return rows.select("q_ids", "q_x", "ids", "x").mapInPandas(search, "query_id long, vec_id long, score long")
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best vectors of each query with their rank; a pair found more than once counts once, by its highest score."""
+    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    pairs = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return pairs.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+
+
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Inner products as whole numbers: by floating point where that is exact."""
     if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1] < 2**53:
@@ -160,7 +168,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Both tables have (vec_id, x), x an array of whole numbers.  A query is not
     compared with the vector of its own id; ties go to the smaller id; a query
     with fewer than ``k`` other vectors gets them all.  Shorter vectors count
-    as filled up with zeros.
+    as filled up with zeros.  Repeated rows count once; an id with several
+    vectors stands for all of them, and the best pair of two ids counts.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -180,9 +189,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     closest = Window.partitionBy("q_block").orderBy(gap, F.desc("norm"), "block")
     pairs = cut(pairs.select("q_block", "block", bound.alias("bound"), F.row_number().over(closest).alias("turn")))
     first = cut(_top(pairs.where(F.col("turn") <= FIRST_ANNULI), asked, annuli, width, k))
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     # what a query has to beat: its k-th score so far, if it has as many
-    so_far = first.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") == k)
+    so_far = _ranked(first, k).where(F.col("rank") == k)
     home = asked.select("block", F.size("ids").alias("n"), F.explode("ids").alias("query_id"))
     beaten = (
         home.join(so_far, "query_id")
@@ -196,8 +204,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         .where("least is null or bound >= least - 1e-6 * abs(bound) - 1")
     )
     found = first.union(_top(open_pairs, asked, annuli, width, k))
-    ranked = found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_of_every(vectors: DataFrame, step: int = 20, k: int = 20) -> DataFrame:

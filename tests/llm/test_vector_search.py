@@ -38,3 +38,22 @@ def test_few_and_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in vector_search.nearest_of_every(df).collect()] == [(0, 1, 1, 8192)]
     assert vector_search.nearest_of_every(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("annulus", [vector_search.ANNULUS, 40])
+def test_repeated_rows_push_no_neighbour_out(spark, monkeypatch, annulus):
+    monkeypatch.setattr(vector_search, "ANNULUS", annulus)
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(v) for v in rng.normal(0, 1, 4)]) for i in range(200)]
+    result = lambda data: sorted(map(tuple, vector_search.nearest_of_every(spark.createDataFrame(data, schema)).collect()))
+    schema = "vec_id long, embedding array<double>"
+    want = result(rows)
+    assert len(want) == 10 * 20
+    assert result(rows + rows[::20] * 30 + rows[::3]) == want
+
+
+def test_an_id_with_several_vectors_counts_by_its_best_pair(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [3.0, 0.0]), (1, [0.0, 5.0]), (2, [4.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in vector_search.nearest_of_every(df, k=2).orderBy("rank").collect()]
+    assert got == [(0, 1, 1, 5 * 64**2), (0, 2, 2, 4 * 64**2)]
