@@ -147,9 +147,12 @@ def article_of(wrapper: list[Item]) -> str:
 def main_text(page: str, article: str = "article") -> str:
     """The blocks of text inside the elements written as ``article``, without what is aside.
 
-    A page without such an element is read as a whole.
+    A page without such an element is read in its own article elements, which
+    may have other labels, else in its main element, else as a whole.
     """
-    for root in (article, ""):
+    for root, labelled in ((article, True), *((name, False) for name in ROOTS), ("", False)):
+        if labelled and not root:
+            continue
         blocks, words, stack, inside, aside, seen = [], [], [], 0, 0, not root
         for kind, name, text in tokens(page):
             if kind == "text":
@@ -165,8 +168,9 @@ def main_text(page: str, article: str = "article") -> str:
                 continue
             if kind == "open":
                 labels = _labels(text)
-                is_root = bool(root) and " ".join((name, *labels)) == root
-                is_aside = not is_root and _is_aside(name, labels, inside > 0)
+                is_aside = _is_aside(name, labels, inside > 0)
+                is_root = bool(root) and (" ".join((name, *labels)) == root if labelled else name == root and not is_aside)
+                is_aside = is_aside and not is_root
                 stack.append((name, is_root, is_aside))
                 inside, aside, seen = inside + is_root, aside + is_aside, seen or is_root
             elif any(name == opened[0] for opened in stack):
@@ -177,7 +181,9 @@ def main_text(page: str, article: str = "article") -> str:
                         break
         if seen:
             blocks.append("".join(words))
-            return "\n\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
+            text = "\n\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
+            if text or labelled:
+                return text
     return ""
 
 

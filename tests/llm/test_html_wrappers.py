@@ -50,3 +50,11 @@ def test_main_text_of_every_page(spark):
     assert found[5] == ["", ""] and found[6] == ["cut off"] and found[7] == ["\n\n".join(["long text"] * 20000)]
     assert found[8] == ["T\n\na b\n\nc"] and found[9] == ["no markup at all"]
     assert h.main_texts(pages.limit(0)).count() == 0
+
+
+def test_articles_with_other_labels_are_read_alone(spark):
+    kinds = ["article class='post news'", "article class='post sport'", "article id=letters", "main class=wide"]
+    latest = "<div class=latest><p>latest story</p></div>"
+    rows = [(i, f"http://c.example/{i}", page([f"text {i}", "end"], kinds[i % 4], extra=latest)) for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in h.main_texts(pages).collect()} == {i: f"text {i}\n\nend" for i in range(12)}
