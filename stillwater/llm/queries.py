@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stillwater.llm import (
     decontamination,
     html_wrappers,
+    language_id,
     mixing,
     quality_grades,
     secret_scan,
@@ -61,3 +62,8 @@ def graded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents, interleaved by the target weights of their sources."""
     return mixing.mix(table(spark, sf_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, and whether it was held out of learning."""
+    return language_id.languages(table(spark, sf_dir, "documents"))
