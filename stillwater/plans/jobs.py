@@ -9,6 +9,7 @@ job that needs several of them reads each input table once.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -27,7 +28,8 @@ from stillwater.operators import signal as sig
 from stillwater.operators import strategies as strat
 from stillwater.sources import images as img
 from stillwater.sources import texts as txt
-from stillwater.session import cut, ensure_checkpoint_dir
+from stillwater.session import cut, ensure_checkpoint_dir, scratch_path
+from stillwater.sources import folder as files
 from stillwater.sources import sinks
 from stillwater.sources.tables import Study, table_path
 from stillwater.streaming import jobs as streams
@@ -36,6 +38,8 @@ from stillwater.streaming import jobs as streams
 DEFAULT_SUBJECTS = ("00001", "dense01", "99999")
 DEFAULT_SESSIONS = ("baseline", "w00000", "later")
 DEFAULT_TASKS = ("rest", "Rest", "nback")
+# Problems that a job writes to the log; tables hold all of them.
+LOGGED = 100
 DEFAULT_STRATEGY_NAMES = ("24HMP_8Phys", "pipeline-Null", "gsr‑only", "Null", "unknown_one")
 
 
@@ -317,6 +321,17 @@ def image_ingest(spark: SparkSession, root: str) -> DataFrame:
     return img.image_ingest(s.image_headers, s.image_frames)
 
 
+def import_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Voxel series of every whole image file below ``folder``; the others are logged with the reason."""
+    tables = scratch_path(spark, f"imported/{uuid.uuid4().hex}")
+    headers, frames = files.import_images(spark, folder, tables)
+    problems = files.image_problems(headers, frames)
+    for problem in problems.orderBy("path").limit(LOGGED).collect():
+        logging.getLogger(__name__).warning("%s gives no series: %s", problem.path, problem.reason)
+    series = img.image_ingest(headers.filter(F.col("problem").isNull()), frames, stills=True)
+    return series.select("path", "voxel", "x", "y", "z", "values")
+
+
 def spatial_smooth(spark: SparkSession, root: str) -> DataFrame:
     s = Study(spark, root)
     return sig.spatial_smooth(s.image_headers, s.image_frames)
@@ -521,7 +536,6 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured
     import os
-    import uuid
 
     return os.path.join(ensure_checkpoint_dir(spark), "published", uuid.uuid4().hex)
 

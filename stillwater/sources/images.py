@@ -118,10 +118,10 @@ def image_audit(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
     return audit_from_frame_stats(image_headers, frame_stats(image_frames)).drop("n_outside")
 
 
-def image_quarantine(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
-    """4-D images that cannot be decoded, with the reason."""
+def image_quarantine(image_headers: DataFrame, image_frames: DataFrame, stills: bool = False) -> DataFrame:
+    """4-D images (with ``stills``, also 3-D ones) that cannot be decoded, with the reason."""
     audit = audit_from_frame_stats(image_headers, frame_stats(image_frames))
-    four_d = image_headers.filter(F.size("shape") == 4).select("path")
+    four_d = image_headers.filter((F.size("shape") == 4) | F.lit(stills)).select("path")
     reason = (
         F.when(F.col("bad_length"), "bad_length").when(F.col("n_outside") > 0, "extra_frame").otherwise("missing_frame")
     )
@@ -130,9 +130,10 @@ def image_quarantine(image_headers: DataFrame, image_frames: DataFrame) -> DataF
     )
 
 
-def complete_volumes(image_headers: DataFrame, image_frames: DataFrame, path_filter: Column | None = None) -> DataFrame:
-    """Headers of complete 4-D images (optionally filtered) with geometry columns."""
-    h = _header_fields(image_headers).filter(F.size("shape") == 4)
+def complete_volumes(image_headers: DataFrame, image_frames: DataFrame, path_filter: Column | None = None,
+                     stills: bool = False) -> DataFrame:
+    """Headers of complete 4-D images (optionally filtered, or with 3-D ones) with geometry columns."""
+    h = _header_fields(image_headers).filter((F.size("shape") == 4) | F.lit(stills))
     if path_filter is not None:
         h = h.filter(path_filter)
     audit = image_audit(image_headers.join(h.select("path"), "path", "left_semi"), image_frames)
@@ -221,9 +222,13 @@ def voxel_coordinates(voxel: Column, ny: Column, nz: Column, affine: Column):
     return i, j, k, x, y, z
 
 
-def image_ingest(image_headers: DataFrame, image_frames: DataFrame, path_filter: Column | None = None) -> DataFrame:
-    """Every complete 4-D image as one scaled series per voxel with its position."""
-    vols = complete_volumes(image_headers, image_frames, path_filter)
+def image_ingest(image_headers: DataFrame, image_frames: DataFrame, path_filter: Column | None = None,
+                 stills: bool = False) -> DataFrame:
+    """Every complete 4-D image as one scaled series per voxel with its position.
+
+    With ``stills``, 3-D images count as images of one frame.
+    """
+    vols = complete_volumes(image_headers, image_frames, path_filter, stills)
     out = frames_to_series(scaled_frames(vols, image_frames), carry=("ny", "nz", "affine"))
     i, j, k, x, y, z = voxel_coordinates(F.col("voxel"), F.col("ny"), F.col("nz"), F.col("affine"))
     return out.select(
