@@ -1,13 +1,12 @@
 """AROMA images and anatomy: tissue signals and continuous resampling.
 
 AROMA strategies replace the white-matter, CSF and global-signal regressors by
-means recomputed from the run's AROMA image.  Masks (the subject's
-segmentation bands and the run's brain mask) live on other grids, so each mask
-voxel is mapped to the AROMA voxel nearest its centre.  A mask becomes a
-weight per AROMA voxel (how many mask voxels fall on it), and the tissue
-signal of a frame is the weighted mean of that frame's AROMA values.  The
-mapping depends only on the mask image and the AROMA grid, so it is computed
-once per distinct pair and shared by every run that uses it.
+means recomputed from the run's AROMA image: interpolated onto the template
+grid by cubic splines and averaged over a mask.  Interpolating and averaging
+are both linear in the image, so together they are one weight per voxel of the
+AROMA grid.  These weights are worked out once for each mask; a frame's signal
+is then a single product of the stored frame with them, and no frame is ever
+resampled for it.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillwater.functions import geometry as G
 from stillwater.operators import regions as reg
+from stillwater.session import cut
 from stillwater.sources import images
 
 AROMA_MARK = "desc-smoothAROMAnonaggr"
@@ -26,69 +25,106 @@ BRAIN_MASK_MARK = "desc-brain_mask"
 # Confound column each recomputed signal replaces, with its source mask and value band.
 TISSUE_SIGNALS = (("csf", "segmentation", 2.5, 3.5), ("white_matter", "segmentation", 1.5, 2.5),
                   ("global_signal", "mask", 0.5, float("inf")))
-AROMA_GRID = ["anx", "any", "anz", "a_affine"]
 
 
 def aroma_volumes(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
     return images.complete_volumes(image_headers, image_frames, F.col("path").contains(AROMA_MARK))
 
 
-def _mask_weights(masks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(mask, anx, any, anz, a_affine, name, voxel, w)``: mask voxels counted per AROMA voxel.
-
-    ``masks``: label images ``(path, nx, ny, nz, affine, labels)``.
-    ``pairs``: distinct ``(mask, kind, AROMA grid)``.
-    """
-    bands = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(kind).alias("kind"), F.lit(lo).alias("lo"),
-                               F.lit(hi).alias("hi")) for n, kind, lo, hi in TISSUE_SIGNALS])
-    vox = masks.select(
-        F.col("path").alias("mask"), "ny", "nz", "affine", F.posexplode("labels").alias("mvoxel", "value")
-    ).filter(F.col("value") > 0)
-    vox = vox.join(pairs, "mask").select("*", F.inline(bands)).filter(
-        (F.col("kind") == F.col("mkind")) & (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-    )
-    i, j, k = G.split_index(F.col("mvoxel"), F.col("ny"), F.col("nz"))
-    x, y, z = G.apply_affine(F.col("affine"), i, j, k)
-    inv = F.col("a_inverse")
-    ai, aj, ak = [G.nearest(c) for c in G.apply_affine(inv, x, y, z)]
-    inside = (ai >= 0) & (ai < F.col("anx")) & (aj >= 0) & (aj < F.col("any")) & (ak >= 0) & (ak < F.col("anz"))
-    mapped = vox.select("mask", *AROMA_GRID, "name", F.when(inside, G.flat_index(ai, aj, ak, F.col("any"),
-                                                                                  F.col("anz"))).alias("voxel"))
-    return mapped.filter(F.col("voxel").isNotNull()).groupBy("mask", *AROMA_GRID, "name", "voxel").agg(
-        F.count(F.lit(1)).alias("w")
+def _template(image_headers: DataFrame, image_frames: DataFrame, atlas: DataFrame | None = None) -> DataFrame:
+    """The template grid, which is that of the atlas, as one row."""
+    atlas = reg.atlas_image(image_headers, image_frames) if atlas is None else atlas
+    return atlas.select(
+        F.col("anx").alias("tnx"), F.col("any").alias("tny"), F.col("anz").alias("tnz"),
+        F.col("a_affine").alias("t_affine"),
     )
 
 
-def tissue_signals(catalog: DataFrame, image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
-    """``(run, name, t, value)``: mean CSF, white-matter and brain signal of each run's AROMA image."""
-    vols = aroma_volumes(image_headers, image_frames)
-    geo = vols.select(
+def _weight_rows(batches):
+    """Weights of each tissue of a mask on an image's grid, in rows as ``WEIGHTS_SCHEMA`` has them."""
+    for pdf in batches:
+        rows = []
+        for r in pdf.itertuples(index=False):
+            points = template_points((r.tnx, r.tny, r.tnz))
+            placed = lambda affine: np.linalg.inv(np.reshape(affine, (4, 4))) @ np.reshape(r.t_affine, (4, 4)) @ points
+            near = np.floor(placed(r.affine)[:3] + 0.5).astype(int)
+            shape = (r.nx, r.ny, r.nz)
+            inside = np.all((near >= 0) & (near < np.reshape(shape, (3, 1))), axis=0)
+            labels = np.zeros(points.shape[1])
+            labels[inside] = np.asarray(r.labels, dtype=float)[np.ravel_multi_index(near[:, inside], shape)]
+            at = placed(r.a_affine)[:3]
+            for name, kind, low, high in TISSUE_SIGNALS:
+                chosen = (labels >= low) & (labels <= high)
+                if kind == r.kind and chosen.any():
+                    weights = spline_weights((r.anx, r.any, r.anz), at[:, chosen]) / chosen.sum()
+                    rows.append((r.run, r.aroma, name, weights.ravel()))
+        yield pd.DataFrame(rows, columns=["run", "aroma", "name", "weights"])
+
+
+WEIGHTS_SCHEMA = "run string, aroma string, name string, weights array<double>"
+
+
+def mask_weights(runs: DataFrame, volumes: DataFrame, masks: DataFrame, template: DataFrame) -> DataFrame:
+    """``(run, aroma, name, weights)``: how much each AROMA voxel adds to the mean over a tissue.
+
+    ``masks`` are label images; they are read at the template's voxels, each
+    taking the label of the nearest mask voxel.  A tissue without a voxel has
+    no row.
+    """
+    grids = volumes.select(
         F.col("path").alias("aroma"), F.col("nx").alias("anx"), F.col("ny").alias("any"), F.col("nz").alias("anz"),
-        F.col("affine").alias("a_affine"), G.inverse_affine(F.col("affine")).alias("a_inverse"),
+        F.col("affine").alias("a_affine"),
     )
-    runs = catalog.filter(F.col("aroma").isNotNull()).select(F.col("path").alias("run"), "aroma", "segmentation",
-                                                             "mask")
     uses = runs.select("run", "aroma", F.inline(F.array(
-        F.struct(F.col("segmentation").alias("mask"), F.lit("segmentation").alias("mkind")),
-        F.struct(F.col("mask").alias("mask"), F.lit("mask").alias("mkind")),
-    ))).filter(F.col("mask").isNotNull()).join(geo, "aroma")
-    pairs = uses.select("mask", "mkind", *AROMA_GRID, "a_inverse").distinct()
+        F.struct(F.col("segmentation").alias("path"), F.lit("segmentation").alias("kind")),
+        F.struct(F.col("mask").alias("path"), F.lit("mask").alias("kind")),
+    )))
+    prepared = uses.join(grids, "aroma").join(masks, "path").join(F.broadcast(template), F.lit(True))  # one row
+    return prepared.drop("path", "atlas").mapInPandas(_weight_rows, WEIGHTS_SCHEMA)
+
+
+def _weighted_frames(batches):
+    """Signals of frames that follow the weights of their image."""
+    image, weights, previous = None, [], None
+    for pdf in batches:
+        rows = []
+        for r in pdf.itertuples(index=False):
+            if r.aroma != image:
+                image, weights, previous = r.aroma, [], None
+            if r.frame < 0:
+                weights.append((r.run, r.name, np.asarray(r.weights)))
+            elif r.frame != previous:  # a repeated copy adds nothing
+                previous = r.frame
+                data = np.asarray(r.data, dtype=float)
+                if r.scl_slope != 0 and np.isfinite(r.scl_slope):
+                    data = data * r.scl_slope + r.scl_inter
+                data = np.nan_to_num(data, nan=0.0)
+                rows += [(run, name, r.frame, float(data @ w)) for run, name, w in weights]
+        yield pd.DataFrame(rows, columns=["run", "name", "t", "value"])
+
+
+def tissue_signals(catalog: DataFrame, image_headers: DataFrame, image_frames: DataFrame,
+                   atlas: DataFrame | None = None) -> DataFrame:
+    """``(run, name, t, value)``: mean CSF, white-matter and brain signal of each run's AROMA image.
+
+    Equal to the mean over each mask of what :func:`resample_continuous`
+    gives.  Every image's weights travel to the task that reads its frames,
+    which holds one frame at a time.
+    """
+    vols = cut(aroma_volumes(image_headers, image_frames))
+    runs = catalog.filter(F.col("aroma").isNotNull()).select(
+        F.col("path").alias("run"), "aroma", "segmentation", "mask"
+    )
     masks = reg.label_images(
         image_headers, image_frames, reg.segmentation_predicate() | F.col("path").contains(BRAIN_MASK_MARK)
     )
-    weights = _mask_weights(masks, pairs)
-    run_weights = uses.select("run", "aroma", "mask", *AROMA_GRID).join(weights, ["mask", *AROMA_GRID]).select(
-        "run", "aroma", "name", "voxel", "w"
+    weights = mask_weights(runs, vols, masks, _template(image_headers, image_frames, atlas))
+    frames = image_frames.join(vols.select("path", "scl_slope", "scl_inter"), "path").select(
+        F.col("path").alias("aroma"), "frame", "data", "scl_slope", "scl_inter"
     )
-    frames = images.scaled_frames(vols, image_frames).select(
-        F.col("path").alias("aroma"), "frame", F.posexplode("data").alias("voxel", "value")
-    ).filter(F.col("value").isNotNull())
-    samples = frames.join(run_weights, ["aroma", "voxel"])
-    # Repeated copies of a frame scale numerator and denominator alike.
-    out = samples.groupBy("run", "name", "frame").agg(
-        (F.sum(F.col("w") * F.col("value")) / F.sum("w")).alias("value")
-    )
-    return out.select("run", "name", F.col("frame").cast("int").alias("t"), "value")
+    both = weights.withColumn("frame", F.lit(-1)).unionByName(frames, allowMissingColumns=True)
+    ordered = both.repartition("aroma").sortWithinPartitions("aroma", "frame")
+    return ordered.mapInPandas(_weighted_frames, "run string, name string, t int, value double")
 
 
 # -- cubic resampling ----------------------------------------------------------------------------
@@ -129,24 +165,22 @@ def _bspline(t: np.ndarray) -> np.ndarray:
     return np.where(a < 1, 2 / 3 - a * a + a ** 3 / 2, np.where(a < 2, (2 - a) ** 3 / 6, 0.0))
 
 
+def _basis(coords: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The four coefficients around each coordinate on an axis of ``n``, mirrored at its ends, and their weights."""
+    around = np.floor(coords).astype(int)[:, None] - 1 + np.arange(4)
+    period = max(2 * n - 2, 1)
+    index = np.mod(around, period) if n > 1 else np.zeros_like(around)
+    return np.where(index >= n, period - index, index), _bspline(coords[:, None] - around)
+
+
 def cubic_sample(coef: np.ndarray, coords: np.ndarray) -> np.ndarray:
     """Evaluate the cubic spline with coefficients ``coef`` at voxel coordinates ``coords`` (3 x n).
 
     Points outside the source grid give 0.
     """
     shape = np.array(coef.shape)
-    base = np.floor(coords).astype(int) - 1
     out = np.zeros(coords.shape[1])
-    idx, wts = [], []
-    for ax in range(3):
-        offs = base[ax][:, None] + np.arange(4)[None, :]
-        w = _bspline(coords[ax][:, None] - offs)
-        n = shape[ax]
-        period = 2 * n - 2 if n > 1 else 1
-        m = np.mod(offs, period) if n > 1 else np.zeros_like(offs)
-        m = np.where(m >= n, period - m, m)
-        idx.append(m)
-        wts.append(w)
+    idx, wts = zip(*(_basis(c, n) for c, n in zip(coords, coef.shape)))
     for a in range(4):
         for b in range(4):
             for c in range(4):
@@ -155,16 +189,36 @@ def cubic_sample(coef: np.ndarray, coords: np.ndarray) -> np.ndarray:
     return np.where(inside, out, 0.0)
 
 
+def spline_weights(shape, coords: np.ndarray) -> np.ndarray:
+    """Weights by which a volume of ``shape`` adds up to the sum of its spline at ``coords`` (3 x n).
+
+    ``(weights * volume).sum()`` equals the sum of :func:`cubic_sample` over
+    the points.  The basis functions are summed up first, and the filter that
+    turns a volume into coefficients is applied backwards to these sums.
+    """
+    inside = np.all((coords >= -1e-9) & (coords <= np.reshape(shape, (3, 1)) - 1 + 1e-9), axis=0)
+    (i, x), (j, y), (k, z) = (_basis(c, n) for c, n in zip(coords[:, inside], shape))
+    out = np.zeros(int(np.prod(shape)))
+    for a, b, c in np.ndindex(4, 4, 4):
+        flat = (i[:, a] * shape[1] + j[:, b]) * shape[2] + k[:, c]
+        out += np.bincount(flat, x[:, a] * y[:, b] * z[:, c], len(out))
+    filters = [_prefilter_axis(np.eye(n), 0) for n in shape]
+    return np.einsum("abc,ai,bj,ck->ijk", out.reshape(shape), *filters, optimize=True)
+
+
+def template_points(shape) -> np.ndarray:
+    """Homogeneous voxel coordinates (4 x n) of a grid, in flat voxel order."""
+    return np.concatenate([np.indices(shape).reshape(3, -1), np.ones((1, int(np.prod(shape))))])
+
+
 def _resample_batches(batches):
     for pdf in batches:
         rows = []
         for r in pdf.itertuples(index=False):
             src = np.nan_to_num(np.asarray(r.data, dtype=float)).reshape(int(r.nx), int(r.ny), int(r.nz))
             tgt_shape = (int(r.tnx), int(r.tny), int(r.tnz))
-            ii, jj, kk = np.meshgrid(*[np.arange(s) for s in tgt_shape], indexing="ij")
-            pts = np.stack([ii.ravel(), jj.ravel(), kk.ravel(), np.ones(ii.size)])
             to_src = np.linalg.inv(np.asarray(r.affine).reshape(4, 4)) @ np.asarray(r.t_affine).reshape(4, 4)
-            coords = (to_src @ pts)[:3]
+            coords = (to_src @ template_points(tgt_shape))[:3]
             rows.append((r.path, r.frame, cubic_sample(spline_coefficients(src), coords).tolist()))
         yield pd.DataFrame(rows, columns=["path", "frame", "data"])
 
@@ -177,10 +231,7 @@ def resample_continuous(image_headers: DataFrame, image_frames: DataFrame) -> Da
     ``data`` in the template grid's flat voxel order.
     """
     vols = aroma_volumes(image_headers, image_frames)
-    atlas = reg.atlas_image(image_headers, image_frames).select(
-        F.col("anx").alias("tnx"), F.col("any").alias("tny"), F.col("anz").alias("tnz"),
-        F.col("a_affine").alias("t_affine"),
-    )
+    atlas = _template(image_headers, image_frames)
     frames = images.scaled_frames(vols, image_frames).dropDuplicates(["path", "frame"]).select(
         "path", "frame", "data", "nx", "ny", "nz", "affine"
     )

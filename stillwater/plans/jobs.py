@@ -155,7 +155,7 @@ class StudyJobs:
     @cached_property
     def tissue(self) -> DataFrame:
         s = self.study
-        return cut(ana.tissue_signals(self.catalog, s.image_headers, s.image_frames))
+        return cut(ana.tissue_signals(self.catalog, s.image_headers, s.image_frames, self.atlas))
 
     @cached_property
     def full_inputs(self) -> des.DesignInputs:

@@ -32,6 +32,48 @@ def test_points_outside_grid_are_zero():
     assert np.allclose(A.cubic_sample(coef, pts), 0.0)
 
 
+def test_weights_add_up_to_the_sum_of_the_spline():
+    rng = np.random.default_rng(4)
+    for shape in ((6, 7, 5), (1, 4, 2)):
+        vol = rng.normal(size=shape)
+        coords = rng.uniform(-1, np.array(shape), size=(50, 3)).T
+        want = A.cubic_sample(A.spline_coefficients(vol), coords).sum()
+        assert np.isclose((A.spline_weights(shape, coords) * vol).sum(), want)
+
+
+def test_tissue_signals_are_means_of_the_resampled_image(spark, small_study):
+    """Every AROMA frame is resampled in full and averaged over masks read voxel by voxel."""
+    from stillwater.plans import jobs
+
+    study = jobs.StudyJobs(spark, small_study)
+    got = {(r.run, r.name, r.t): r.value for r in study.tissue.collect()}
+    headers = {r.path: r for r in study.study.image_headers.collect()}
+    atlas = study.atlas.first()
+    template = np.reshape(atlas.a_affine, (4, 4))
+    resampled = {(r.path, r.frame): np.array(r.data) for r in jobs.resample_continuous(spark, small_study).collect()}
+    runs = [r for r in study.catalog.collect() if any(path == r.aroma for path, _ in resampled)]
+    assert runs and got
+    wanted = {}
+    for run in runs:
+        for name, path, low, high in (("csf", run.segmentation, 2.5, 3.5), ("white_matter", run.segmentation, 1.5, 2.5),
+                                      ("global_signal", run.mask, 0.5, 9)):
+            if path is None or path not in headers:
+                continue
+            h = headers[path]
+            labels = np.array(study.study.image_frames.filter(F.col("path") == path).first().data)
+            to_mask = np.linalg.inv(np.reshape(h.affine, (4, 4))) @ template
+            chosen = []
+            for v, ijk in enumerate(np.ndindex(atlas.anx, atlas.any, atlas.anz)):
+                i, j, k = (int(np.floor(c + 0.5)) for c in (to_mask @ [*ijk, 1])[:3])
+                if 0 <= i < h.shape[0] and 0 <= j < h.shape[1] and 0 <= k < h.shape[2]:
+                    if low <= labels[(i * h.shape[1] + j) * h.shape[2] + k] <= high:
+                        chosen.append(v)
+            if chosen:
+                wanted |= {(run.path, name, t): data[chosen].mean() for (p, t), data in resampled.items() if p == run.aroma}
+    assert got.keys() == wanted.keys()
+    assert np.allclose([got[k] for k in wanted], list(wanted.values()), rtol=1e-9)
+
+
 def test_inverse_affine_round_trip(spark):
     aff = [2.0, 0.1, 0.0, -19.0, 0.0, -2.0, 0.3, 23.0, 0.0, 0.0, 2.5, -19.0, 0.0, 0.0, 0.0, 1.0]
     df = spark.createDataFrame([(aff,)], "a array<double>")
