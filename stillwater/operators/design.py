@@ -154,17 +154,9 @@ class DesignInputs:
         families = fam_pairs.join(present, ["file", "source"], "left_semi").select(
             "run", "strategy", "file", "sort_key", "name", "source", "expansion"
         )
-        comps = (
-            self.components.filter(
-                F.col("retained") & F.col("mask").isin(*COMPONENT_MASKS) & F.col("name").startswith("a_comp_cor")
-            )
-            .withColumn("rank", F.row_number().over(Window.partitionBy("file", "mask").orderBy("ordinal")))
-            .filter(F.col("rank") <= COMPONENTS_PER_MASK)
-            .select(F.col("file").alias("json"), "name", "mask", "rank")
-        )
         acompcor = (
             pairs.filter("acompcor")
-            .join(comps, "json")
+            .join(self.top_components(), "json")
             .join(present.withColumnRenamed("source", "name"), ["file", "name"], "left_semi")
             .select(
                 "run", "strategy", "file",
@@ -174,6 +166,15 @@ class DesignInputs:
         )
         return non_steady.unionByName(cosine).unionByName(families).unionByName(acompcor)
 
+    def top_components(self) -> DataFrame:
+        """``(json, name, mask, rank)`` of the components a run's aCompCor designs use, in document order."""
+        order = Window.partitionBy("file", "mask").orderBy("ordinal")
+        usable = F.col("retained") & F.col("mask").isin(*COMPONENT_MASKS) & F.col("name").startswith("a_comp_cor")
+        ranked = self.components.filter(usable).withColumn("rank", F.row_number().over(order))
+        return ranked.filter(F.col("rank") <= COMPONENTS_PER_MASK).select(
+            F.col("file").alias("json"), "name", "mask", "rank"
+        )
+
     # -- spikes ------------------------------------------------------------
 
     def motion_frames(self) -> DataFrame:
@@ -217,6 +218,28 @@ class DesignInputs:
         present = self.header.select("file", F.col("name").alias("missing"))
         return needed.join(present, ["file", "missing"], "left_anti")
 
+    def lacking_columns(self) -> DataFrame:
+        """``(run, strategy, missing)`` for everything a pair's design needs and can't have.
+
+        Besides required columns these are components that the metadata names
+        but the table lacks and, once tissue signals are given, those that an
+        AROMA strategy needs and the run's AROMA image did not yield.
+        """
+        keys = ["run", "strategy"]
+        lacking = self.required_columns().select(*keys, "missing")
+        present = self.header.select("file", F.col("name").alias("missing"))
+        components = self.pairs.filter("acompcor").join(self.top_components(), "json")
+        components = components.select(*keys, "file", F.col("name").alias("missing"))
+        lacking = lacking.unionByName(components.join(present, ["file", "missing"], "left_anti").select(*keys, "missing"))
+        if self.tissue is None:
+            return lacking
+        wanted = [F.when(F.col(fam) != "off", F.lit(src)) for fam in TISSUE_FAMILIES for src in FAMILY_COLUMNS[fam]]
+        signals = self.pairs.filter("aroma").select(
+            *keys, F.explode(F.filter(F.array(*wanted), lambda c: c.isNotNull())).alias("missing")
+        )
+        known = self.tissue.select("run", F.col("name").alias("missing")).distinct()
+        return lacking.unionByName(signals.join(known, ["run", "missing"], "left_anti").select(*keys, "missing"))
+
 
 def confound_gaps(inputs: DesignInputs) -> DataFrame:
     """Required confound columns missing from each run's table, per strategy."""
@@ -243,16 +266,16 @@ def _tissue_series(tissue: DataFrame) -> DataFrame:
 
 
 def design_pairs(inputs: DesignInputs, include_aroma: bool = False) -> DataFrame:
-    """Pairs whose design can be built: no required column missing."""
+    """Pairs whose design can be built: nothing that it needs is missing."""
     pairs = inputs.pairs if include_aroma else inputs.pairs.filter(~F.col("aroma"))
-    rejected = inputs.required_columns().select("run", "strategy").distinct()
+    rejected = inputs.lacking_columns().select("run", "strategy").distinct()
     return pairs.join(rejected, ["run", "strategy"], "left_anti")
 
 
 def rejected_pairs(inputs: DesignInputs) -> DataFrame:
     """Non-AROMA pairs rejected for missing columns, with the missing names."""
     return (
-        inputs.required_columns()
+        inputs.lacking_columns()
         .join(inputs.pairs.filter(~F.col("aroma")).select("run", "strategy"), ["run", "strategy"])
         .groupBy("run", "strategy")
         .agg(F.array_sort(F.collect_set("missing")).alias("missing"))

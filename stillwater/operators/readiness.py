@@ -23,7 +23,7 @@ def pair_reasons(inputs: des.DesignInputs, catalog: DataFrame, volumes: DataFram
     images = volumes.select(F.col("path").alias("run"), F.col("n_expected").alias("n_image"))
     components = inputs.components.select(F.col("file").alias("json"), F.lit(True).alias("has_components")).distinct()
     aroma = inputs.tissue.groupBy("run").agg(F.count_distinct("t").alias("n_aroma"))
-    missing = inputs.required_columns().select(*keys, F.lit(True).alias("lacks_column")).distinct()
+    missing = inputs.lacking_columns().select(*keys, F.lit(True).alias("lacks_column")).distinct()
     nulls = (
         inputs.complete_design
         .filter(F.col("value").isNull())

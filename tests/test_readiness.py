@@ -47,6 +47,28 @@ def test_planted_faults(study):
     assert {no_tr[p] for p in good} == {"no_tr"}
 
 
+def test_incomplete_designs_are_rejected(study):
+    kept = {r.strategy: r for r in study.kept.collect()}
+    good = {pair for pair, reason in reasons(study).items() if reason is None}
+    needs = {
+        name for name, s in kept.items() if s.aroma and {s.wm, s.csf} != {"off"}
+    }
+    assert any(strategy in needs for _, strategy in good)
+    partly = reasons(study, tissue=study.tissue.filter("name = 'global_signal'"))
+    for pair in good:
+        assert partly[pair] == ("missing_column" if pair[1] in needs else None)
+
+    inputs = study.design_inputs.with_tissue(study.tissue)
+    used = {r.json: r.name for r in inputs.top_components().filter("mask = 'WM'").collect()}
+    gone = F.array(*[F.lit(name) for name in set(used.values())])
+    inputs.header = inputs.header.filter(~F.array_contains(gone, F.col("name")))
+    volumes = study.images.volumes
+    found = readiness.pair_reasons(inputs, study.catalog, volumes, study.kept).collect()
+    for r in found:
+        if (r.run, r.strategy) in good:
+            assert r.reason == ("missing_column" if kept[r.strategy].acompcor else None)
+
+
 def test_several_companions_are_reported(study):
     files = study.study.dataset_files
     table = study.catalog.filter("confounds_tsv is not null").first()
