@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwater.functions import jsonvalues as J
@@ -495,3 +495,54 @@ def resume_after_stop(catalog: DataFrame, kept: DataFrame, dataset_files: DataFr
     """Run and strategy pairs whose cleaned image is missing or older than its inputs."""
     runs = catalog.filter(F.col("readable") & F.col("confounds_tsv").isNotNull())
     return output_images(runs, kept, dataset_files).filter(F.col("reason").isNotNull())
+
+
+PUBLISHED_FOLDER = "derivatives/denoise/"
+# File name forms of published outputs: kind, start of the strategy's name, end.
+PUBLISHED_NAMES = (
+    ("image", "_denoised_pipeline-", ".nii.gz"),
+    ("design", "_prep_pipeline-", ".tsv"),
+    ("matrix", "_denoised_pipeline-", "_conn_mat.npy"),
+    ("matrix", None, "_conn_mat.npy"),
+)
+
+
+def _published_form(name: Column) -> Column:
+    """``(kind, stem, strategy)`` of a published file's name, or NULL; the stem is as short as possible."""
+    found = F.lit(None)
+    for kind, mark, end in reversed(PUBLISHED_NAMES):
+        rest = F.left(name, F.length(name) - len(end))
+        at = F.instr(rest, mark) if mark else F.length(rest) + 1
+        strategy = F.substring(rest, at + len(mark), F.length(rest)) if mark else F.lit(None).cast("string")
+        form = F.struct(F.lit(kind).alias("kind"), F.left(rest, at - 1).alias("stem"), strategy.alias("strategy"))
+        found = F.when(name.endswith(end) & (at > 0), form).otherwise(found)
+    return found
+
+
+def output_inventory(dataset_files: DataFrame, catalog: DataFrame, kept: DataFrame) -> DataFrame:
+    """``(path, kind, strategy, run, orphan)`` of every published image, design and matrix in the listing.
+
+    ``run`` is the catalogued run that the output's folders and name point to,
+    the smallest path if several do.  An output is an ``orphan`` if that run or
+    the strategy in its name is no longer there.
+    """
+    folder = rf"^{PUBLISHED_FOLDER}sub-([^/]+)/(?:ses-([^/]+)/)?[^/]+$"
+    outputs = dataset_files.filter(F.col("path").startswith(PUBLISHED_FOLDER)).select(
+        "path", _published_form(P.base_name("path")).alias("form"),
+        F.regexp_extract("path", folder, 1).alias("subject"), F.regexp_extract("path", folder, 2).alias("session"),
+    ).filter("form is not null").select("path", "form.*", "subject", "session")
+
+    image = P.strip_image_extension(P.base_name("path"))
+    table = F.regexp_replace(P.base_name("confounds_tsv"), r"\.tsv$", "")
+    stems = [F.struct(F.lit(kind).alias("kind"), image.alias("stem")) for kind in ("image", "design", "matrix")]
+    names = catalog.select(
+        F.col("path").alias("source"), "subject", F.coalesce("session", F.lit("")).alias("session"),
+        F.inline(F.array(*stems, F.struct(F.lit("design").alias("kind"), table.alias("stem")))),
+    )
+    keys = ["subject", "session", "kind", "stem"]
+    runs = names.groupBy(*keys).agg(F.min("source").alias("run"))
+    known = kept.select("strategy", F.lit(True).alias("known"))
+    gone = F.col("run").isNull() | (F.col("strategy").isNotNull() & F.col("known").isNull())
+    return outputs.join(runs, keys, "left").join(known, "strategy", "left").select(
+        "path", "kind", "strategy", "run", gone.alias("orphan")
+    )

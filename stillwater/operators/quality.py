@@ -406,3 +406,25 @@ def strategy_scorecard(strategies: DataFrame, cohorts: DataFrame, quality: Quali
             "perc_fc_fd_uncorr", "pearson_fc_fd", "distance_dependence", "tdof_loss",
         )
     )
+
+
+RANKED_METRICS = {
+    "rank_significant": "perc_fc_fd_uncorr", "rank_median": "pearson_fc_fd",
+    "rank_distance": "distance_dependence", "rank_dof": "tdof_loss",
+}
+# Metrics that differ by less than this many decimals count as equal.
+RANK_DECIMALS = 6
+
+
+def rank_strategies(scorecard: DataFrame) -> DataFrame:
+    """Each strategy's rank by every metric within its cohort; 1 is the metric nearest to zero.
+
+    Equal metrics share a rank.  An undefined metric has none and doesn't
+    count for the others.
+    """
+    ranks = []
+    for name, metric in RANKED_METRICS.items():
+        size = F.round(F.abs(F.col(metric)), RANK_DECIMALS)
+        order = Window.partitionBy("cohort").orderBy(size.asc_nulls_last())
+        ranks.append(F.when(F.col(metric).isNotNull(), F.rank().over(order)).cast("int").alias(name))
+    return scorecard.select("strategy", "cohort", *ranks)

@@ -64,10 +64,13 @@ def label_images(image_headers: DataFrame, image_frames: DataFrame, predicate: C
 def atlas_image(image_headers: DataFrame, image_frames: DataFrame, path: str | None = None) -> DataFrame:
     """The atlas label image at ``path``, or the study's only one.
 
-    Reading fails when no path is given and several atlases match.
+    It is an error if the study has no image at ``path``.  Reading fails when
+    no path is given and several atlases match.
     """
     chosen = atlas_predicate() if path is None else F.col("path") == path
     found = label_images(image_headers, image_frames, chosen)
+    if path is not None and found.isEmpty():
+        raise ValueError(f"the study has no atlas {path}")
     count = image_headers.filter(chosen).agg(F.count_distinct("path").alias("n_atlases"))
     several = F.raise_error(F.lit("several atlases match: choose one by its path"))
     return found.crossJoin(count).select(  # one row each
@@ -120,17 +123,36 @@ def resample_nearest(image_headers: DataFrame, image_frames: DataFrame) -> DataF
     )
 
 
-def lost_regions(image_headers: DataFrame, image_frames: DataFrame) -> DataFrame:
-    """Atlas labels that no voxel of a run's grid carries: ``(run, roi)``."""
-    atlas = atlas_image(image_headers, image_frames)
-    vols = run_volumes(image_headers, image_frames)
-    grids = grid_label_arrays(vols, atlas)
+def lost_regions(volumes: DataFrame, atlas: DataFrame) -> DataFrame:
+    """``(run, roi, atlas_voxels)``: atlas labels that no voxel of a run's grid carries.
+
+    They are lacking in the run's region signals and connectivity.  Labels are
+    compared once for each distinct grid.
+    """
+    grids = grid_label_arrays(volumes, atlas)
     present = grids.select(*GRID_COLUMNS, F.explode(F.array_distinct("labels")).alias("roi"))
-    all_labels = atlas.select(F.explode(F.array_distinct("a_labels")).cast("int").alias("roi")).filter("roi != 0")
-    expected = grids.select(*GRID_COLUMNS).join(F.broadcast(all_labels), F.lit(True))
-    missing = expected.join(present, [*GRID_COLUMNS, "roi"], "left_anti")
-    return vols.select("path", *GRID_COLUMNS).join(missing, GRID_COLUMNS).select(
-        F.col("path").alias("run"), F.col("roi").cast("int").alias("roi")
+    labels = atlas.select(F.explode(F.transform("a_labels", lambda x: x.cast("int"))).alias("roi")).filter("roi != 0")
+    sizes = labels.groupBy("roi").agg(F.count(F.lit(1)).cast("int").alias("atlas_voxels"))
+    missing = grids.select(*GRID_COLUMNS).crossJoin(sizes).join(present, [*GRID_COLUMNS, "roi"], "left_anti")
+    return volumes.select("path", *GRID_COLUMNS).join(missing, GRID_COLUMNS).select(
+        F.col("path").alias("run"), "roi", "atlas_voxels"
+    )
+
+
+def atlas_distances(atlas: DataFrame) -> DataFrame:
+    """``(atlas, roi_a, roi_b, distance)``: mm between the centres of all region pairs, roi_a >= roi_b.
+
+    A region's centre is the mean position of its voxels.
+    """
+    voxels = atlas.select("atlas", "any", "anz", "a_affine", F.posexplode("a_labels").alias("voxel", "label"))
+    i, j, k = G.split_index(F.col("voxel"), F.col("any"), F.col("anz"))
+    x, y, z = G.apply_affine(F.col("a_affine"), i, j, k)
+    placed = voxels.select("atlas", F.col("label").cast("int").alias("roi"), x.alias("x"), y.alias("y"), z.alias("z"))
+    centres = placed.filter("roi != 0").groupBy("atlas", "roi").agg(*[F.avg(c).alias(c) for c in "xyz"])
+    a, b = (centres.select("atlas", *[F.col(c).alias(f"{c}_{side}") for c in ("roi", *"xyz")]) for side in "ab")
+    square = lambda c: F.pow(F.col(f"{c}_a") - F.col(f"{c}_b"), 2)
+    return a.join(b, "atlas").filter("roi_a >= roi_b").select(
+        "atlas", "roi_a", "roi_b", F.sqrt(square("x") + square("y") + square("z")).alias("distance")
     )
 
 

@@ -21,6 +21,7 @@ from stillwater.operators import catalog as cat
 from stillwater.operators import cohorts as coh
 from stillwater.operators import denoise as dn
 from stillwater.operators import design as des
+from stillwater.operators import metadata as meta
 from stillwater.operators import quality as qual
 from stillwater.operators import readiness as ready
 from stillwater.operators import regions as reg
@@ -142,7 +143,11 @@ class StudyJobs:
 
     @cached_property
     def distances(self) -> DataFrame:
-        return cut(qual.region_distances(self.study.region_distances))
+        """Region distances as supplied, or between the atlas' own regions if the study brings none."""
+        supplied = self.study.region_distances
+        if supplied.isEmpty():
+            return cut(reg.atlas_distances(self.atlas).drop("atlas"))
+        return cut(qual.region_distances(supplied))
 
     @cached_property
     def edge_context(self) -> DataFrame:
@@ -258,6 +263,24 @@ def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
     return cat.resume_after_stop(j.catalog, j.kept, j.study.dataset_files)
 
 
+def output_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Published files of earlier runs, with their source run and whether that is still there."""
+    j = StudyJobs(spark, root)
+    return cat.output_inventory(j.study.dataset_files, j.catalog, j.kept)
+
+
+def run_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Task name and repetition time of every run, with the sidecars that they come from.
+
+    Runs without a repetition time are logged.
+    """
+    s = Study(spark, root)
+    found = cut(meta.run_metadata(cat.run_files(s.dataset_files), s.text_files))
+    for run in found.filter("tr is null").orderBy("path").limit(LOGGED).collect():
+        logging.getLogger(__name__).warning("no sidecar gives a repetition time for %s", run.path)
+    return found
+
+
 # -- designs and motion ------------------------------------------------------------------
 
 
@@ -371,6 +394,17 @@ def tissue_masks(spark: SparkSession, root: str) -> DataFrame:
     return reg.tissue_masks(s.image_headers, s.image_frames)
 
 
+def lost_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Atlas regions that vanish on each run's voxel grid."""
+    j = StudyJobs(spark, root)
+    return reg.lost_regions(j.images.volumes, j.atlas)
+
+
+def atlas_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between all regions of the study's atlas, from its label image."""
+    return reg.atlas_distances(StudyJobs(spark, root).atlas)
+
+
 def region_signals(spark: SparkSession, root: str) -> DataFrame:
     return StudyJobs(spark, root).region_signals
 
@@ -480,6 +514,11 @@ def compare_strategies(spark: SparkSession, root: str) -> DataFrame:
     return comparison(StudyJobs(spark, root))
 
 
+def rank_strategies(spark: SparkSession, root: str) -> DataFrame:
+    """Strategies of a comparison over both deliveries of a study, ranked by each metric."""
+    return qual.rank_strategies(comparison(StudyJobs(spark, root, with_late=True)))
+
+
 def rejected_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every run and strategy pair that cannot be cleaned, with the first reason."""
     return StudyJobs(spark, root).pair_reasons.filter(F.col("reason").isNotNull())
