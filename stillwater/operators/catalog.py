@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stillwater.functions import jsonvalues as J
@@ -497,6 +497,16 @@ def resume_after_stop(catalog: DataFrame, kept: DataFrame, dataset_files: DataFr
     return output_images(runs, kept, dataset_files).filter(F.col("reason").isNotNull())
 
 
+def with_own_path(outputs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Outputs whose ``path`` no other one has, and those that would share theirs.
+
+    Runs of the same name in two derivative folders are published to one place.
+    """
+    sharing = F.count(F.lit(1)).over(Window.partitionBy(path))
+    counted = outputs.withColumn("sharing", sharing)
+    return counted.filter("sharing = 1").drop("sharing"), counted.filter("sharing > 1").drop("sharing")
+
+
 PUBLISHED_FOLDER = "derivatives/denoise/"
 # File name forms of published outputs: kind, start of the strategy's name, end.
 PUBLISHED_NAMES = (

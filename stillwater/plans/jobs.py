@@ -21,6 +21,7 @@ from stillwater.operators import catalog as cat
 from stillwater.operators import cohorts as coh
 from stillwater.operators import denoise as dn
 from stillwater.operators import design as des
+from stillwater.operators import ledger
 from stillwater.operators import metadata as meta
 from stillwater.operators import quality as qual
 from stillwater.operators import readiness as ready
@@ -109,6 +110,11 @@ class StudyJobs:
     def atlas(self) -> DataFrame:
         return cut(reg.atlas_image(self.study.image_headers, self.study.image_frames, self.choice.atlas))
 
+    @cached_property
+    def digests(self) -> DataFrame:
+        """What each strategy's results are made with; see :mod:`stillwater.operators.ledger`."""
+        return cut(ledger.digests(self.kept, self.choice.settings, self.atlas))
+
     @cached_property
     def design_inputs(self) -> des.DesignInputs:
         return des.DesignInputs(self.catalog, self.kept, self.study.text_files)
@@ -276,8 +282,7 @@ def run_metadata(spark: SparkSession, root: str) -> DataFrame:
     """
     s = Study(spark, root)
     found = cut(meta.run_metadata(cat.run_files(s.dataset_files), s.text_files))
-    for run in found.filter("tr is null").orderBy("path").limit(LOGGED).collect():
-        logging.getLogger(__name__).warning("no sidecar gives a repetition time for %s", run.path)
+    _log_all(found.filter("tr is null").select("path"), "no sidecar gives a repetition time for %s")
     return found
 
 
@@ -349,8 +354,7 @@ def import_images(spark: SparkSession, folder: str) -> DataFrame:
     tables = scratch_path(spark, f"imported/{uuid.uuid4().hex}")
     headers, frames = files.import_images(spark, folder, tables)
     problems = files.image_problems(headers, frames)
-    for problem in problems.orderBy("path").limit(LOGGED).collect():
-        logging.getLogger(__name__).warning("%s gives no series: %s", problem.path, problem.reason)
+    _log_all(problems, "%s gives no series: %s")
     series = img.image_ingest(headers.filter(F.col("problem").isNull()), frames, stills=True)
     return series.select("path", "voxel", "x", "y", "z", "values")
 
@@ -579,11 +583,30 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), "published", uuid.uuid4().hex)
 
 
+def _log_all(rows: DataFrame, message: str) -> None:
+    """Log ``message`` for the first ``LOGGED`` of these rows, filled with their columns."""
+    for row in rows.distinct().orderBy(*rows.columns).limit(LOGGED).collect():
+        logging.getLogger(__name__).warning(message, *row)
+
+
+def record_folder(folder: str) -> str:
+    """Where the record of finished results lies in an output folder."""
+    return f"{folder.rstrip('/')}/record.parquet"
+
+
 def _write_images(j: StudyJobs, reasons: DataFrame, outputs: DataFrame, folder: str) -> DataFrame:
-    """Clean the pairs of ``reasons`` that have none against them and write their images."""
-    plans = j.plans(reasons)
-    named = outputs.join(j.catalog.select(F.col("path").alias("run"), "tr"), "run")
-    return cut(sinks.write_images(dn.denoised_frames(j.images, plans), j.images.volumes, named, folder))
+    """Clean the pairs of ``reasons`` that have none against them, write their images and record them.
+
+    Runs that would share an output path are logged and not written.
+    """
+    own, shared = cat.with_own_path(outputs, "output")
+    _log_all(shared.select("output", "run"), "%s is not written, since another run has its path: %s")
+    plans = j.plans(reasons.join(own, ["run", "strategy"], "left_semi"))
+    named = own.join(j.catalog.select(F.col("path").alias("run"), "tr"), "run")
+    written = cut(sinks.write_images(dn.denoised_frames(j.images, plans), j.images.volumes, named, folder))
+    made = plans.select(F.col("path").alias("run"), "strategy").distinct().join(j.digests, "strategy")
+    ledger.record(made.withColumn("edges_digest", F.lit(None).cast("string")), record_folder(folder))
+    return written
 
 
 def volume_export(spark: SparkSession, root: str) -> DataFrame:
@@ -597,16 +620,22 @@ def volume_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_denoise(spark: SparkSession, root: str) -> DataFrame:
-    """Continue a stopped cleaning: clean and write only what is missing or older than its inputs.
+    """Continue a stopped cleaning: clean and write only what is missing or out of date.
 
+    An image is out of date if it is older than its inputs, or if the output
+    folder's record says that it was made with other settings.
     Returns every pair with its output path, whether it was ``kept``,
     ``rejected`` or ``cleaned``, and the number of frames written.
     """
     j = StudyJobs(spark, root)
     pair = ["run", "strategy"]
-    outputs = cut(cat.output_images(j.catalog, j.kept, j.study.dataset_files))
-    pending = j.pair_reasons.join(outputs.filter(F.col("reason").isNotNull()), pair, "left_semi")
     folder = output_root(spark)
+    changed = ledger.pending(ledger.recorded(spark, record_folder(folder)), j.digests).filter("image")
+    outputs = cut(
+        cat.output_images(j.catalog, j.kept, j.study.dataset_files).join(changed.select(*pair, "image"), pair, "left")
+        .withColumn("reason", F.coalesce("reason", F.when(F.col("image"), "changed"))).drop("image")
+    )
+    pending = j.pair_reasons.join(outputs.filter(F.col("reason").isNotNull()), pair, "left_semi")
     written = _write_images(j, pending, outputs, folder).select(
         F.expr("substring(path, {})".format(len(sinks.mounted(folder).rstrip("/")) + 2)).alias("output"),
         F.lit(True).alias("written"),
