@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwater.operators.design import MAX_FD_LIMIT, MEAN_FD_LIMIT, SPIKE_PERCENT_LIMIT
+from stillwater.session import cut
 
 COHORTS = ("All", "No_high_motion")
 METRIC_LIMITS = (("mean_fd", MEAN_FD_LIMIT), ("max_fd", MAX_FD_LIMIT), ("perc_spikes", SPIKE_PERCENT_LIMIT))
@@ -114,17 +115,20 @@ SUMMARY_BATCH_COLUMNS = ["strategy", "run", "mean_fd", "max_fd", "n_spikes", "pe
 
 
 def merge_folder_batches(catalog: DataFrame, kept: DataFrame, text_files: DataFrame):
-    """Motion summaries computed per derivative folder, merged with repeats rejected.
+    """Motion summaries computed separately for each derivative folder and merged.
 
-    Each folder's runs form one batch: the summary is computed from that
-    folder's runs only, tagged with the folder, and merged.
+    Returns the merged summaries and the ``(strategy, run)`` keys that several
+    folders gave, which are left out.  There are as many folders as deliveries.
     """
     from stillwater.operators.design import DesignInputs, motion_summary
 
-    summary = motion_summary(DesignInputs(catalog, kept, text_files))
-    folders = catalog.select(F.col("path").alias("run"), F.col("folder").alias("batch"))
-    tagged = summary.join(folders, "run").select(*SUMMARY_BATCH_COLUMNS, "batch")
-    return merge_tagged(tagged)
+    folders = [r.folder for r in catalog.select("folder").distinct().orderBy("folder").collect()] or [""]
+    batches = [
+        (folder, cut(motion_summary(DesignInputs(catalog.filter(F.col("folder") == folder), kept, text_files))
+                     .select(*SUMMARY_BATCH_COLUMNS)))
+        for folder in folders
+    ]
+    return merge_batches(batches)
 
 
 def approx_motion_quantiles(frames: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -68,6 +68,22 @@ class StudyJobs:
         self.study = Study(spark, root, with_late)
         self.choice = choice
 
+    def later(self) -> "StudyJobs":
+        """The same jobs over the runs of the study's later delivery alone.
+
+        Images are read from the delivery; the atlas, the strategies and the
+        distances are the study's, and texts and listing are looked up in both.
+        """
+        other = StudyJobs(self.spark, self.study.root, self.choice, with_late=True)
+        for name in ("image_headers", "image_frames"):
+            setattr(other.study, name, self.study.delivered(name))
+        for shared in ("atlas", "distances", "all_strategies"):
+            setattr(other, shared, getattr(self, shared))
+        other.all_runs = cut(cat.study_catalog(
+            other.study.dataset_files, other.study.text_files, other.study.image_headers
+        ).join(self.study.delivered("dataset_files").select("path"), "path", "left_semi"))
+        return other
+
     # -- tables --------------------------------------------------------------
     @cached_property
     def all_runs(self) -> DataFrame:
@@ -282,7 +298,7 @@ def run_metadata(spark: SparkSession, root: str) -> DataFrame:
     """
     s = Study(spark, root)
     found = cut(meta.run_metadata(cat.run_files(s.dataset_files), s.text_files))
-    _log_all(found.filter("tr is null").select("path"), "no sidecar gives a repetition time for %s")
+    log_all(found.filter("tr is null").select("path"), "no sidecar gives a repetition time for %s")
     return found
 
 
@@ -322,9 +338,10 @@ def motion_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_summary_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Motion summaries computed per derivative folder and merged, repeated keys rejected."""
+    """Motion summaries computed per derivative folder and merged; repeated keys are left out and logged."""
     j = StudyJobs(spark, root)
-    merged, _ = coh.merge_folder_batches(j.catalog, j.kept, j.study.text_files)
+    merged, repeated = coh.merge_folder_batches(j.catalog, j.kept, j.study.text_files)
+    log_all(repeated, "strategy %s and run %s come from several folders: %s")
     return merged
 
 
@@ -354,7 +371,7 @@ def import_images(spark: SparkSession, folder: str) -> DataFrame:
     tables = scratch_path(spark, f"imported/{uuid.uuid4().hex}")
     headers, frames = files.import_images(spark, folder, tables)
     problems = files.image_problems(headers, frames)
-    _log_all(problems, "%s gives no series: %s")
+    log_all(problems, "%s gives no series: %s")
     series = img.image_ingest(headers.filter(F.col("problem").isNull()), frames, stills=True)
     return series.select("path", "voxel", "x", "y", "z", "values")
 
@@ -583,7 +600,7 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), "published", uuid.uuid4().hex)
 
 
-def _log_all(rows: DataFrame, message: str) -> None:
+def log_all(rows: DataFrame, message: str) -> None:
     """Log ``message`` for the first ``LOGGED`` of these rows, filled with their columns."""
     for row in rows.distinct().orderBy(*rows.columns).limit(LOGGED).collect():
         logging.getLogger(__name__).warning(message, *row)
@@ -600,7 +617,7 @@ def _write_images(j: StudyJobs, reasons: DataFrame, outputs: DataFrame, folder:
     Runs that would share an output path are logged and not written.
     """
     own, shared = cat.with_own_path(outputs, "output")
-    _log_all(shared.select("output", "run"), "%s is not written, since another run has its path: %s")
+    log_all(shared.select("output", "run"), "%s is not written, since another run has its path: %s")
     plans = j.plans(reasons.join(own, ["run", "strategy"], "left_semi"))
     named = own.join(j.catalog.select(F.col("path").alias("run"), "tr"), "run")
     written = cut(sinks.write_images(dn.denoised_frames(j.images, plans), j.images.volumes, named, folder))

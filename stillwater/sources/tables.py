@@ -44,6 +44,11 @@ class Study:
         self.with_late = with_late
         ship_package(spark)
 
+    def delivered(self, name: str) -> DataFrame:
+        """What the late delivery adds to one table."""
+        table = read_table(self.spark, self.root, LATE_TABLES[name])
+        return spread_frames(table) if name == "image_frames" else table
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in STUDY_TABLES:
             raise AttributeError(name)
