@@ -8,11 +8,11 @@ settings that a strategy ignores, don't enter a digest.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stillwater.operators.signal import CleaningSettings
+from stillwater.sources.tables import read_if_present
 
 #: What a strategy removes; its name is the key and its description decides nothing.
 REMOVED = ("wm", "csf", "gs", "motion", "acompcor", "aroma", "spikes_on", "fd_th", "dvars_th")
@@ -64,11 +64,8 @@ def record(done: DataFrame, folder: str) -> None:
 
 def recorded(spark: SparkSession, folder: str) -> DataFrame:
     """The newest entry of every pair in the record in ``folder``; none if there is no record yet."""
-    try:
-        entries = spark.read.parquet(folder)
-    except AnalysisException as problem:
-        if problem.getCondition() != "PATH_NOT_FOUND":
-            raise
+    entries = read_if_present(spark, folder)
+    if entries is None:
         return spark.createDataFrame([], "run string, strategy string, image_digest string, edges_digest string")
     newest = Window.partitionBy("run", "strategy").orderBy(F.desc("recorded"), *DIGESTS)
     return entries.withColumn("age", F.row_number().over(newest)).filter("age = 1").drop("age", "recorded")

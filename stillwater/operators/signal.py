@@ -313,8 +313,9 @@ def temporal_filter(catalog: DataFrame, image_headers: DataFrame, image_frames:
     """Detrended voxel series of every run filtered both ways used by strategies:
     ``band`` (high- and low-pass) and ``high`` (high-pass only, for aCompCor).
 
-    Runs too short for a filter's end padding have no rows in that band; the
-    report of rejected pairs names them.
+    Runs too short for a filter's end padding, or sampled too slowly for one of
+    its cutoffs, have no rows in that band; the report of rejected pairs names
+    them.
     """
     images_ = RunImages(image_headers, image_frames)
     series = images_.series().withColumn("version", F.lit("raw"))
@@ -328,7 +329,8 @@ def temporal_filter(catalog: DataFrame, image_headers: DataFrame, image_frames:
                  F.lit(None).cast("double").alias("low_pass")),
     )
     longer_than = F.when(F.col("strategy") == "band", SHORT_BAND_PASS).otherwise(SHORT_HIGH_PASS)
-    plans = runs.select("path", "tr", "n_t", F.inline(bands)).filter(F.col("n_t") > longer_than).select(
+    fast_enough = F.coalesce("low_pass", "high_pass") < 1 / (2 * F.col("tr"))
+    plans = runs.select("path", "tr", "n_t", F.inline(bands)).filter((F.col("n_t") > longer_than) & fast_enough).select(
         "strategy", "path", F.lit("raw").alias("version"), "tr", "high_pass", "low_pass",
         F.lit(None).cast("int").alias("col_idx"), F.lit(None).cast("array<double>").alias("design"),
     )

@@ -683,11 +683,29 @@ def publish_results(spark: SparkSession, root: str) -> DataFrame:
     return sinks.written_tables(spark, folder).join(written, "file", "left_semi")
 
 
-def publish_designs(spark: SparkSession, root: str) -> DataFrame:
-    """Write one design TSV per run and strategy under its published path."""
+def publish_run_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the design and matrix of every cleaned run, and each strategy's matrices in one file.
+
+    Returns ``(file, kind, shape, total)`` of the files as read back.  Regions
+    that a run lacks, and runs that would share a path, are logged.
+    """
     j = StudyJobs(spark, root)
-    paths = cat.publish_outputs(j.catalog, j.kept).filter(F.col("kind") == "design")
-    return sinks.write_design_tsvs(des.design_build(j.design_inputs), paths, output_root(spark))
+    cleaned = cut(j.cleaned_edges.select("run", "strategy").distinct())
+    outputs = cat.publish_outputs(j.catalog, j.kept).filter("kind != 'image'").join(cleaned, ["run", "strategy"], "left_semi")
+    own, shared = cat.with_own_path(cut(outputs), "path")
+    log_all(shared.select("path", "run"), "%s is not written, since another run has its path: %s")
+    lost = reg.lost_regions(j.images.volumes, j.atlas).join(cleaned.select("run").distinct(), "run", "left_semi")
+    log_all(lost.groupBy("run").agg(F.array_sort(F.collect_list("roi")).alias("regions")), "%s lacks the regions %s")
+
+    folder = sinks.mounted(output_root(spark))
+    designs = sinks.write_design_tsvs(j.full_inputs.complete_design, own.filter("kind = 'design'"), folder)
+    labels = j.atlas.select(F.explode(F.array_distinct("a_labels")).alias("label")).filter("label != 0")
+    labels = sorted(int(row.label) for row in labels.collect())  # as many as the atlas has regions
+    matrices = sinks.write_matrices(j.cleaned_edges, own.filter("kind = 'matrix'"), labels, folder)
+    files = sinks.read_back(cut(designs).unionByName(matrices))
+    kind = F.when(F.size("shape") == 3, "group").when(F.col("path").endswith(".npy"), "matrix").otherwise("design")
+    name = F.substring("path", F.lit(len(folder.rstrip("/")) + 2), F.length("path"))
+    return cut(files.select(name.alias("file"), kind.alias("kind"), "shape", "total"))
 
 
 def motion_regression_slice(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,9 @@ import struct
 
 import numpy as np
 import pandas as pd
+import pytest
 
+from stillwater.operators import catalog
 from stillwater.sources import sinks
 
 
@@ -91,14 +93,36 @@ def test_design_tsv_file(spark, tmp_path):
     assert table["b"].tolist() == [0.0, 2.0, 4.0]
 
 
-def test_run_matrix_file(spark, tmp_path):
-    edges = spark.createDataFrame(
-        [("s", "r", 1, 1, 1.0), ("s", "r", 2, 1, 0.3), ("s", "r", 2, 2, 1.0), ("s", "r", 5, 1, -0.2),
-         ("s", "r", 5, 2, 0.1), ("s", "r", 5, 5, 1.0)],
-        "strategy string, run string, roi_a int, roi_b int, weight double",
-    )
-    paths = spark.createDataFrame([("r", "s", "matrix", "m/r_conn_mat.npy")],
+def test_design_without_columns_is_an_empty_file(spark, tmp_path):
+    design = spark.createDataFrame([], "run string, strategy string, col_idx int, name string, t int, value double")
+    paths = spark.createDataFrame([("r", "s", "r.tsv")], "run string, strategy string, path string")
+    written = sinks.write_design_tsvs(design, paths, str(tmp_path))
+    assert [(r["shape"], r.total) for r in sinks.read_back(written).collect()] == [([0, 0], 0.0)]
+    assert (tmp_path / "r.tsv").read_bytes() == b""
+
+
+def test_matrix_files_and_stacks(spark, tmp_path):
+    edges = [("s", "r", 1, 1, 1.0), ("s", "r", 2, 1, 0.3), ("s", "r", 2, 2, 1.0), ("s", "r", 5, 1, -0.2),
+             ("s", "r", 5, 2, 0.1), ("s", "r", 5, 5, 1.0), ("s", "q", 1, 1, 1.0), ("t", "r", 7, 7, 1.0)]
+    edges = spark.createDataFrame(edges, "strategy string, run string, roi_a int, roi_b int, weight double")
+    paths = spark.createDataFrame([("r", "s", "matrix", "m/r_conn_mat.npy"), ("r", "t", "matrix", "m/rt_conn_mat.npy")],
                                   "run string, strategy string, kind string, path string")
-    sinks.write_run_matrices(edges, paths, str(tmp_path)).collect()
-    m = np.load(tmp_path / "m" / "r_conn_mat.npy")
-    assert np.allclose(m, [[1, 0.3, -0.2], [0.3, 1, 0.1], [-0.2, 0.1, 1]])
+    written = sinks.write_matrices(edges, paths, [1, 2, 5, 7], str(tmp_path))
+    nan = np.nan
+    expected = np.full((2, 4, 4), nan)
+    expected[0, 0, 0] = 1  # run q comes first and has one region
+    expected[1, :3, :3] = [[1, 0.3, -0.2], [0.3, 1, 0.1], [-0.2, 0.1, 1]]
+    assert np.array_equal(np.load(tmp_path / "m" / "r_conn_mat.npy"), expected[1], equal_nan=True)
+    assert np.array_equal(np.load(tmp_path / "s_group_corr_mat.npy"), expected, equal_nan=True)
+    names = {str(p.relative_to(tmp_path)) for p in tmp_path.rglob("*") if p.is_file()}
+    assert names == {"m/r_conn_mat.npy", "m/rt_conn_mat.npy", "s_group_corr_mat.npy", "t_group_corr_mat.npy"}
+    found = {os.path.relpath(r.path, tmp_path): (r["shape"], r.total) for r in sinks.read_back(written).collect()}
+    assert found["s_group_corr_mat.npy"] == ([2, 4, 4], pytest.approx(4.4))
+    assert found["m/rt_conn_mat.npy"] == ([4, 4], 1.0) and len(found) == 4
+
+
+def test_outputs_that_share_a_path(spark):
+    rows = [("a", "s", "x"), ("b", "s", "x"), ("a", "t", "y")]
+    own, shared = catalog.with_own_path(spark.createDataFrame(rows, "run string, strategy string, path string"), "path")
+    assert [tuple(r) for r in own.collect()] == [("a", "t", "y")]
+    assert {r.run for r in shared.collect()} == {"a", "b"}
