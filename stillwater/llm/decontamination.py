@@ -15,6 +15,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwater.llm.batches import map_rows, texts
-from stillwater.session import ship_package
+from stillwater.session import cut, ship_package
 
 K1, B = 1.2, 0.75
 #: Least share of an item's own score.
@@ -54,10 +55,23 @@ def shingles(words: list[str], width: int = SHINGLE_WORDS) -> set[tuple[str, ...
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))}
 
 
+@dataclass
+class Benchmark:
+    """Number and mean length of all items with words, and how many items have each word."""
+
+    items: int
+    mean: float
+    frequency: dict[str, int]
+
+
 class Index:
-    """An inverted index of benchmark items, small enough to be sent to every executor."""
+    """An inverted index of benchmark items, small enough to be sent to every executor.
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    ``whole`` describes the benchmark that the items are part of, so that an
+    item scores the same in whatever index it is; without it they are all.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], whole: Benchmark | None = None) -> None:
         split = []
         for item_id, text in items:
             words = words_of(text)
@@ -71,20 +85,22 @@ class Index:
         self.ids = [x[1] for x in split]
         self.parts = [(shingles(x[3]), shingles(x[4])) for x in split]
         self.longest = max((x[0] for x in split), default=0)
-        frequency = Counter(w for x in split for w in set(x[2]))
-        mean = sum(x[0] for x in split) / max(1, len(split))
-        self.terms = {w: i for i, w in enumerate(frequency)}
+        if whole is None:
+            mean = sum(x[0] for x in split) / max(1, len(split))
+            whole = Benchmark(len(split), mean, Counter(w for x in split for w in set(x[2])))
+        self.terms = {w: i for i, w in enumerate(dict.fromkeys(w for x in split for w in x[2]))}
         postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
         self.size = -(-len(split) // BLOCKS) or 1
         self.tops = np.zeros((len(self.terms), -(-len(split) // self.size)), np.float32)
         for number, (length, _, words, _, _) in enumerate(split):
             weight = {}
             for word, count in Counter(words).items():
-                idf = math.log(1 + (len(split) - frequency[word] + 0.5) / (frequency[word] + 0.5))
-                weight[word] = idf * count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean))
-            whole, block = sum(weight.values()), number // self.size
+                holding = whole.frequency[word]
+                idf = math.log(1 + (whole.items - holding + 0.5) / (holding + 0.5))
+                weight[word] = idf * count * (K1 + 1) / (count + K1 * (1 - B + B * length / whole.mean))
+            total, block = sum(weight.values()), number // self.size
             for word, value in weight.items():
-                term, share = self.terms[word], value / whole
+                term, share = self.terms[word], value / total
                 postings[term].append((number, share))
                 self.tops[term, block] = max(self.tops[term, block], share)
         self.postings = [tuple(zip(*rows)) for rows in postings]
@@ -155,13 +171,34 @@ class Index:
 
 
 def indexes(benchmark: DataFrame) -> Iterator[Index]:
-    """Indexes that together hold every item; each has a bounded amount of text."""
+    """Indexes that together hold every item; each has a bounded amount of text.
+
+    Words are counted over the whole benchmark, and each index gets the counts
+    of its own words.
+    """
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     turns = math.ceil(total / INDEX_CHARS) or 1
+    turn_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)).alias("turn")
+
+    def make() -> Callable:
+        def count(columns: list[list]) -> Iterator[tuple]:
+            for turn, text in zip(*columns):
+                words = words_of(text)
+                if words:
+                    yield turn, len(words), list(set(words))
+
+        return count
+
+    counted = cut(map_rows(items.select(turn_of, "text"), "turn bigint, length bigint, words array<string>", make))
+    n, mean = counted.agg(F.count("*"), F.avg("length")).first()
+    words = counted.select("turn", F.explode("words").alias("word"))
+    frequency = words.groupBy("word").agg(F.count("*").alias("n"), F.collect_set("turn").alias("turns"))
+    frequency = cut(frequency)
     for turn in range(turns):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)) == turn).collect()
-        yield Index([(r.item_id, r.text) for r in rows])
+        rows = items.where(turn_of == turn).collect()
+        own = frequency.where(F.array_contains("turns", F.lit(turn).cast("long"))).select("word", "n").collect()
+        yield Index([(r.item_id, r.text) for r in rows], Benchmark(n, mean or 0.0, {r.word: r.n for r in own}))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -58,3 +58,19 @@ def test_finds_whole_items_only(spark, corpus, monkeypatch):
         assert kept.columns == frame.columns
         assert sorted(r.doc_id for r in kept.collect()) == sorted({i for i, _ in rows if i is not None} - {i for i, _ in found})
     assert d.contaminated(frame, bench.limit(0)).count() == 0
+
+
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(60)]
+    items = [(i, " ".join(rng.choices(words, k=rng.randrange(8, 30))) + ". " + " ".join(rng.choices(words, k=6))) for i in range(40)]
+    texts = [(i, " ".join([*rng.choices(words, k=50), text, *rng.choices(words, k=50)])) for i, text in items]
+    texts += [(100 + i, text.replace("w1 ", "other ")) for i, text in items]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    one = {tuple(r) for r in d.contaminated(docs, bench).collect()}
+    monkeypatch.setattr(d, "INDEX_CHARS", 600)
+    assert len(list(d.indexes(bench))) > 5
+    many = {tuple(r) for r in d.contaminated(docs, bench).collect()}
+    close = lambda rows: {(doc, item): pytest.approx(rest) for doc, item, *rest in rows}
+    assert {(r[0], r[1]): list(r[2:]) for r in many} == close(one) and len(one) >= 40
