@@ -23,6 +23,8 @@ WIDTH = 16
 #: Bits of a number: those within a word, then those of words and spans within the next larger span; 14 are left.
 WORD_BITS = 6
 SPAN_BITS = (14, 15, 15)
+#: Parts of a group that are joined with what is known of the group.
+SPREAD = 256
 
 
 def value_digest(*values: Column) -> Column:
@@ -66,6 +68,16 @@ def positions(ids: DataFrame) -> DataFrame:
     return ids.join(words.drop("n"), ["grp", "key"]).withColumn("at", F.col("before") + lower).drop("key", "bits", "before")
 
 
+def _of_group(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``nodes`` (grp, at, ...) with the columns of ``groups`` (grp, ...).
+
+    Each group's row is repeated for ``SPREAD`` parts of its nodes, so that a
+    group with most of the nodes is dealt to many tasks.
+    """
+    parts = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return nodes.withColumn("part", (F.col("at") % SPREAD).cast("int")).join(parts, ["grp", "part"]).drop("part")
+
+
 def _reduce(nodes: DataFrame) -> list[DataFrame]:
     """Reduce nodes (grp, at, last, digest) until each group has one, and return the runs of all levels.
 
@@ -134,7 +146,7 @@ def manifest(docs: DataFrame, **kept: Column) -> DataFrame:
     rows = cut(docs.select(group.alias("grp"), number.alias("id"), own.alias("own")))
     rows = cut(positions(rows))
     leaves = rows.groupBy("grp", "at").agg(F.min("own.leaf").alias("digest"))
-    levels = _reduce(leaves.join(rows.groupBy("grp").agg(F.max("at").alias("last")), "grp"))
+    levels = _reduce(_of_group(leaves, rows.groupBy("grp").agg(F.max("at").alias("last"))))
     if not levels:
         empty = "string subroot, string root, array<struct<left:string,right:string>> proof"
         return rows.select("own.*", *(F.lit(None).cast(c.rsplit(" ", 1)[0]).alias(c.rsplit(" ", 1)[1]) for c in empty.split(", ")))
@@ -147,7 +159,7 @@ def manifest(docs: DataFrame, **kept: Column) -> DataFrame:
     none = F.array().cast("array<struct<left:string,right:string>>")
     proofs = _prove(sources, upper, upper[-1].select("grp", none.alias("proof"))).select(F.col("name").alias("grp"), "subroot", "proof")
     root = upper[-1].first().digest
-    proven = _prove(rows, levels, proofs.drop("subroot")).join(proofs.select("grp", "subroot"), "grp")
+    proven = _prove(_of_group(rows, proofs.select("grp", "subroot")), levels, proofs.drop("subroot"))
     return proven.select("own.*", "subroot", F.lit(root).alias("root"), "proof")
 
 
