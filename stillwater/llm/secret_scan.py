@@ -12,13 +12,14 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from functools import cached_property
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwater.llm.batches import map_rows, texts
-from stillwater.session import ship_package
+from stillwater.session import cut, ship_package
 
 KINDS = ("assign", "access", "hex", "guess")
 
@@ -32,11 +33,14 @@ ASSIGN_NAMES = ("password", "passwd", "secret", "token", "api")
 
 #: Names, schemes and headers after which a credential is expected.
 CONTEXT = re.compile(
-    r"""(?ai:(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api_?key|access_?key|auth_?key|private_?key)["']?\x20*(?::=|=>|[:=])\x20*|authorization:\x20*(?:bearer|basic)\x20+|://[^\s:/@]{1,64}:)["']?([^\s"'<>,;@]{6,})"""
+    r"""(?ai:(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api_?key|access_?key|auth_?key|private_?key)["']?\x20*(?::=|=>|[:=])\x20*|authorization:\x20*(?:bearer|basic)\x20+)["']?([^\s"'<>,;@]{6,})"""
 )
-CONTEXT_NAMES = ("pass", "pwd", "secret", "token", "credential", "key", "authorization", "://")
+CONTEXT_NAMES = ("pass", "pwd", "secret", "token", "credential", "key", "authorization")
+#: A password in an address; a port has no @ after it.
+ADDRESS = re.compile(r"://[^\s:/@]*:([^\s/@]{6,})@")
 
 #: Common parts of chosen passwords, the most common first; the rank is the guess count.
+#: The most frequent words of the scanned texts follow them.
 WORDS = (
     "password", "admin", "welcome", "login", "letmein", "monkey", "dragon", "master", "sunshine",
     "princess", "football", "baseball", "shadow", "secret", "changeme", "default", "example", "test",
@@ -57,6 +61,42 @@ DATE = re.compile(
 
 #: log10 of the guesses beyond which a value counts as a secret.
 MIN_GUESSES = 10.0
+#: log10 of the guesses below which an assigned value is left in a text, as "token: required".
+MIN_MASKED = 6.0
+#: Words of the scanned texts that an attacker would try, and their greatest length.
+VOCABULARY = 50_000
+WORD_LETTERS = 24
+
+
+class Ranks(dict):
+    """Guess count of each known word."""
+
+    @cached_property
+    def longest(self) -> int:
+        return max(map(len, self), default=0)
+
+
+COMMON = Ranks({word: i + 1 for i, word in enumerate(WORDS)})
+
+
+def known_words(docs: DataFrame, size: int = VOCABULARY) -> Ranks:
+    """The built-in words, then the most frequent words of all texts, ties in alphabetical order.
+
+    Words are taken by classes of about equal frequency, as many whole classes
+    as hold up to ``size`` words together.  Only words of letters count, so
+    that a credential which is copied often doesn't become known by it.
+    """
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
+    counts = words.where(F.length("word") <= WORD_LETTERS).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = cut(counts.withColumn("class", F.floor(8 * F.log2("n"))))
+    total, least = 0, math.inf
+    for r in counts.groupBy("class").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("class")).collect():
+        total += r.words
+        if total > size:
+            break
+        least = r["class"]
+    found = sorted((-r.n, r.word) for r in counts.where(F.col("class") >= least).collect())
+    return Ranks({word: i + 1 for i, word in enumerate(dict.fromkeys((*WORDS, *(word for _, word in found))))})
 
 
 def _walks(value: str) -> Iterable[tuple[int, int, float]]:
@@ -94,21 +134,21 @@ def _brute(part: str) -> float:
     return len(part) * math.log10(max(size, 10))
 
 
-def guess_cost(value: str, ranks: dict[str, int] | None = None) -> float:
-    """log10 of the guesses for the cheapest segmentation of ``value``.
+def guess_cost(value: str, ranks: Ranks = COMMON, enough: float = math.inf) -> float:
+    """log10 of the guesses for the cheapest segmentation of ``value``; exact as long as it is below ``enough``.
 
     ``best[e][k]`` is the least sum of segment costs that covers the first
     ``e`` characters with ``k`` segments.  An attacker also tries the orders
-    of the segments, hence the factorial of their number.  An empty value
-    costs 0.  Time grows with the length, and of ``best`` only what a later
-    segment can start from is kept.
+    of the segments, hence the factorial of their number; more segments than
+    have ``enough`` orders can't cost less than that.  An empty value costs 0.
+    With a finite ``enough``, time grows with the length.  Of ``best`` only
+    what a later segment can start from is kept.
     """
-    ranks = ranks if ranks is not None else {w: i + 1 for i, w in enumerate(WORDS)}
     lower = value.lower()
     plain = lower.translate(LEET)
     n = len(value)
     ending: defaultdict[int, list[tuple[int, float]]] = defaultdict(list)
-    longest = max(map(len, ranks), default=0)
+    longest = ranks.longest
     for start in range(n):
         for end in range(start + 3, min(n, start + longest) + 1):
             rank = ranks.get(lower[start:end]) or ranks.get(plain[start:end])
@@ -121,7 +161,7 @@ def guess_cost(value: str, ranks: dict[str, int] | None = None) -> float:
     for start, end, cost in (*_walks(lower), *_repeats(value)):
         ending[end].append((start, cost))
     per_char = _brute(value) / max(n, 1)
-    most = 8
+    most = next((k for k in range(1, n) if math.lgamma(k + 1) >= enough * math.log(10)), max(n, 1))
     starts = {start for segments in ending.values() for start, _ in segments}
     last = [0.0] + [math.inf] * most
     best = {0: last}
@@ -137,10 +177,10 @@ def guess_cost(value: str, ranks: dict[str, int] | None = None) -> float:
             best[end] = last
     if not n:
         return 0.0
-    return min(cost + math.log10(math.factorial(k)) for k, cost in enumerate(last) if cost < math.inf)
+    return min(cost + math.lgamma(k + 1) / math.log(10) for k, cost in enumerate(last) if cost < math.inf)
 
 
-def find_spans(text: str, min_guesses: float = MIN_GUESSES) -> list[tuple[int, int, int]]:
+def find_spans(text: str, ranks: Ranks = COMMON, min_guesses: float = MIN_GUESSES) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every span in code points, in order; kinds index ``KINDS``.
 
     A costly value inside a span of the fixed patterns adds no span of its own.
@@ -152,11 +192,12 @@ def find_spans(text: str, min_guesses: float = MIN_GUESSES) -> list[tuple[int, i
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    if any(name in lower for name in CONTEXT_NAMES):
-        base = list(found)
-        for m in CONTEXT.finditer(text):
-            start, end = m.span(1)
-            if not any(a <= start and end <= b for a, _, b in base) and guess_cost(m[1]) >= min_guesses:
+    values = [*CONTEXT.finditer(text)] if any(name in lower for name in CONTEXT_NAMES) else []
+    values += ADDRESS.finditer(text) if "://" in text else []
+    base = list(found)
+    for start, end in {m.span(1) for m in values}:
+        if not any(a <= start and end <= b for a, _, b in base):
+            if guess_cost(text[start:end], ranks, min_guesses) >= min_guesses:
                 found.append((start, 3, end))
     return sorted(found)
 
@@ -166,10 +207,12 @@ def secret_spans(docs: DataFrame, min_guesses: float = MIN_GUESSES) -> DataFrame
 
     A missing or empty text has no spans; repeated rows give repeated results.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(known_words(docs))
 
     def make() -> Callable:
+        ranks = shared.value
         return lambda columns: (
-            (key, [(KINDS[kind], start, end) for start, kind, end in find_spans(text, min_guesses)])
+            (key, [(KINDS[kind], start, end) for start, kind, end in find_spans(text, ranks, min_guesses)])
             for key, text in zip(*columns)
         )
 
@@ -178,12 +221,17 @@ def secret_spans(docs: DataFrame, min_guesses: float = MIN_GUESSES) -> DataFrame
     return map_rows(texts(docs), schema, make)
 
 
-def redact(text: str | None, min_guesses: float = MIN_GUESSES, mark: str = "[SECRET]") -> str | None:
-    """``text`` with every found span replaced by ``mark``; overlapping spans become one mark."""
+def redact(text: str | None, ranks: Ranks = COMMON, min_guesses: float = MIN_GUESSES, mark: str = "[SECRET]") -> str | None:
+    """``text`` with every found span replaced by ``mark``; overlapping spans become one mark.
+
+    An assignment stays if its value takes fewer guesses than ``MIN_MASKED``.
+    """
     if not text:
         return text
     out, at = [], 0
-    for start, _, end in find_spans(text, min_guesses):
+    for start, kind, end in find_spans(text, ranks, min_guesses):
+        if kind == 0 and guess_cost(ASSIGN.match(text, start)[2], ranks, MIN_MASKED) < MIN_MASKED:
+            continue
         if start >= at:
             out += [text[at:start], mark]
         at = max(at, end)
@@ -196,10 +244,11 @@ def redact_secrets(docs: DataFrame, min_guesses: float = MIN_GUESSES) -> DataFra
     Every row and every other column stays; a missing text stays missing.
     """
     ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(known_words(docs))
 
     @F.pandas_udf("string")
     def masked(column: pd.Series) -> pd.Series:
-        return column.map(lambda text: redact(text, min_guesses), na_action="ignore")
+        return column.map(lambda text: redact(text, shared.value, min_guesses), na_action="ignore")
 
     out = docs.withColumn("text", masked("text"))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
