@@ -207,6 +207,22 @@ def _null_voxels(frames: DataFrame) -> DataFrame:
     )
 
 
+def _without_voxels():
+    """A function of a run's labels and of voxels that lose theirs; linear in both, and called once per run."""
+
+    @F.pandas_udf("array<int>")
+    def zeroed(labels: pd.Series, bad: pd.Series) -> pd.Series:
+        out = []
+        for row, voxels in zip(labels, bad):
+            row = np.array(row, dtype="int32")
+            if voxels is not None:
+                row[np.asarray(voxels, dtype=int)] = 0
+            out.append(row)
+        return pd.Series(out, dtype=object)
+
+    return zeroed
+
+
 def region_inputs(image_headers: DataFrame, image_frames: DataFrame, atlas: DataFrame | None = None,
                   vols: DataFrame | None = None):
     """Scaled frames of complete runs and per-run effective label arrays.
@@ -224,12 +240,7 @@ def region_inputs(image_headers: DataFrame, image_frames: DataFrame, atlas: Data
         vols.select("path", *GRID_COLUMNS)
         .join(grids, GRID_COLUMNS)
         .join(bad, "path", "left")
-        .select(
-            "path", "atlas",
-            F.when(F.coalesce(F.size("bad"), F.lit(0)) <= 0, F.col("labels"))
-            .otherwise(F.transform("labels", lambda lab, i: F.when(F.array_contains("bad", i), 0).otherwise(lab)))
-            .alias("labels"),
-        )
+        .select("path", "atlas", _without_voxels()("labels", "bad").alias("labels"))
     )
     return frames, run_labels
 

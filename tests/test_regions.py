@@ -86,3 +86,23 @@ def test_region_sums_in_cleaning_task_equal_explode_path(spark, small_study):
     assert (merged.n_voxels_x == merged.n_voxels_y).all()
     for a, b in zip(merged.values_x, merged.values_y):
         assert np.allclose(a, b, atol=1e-8)
+
+
+def test_voxels_missing_in_any_frame_leave_their_region(spark):
+    from stillwater.operators import regions
+
+    eye = [float(i % 5 == 0) for i in range(16)]
+    nan = float("nan")
+    frames = {"x_desc-preproc_bold.nii": [[1.0, nan, 3.0, 5.0], [2.0, 4.0, 6.0, nan]], "y_desc-preproc_bold.nii": [[1.0] * 4] * 2}
+    headers = spark.createDataFrame(
+        [(path, [1, 1, 4, 2], eye, [1.0] * 4, "float32", 0.0, 0.0) for path in frames],
+        "path string, shape array<int>, affine array<double>, zooms array<double>, datatype string, scl_slope double, scl_inter double",
+    )
+    rows = [(path, t, data) for path, series in frames.items() for t, data in enumerate(series)]
+    stored = spark.createDataFrame(rows, "path string, frame int, data array<float>")
+    atlas = spark.createDataFrame([("a", 1, 1, 4, eye, [7.0, 7.0, 7.0, 2.0])],
+                                  "atlas string, anx int, `any` int, anz int, a_affine array<double>, a_labels array<double>")
+    scaled, labels = regions.region_inputs(headers, stored, atlas)
+    assert {r.path[0]: r["labels"] for r in labels.collect()} == {"x": [7, 0, 7, 0], "y": [7, 7, 7, 2]}
+    means = {(r.roi, r.frame): r.value for r in regions.region_frame_means(scaled, labels).collect() if r.path[0] == "x"}
+    assert means == {(7, 0): 2.0, (7, 1): 4.0}
