@@ -1,67 +1,31 @@
 """Interleave sources by target weights.
 
-Each source is dealt into blocks.  A source's share grows with its weight
-until its last block; then the others go on with their weights in proportion.
-The n-th block of a source may run once its share passes n and has to run
-before it reaches n + 1; whatever is due first among the blocks that may run
-goes next.  So at any time, however long the corpus, every source is less than
-one block away from its share, and every document comes exactly once.
+Time is counted in documents.  A source of weight w (all weights add up to 1)
+earns w documents in each unit of time, so its n-th block of b documents is
+released at ``n * b / w`` and due at ``(n + 1) * b / w``.  The documents of a
+block are spread evenly over that window, and whatever is due first goes next.
+
+What is due by any time t are the whole documents of every source's share, at
+most one less than the share each.  So no source strays from its share by as
+many documents as there are sources, however long the corpus: less than one
+block, since blocks are made at least that long.  Once a source has ended, the
+others go on with their weights in proportion.
+
+Deadlines follow from a document's number within its source alone.  Numbers
+come from counts for each partition, so no source passes through one task.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Callable
-from math import ceil
-
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Documents in a block, on average.
-BLOCK = 64
-#: Blocks of a source whose slots travel in one row.
-RUN = 1024
-
-
-def share_times(blocks: dict[str, int], weights: dict[str, float]) -> Callable[[str, np.ndarray], np.ndarray]:
-    """A function of a source and numbers of blocks: the slots after which its share is that many."""
-    size = np.array([blocks[s] for s in blocks], dtype=float)
-    weight = np.array([weights[s] for s in blocks], dtype=float)
-    order = np.argsort(size / weight, kind="stable")
-    size, weight = size[order], weight[order]
-    ends = size / weight
-    going_on = np.append(np.cumsum(weight[::-1])[::-1][1:], 0.0)
-    slots = np.cumsum(size) + ends * going_on
-    ends, slots = np.append(0.0, ends), np.append(0.0, slots)
-    # rounded, so that a share that is whole at a slot counts as whole
-    return lambda source, n: np.round(np.interp(n / weights[source], ends, slots), 6)
-
-
-def timetable(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, np.ndarray]:
-    """The slot of every block of each source, by earliest deadline among the released blocks.
+from stillwater.session import cut
 
-    ``blocks`` has the number of blocks of each source, at least one.
-    """
-    times = share_times(blocks, weights)
-    release, due, slots = {}, {}, {}
-    for source, n in blocks.items():
-        passed = times(source, np.arange(n + 1))
-        release[source] = np.floor(passed[:-1]).astype(np.int64)
-        due[source] = np.ceil(passed[1:]).astype(np.int64)
-        slots[source] = np.empty(n, dtype=np.int64)
-    later = [(0, int(due[source][0]), source, 0) for source in blocks]
-    heapq.heapify(later)
-    ready: list[tuple[int, str, int]] = []
-    for now in range(sum(blocks.values())):
-        while later and later[0][0] <= now:
-            _, end, source, n = heapq.heappop(later)
-            heapq.heappush(ready, (end, source, n))
-        _, source, n = heapq.heappop(ready)
-        slots[source][n] = now
-        if n + 1 < blocks[source]:
-            heapq.heappush(later, (int(release[source][n + 1]), int(due[source][n + 1]), source, n + 1))
-    return slots
+#: Documents in a block.
+BLOCK = 64
+#: Bits of a row's number within its partition, as Spark numbers rows; those above number the partition.
+ROW_BITS = 33
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = BLOCK, seed: int = 0) -> DataFrame:
@@ -69,37 +33,45 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = B
 
     Without ``weights``, sources weigh by the square root of their size, which
     lifts small ones.  A source that ``weights`` lacks gets the least of the
-    weights given.  Within a source, documents go to blocks by a hash of
-    doc_id and text, so blocks hold ``block`` documents on average and no
-    source passes through one task.  Rows without a source are a source of
-    their own, and identical rows share a block.  ``mix_block`` replaces a
-    column of that name.
+    weights given.  Rows without a source are a source of their own, and
+    repeated rows are rows like any other.  A source's rows keep the order of
+    their partitions and are shuffled by a hash within them.
+
+    Every block has each source's share of ``block`` documents (or of as many
+    as there are sources, if that is more), and fewer in all once a source has
+    ended.  ``mix_block`` replaces a column of that name.
     """
     if weights is not None and (not weights or min(weights.values()) <= 0):
         raise ValueError("weights must be positive")
     name = F.coalesce(docs["source"].cast("string"), F.lit("\0"))
-    sizes = {r[0]: r[1] for r in docs.groupBy(name).count().collect()}
     docs = docs.drop("mix_block")
-    if not sizes:
-        return docs.withColumn("mix_block", F.lit(0).cast("long"))
-    blocks = {s: ceil(n / block) for s, n in sizes.items()}
-    target = {s: (weights.get(s, min(weights.values())) if weights else n**0.5) for s, n in sizes.items()}
-    spark = docs.sparkSession
-    runs = [
-        (source, start // RUN, slots[start : start + RUN].tolist())
-        for source, slots in timetable(blocks, target).items()
-        for start in range(0, len(slots), RUN)
-    ]
-    counts = spark.createDataFrame(list(blocks.items()), "__source string, __blocks long")
-    plan = spark.createDataFrame(runs, "__of string, __run long, __slots array<long>")
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
-    # both tables are small beside the corpus: a row per source, and a number per block
-    placed = docs.withColumn("__order", order).join(F.broadcast(counts), name == F.col("__source"))
-    placed = placed.withColumn("__own", F.pmod("__order", "__blocks"))
-    here = (F.col("__source") == F.col("__of")) & (F.floor(F.col("__own") / RUN) == F.col("__run"))
-    placed = placed.join(F.broadcast(plan), here)
-    placed = placed.withColumn("mix_block", F.get("__slots", (F.col("__own") % RUN).cast("int")))
-    placed = placed.drop("__source", "__blocks", "__own", "__of", "__run", "__slots")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = ["mix_block", "__order"]
-    return placed.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).drop("__order")
+    rows = docs.withColumns({"__source": name, "__order": order}).sortWithinPartitions("__source", "__order")
+    # written once: a row keeps its number if a later task is repeated
+    rows = cut(rows.withColumn("__row", F.monotonically_increasing_id()).drop("__order"))
+    rows = rows.withColumn("__part", F.shiftright("__row", ROW_BITS))
+
+    runs = rows.groupBy("__source", "__part").agg(F.min("__row").alias("__first"), F.count("*").alias("__n"))
+    runs = cut(runs)
+    weight = F.sqrt("__size")
+    if weights is not None:
+        given = F.create_map(*(F.lit(x) for item in weights.items() for x in (item[0], float(item[1]))))
+        weight = F.coalesce(F.try_element_at(given, F.col("__source")), F.lit(float(min(weights.values()))))
+    sources = runs.groupBy("__source").agg(F.sum("__n").alias("__size")).select("__source", weight.alias("__weight"))
+    whole = sources.agg(F.sum("__weight").alias("weight"), F.count("*").alias("sources")).first()
+    if not whole.sources:
+        return docs.withColumn("mix_block", F.lit(0).cast("long"))
+
+    earlier = Window.partitionBy("__source").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("__n").over(earlier), F.lit(0).cast("long"))
+    # a row for each source in each partition: Spark broadcasts it if its files are small enough
+    runs = cut(runs.withColumn("__before", before).join(sources, "__source").drop("__n"))
+    placed = rows.join(runs, ["__source", "__part"])
+    number = F.col("__row") - F.col("__first") + F.col("__before") + 1
+    # rounded, so that a share that is whole at the end of a block counts as whole
+    placed = placed.withColumn("__due", F.round(number * F.lit(whole.weight) / F.col("__weight"), 6))
+    placed = placed.withColumn("mix_block", F.ceil(F.col("__due") / max(block, whole.sources)) - 1)
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["__due", "__source"]
+    mixed = placed.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    return mixed.select(*docs.columns, "mix_block")
