@@ -4,7 +4,11 @@ Pages of a host come from templates.  Their streams of tags and text slots are
 aligned one after another: what all have in common is required, what only some
 have becomes optional, and a group that follows itself becomes a repetition.
 The result is a regular expression without unions, the host's wrapper.  It
-shows where the article is, and every page of the host is read there.
+shows where the article is and which text slots it has.
+
+Then the slots are compared over all pages of the host.  Text that every page
+with a slot has there is the template's, such as a box that asks to subscribe;
+text that differs is the page's own and is read.
 """
 
 from __future__ import annotations
@@ -12,10 +16,12 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from difflib import SequenceMatcher
+from math import ceil
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,16 +34,28 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 
+#: Elements of forms that stand within a line of text.
+CONTROLS = frozenset("button select".split())
 #: Elements that hold others and are always closed; all else only marks up text.
-CONTAINERS = frozenset("html body main article section div nav header footer aside form table ul ol dl figure".split())
+CONTAINERS = CONTROLS | frozenset(
+    "html body main article section div nav header footer aside form table ul ol dl figure".split()
+)
 #: Elements that begin and end a block of text.
-BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre hr address figcaption summary details".split())
-#: Elements, and words in class, id or role, of what is not the article.
-ASIDE = frozenset("nav aside form footer".split())
+BLOCKS = (CONTAINERS - CONTROLS) | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre hr address figcaption summary details".split())
+#: Elements that are not the article.
+ASIDE = CONTROLS | frozenset("nav aside form footer".split())
+#: Words in class, id or role that say the same, alone or with words for boxes: ``share-buttons``, not ``share-prices``.
 ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer menu navigation "
-    "nav navbar newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert adverts advertisement advertisements alert banner breadcrumb breadcrumbs comment comments cookie "
+    "cookies disqus footer menu navigation nav navbar newsletter notice popup promo related share sharing sidebar "
+    "signup social sponsor sponsored subscribe".split()
+)
+BOX_NAMES = frozenset(
+    "area articles bar block bottom box button buttons container content form group header icons inner item items left "
+    "links list message panel posts right section stories text thread title top widget wrap wrapper".split()
 )
+#: Different pages of a host that must have a slot before its text can count as the template's.
+ALIKE = 5
 #: Elements that hold the article where a page has them.
 ROOTS = ("article", "main")
 
@@ -57,12 +75,19 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
 
 
 def _labels(attributes: str) -> list[str]:
+    """Names in class, id and role in small letters, with a dash for all else, so that numbers don't matter."""
     found = NAMES.findall(attributes) if "=" in attributes else []
-    return sorted({word for parts in found for word in re.split(r"[^a-z]+", "".join(parts).lower()) if word})
+    names = (re.sub(r"[^a-z]+", "-", name).strip("-") for parts in found for name in "".join(parts).lower().split())
+    return sorted(set(filter(None, names)))
+
+
+def _named_aside(labels: list[str]) -> bool:
+    words = [set(label.split("-")) for label in labels]
+    return any(w & ASIDE_NAMES and w <= ASIDE_NAMES | BOX_NAMES for w in words)
 
 
 def _is_aside(name: str, labels: list[str], inside: bool) -> bool:
-    return name in ASIDE or (name == "header" and not inside) or not ASIDE_NAMES.isdisjoint(labels)
+    return name in ASIDE or (name == "header" and not inside) or _named_aside(labels)
 
 
 Item = tuple  # (symbol or repeated group of symbols, required)
@@ -144,47 +169,70 @@ def article_of(wrapper: list[Item]) -> str:
     return max(score, key=lambda s: (score[s], s), default="")
 
 
-def main_text(page: str, article: str = "article") -> str:
-    """The blocks of text inside the elements written as ``article``, without what is aside.
+def article_blocks(page: str, article: str = "article") -> list[tuple[str, str]]:
+    """(slot, text) of each block inside the elements written as ``article``, without what is aside.
 
-    A page without such an element is read in its own article elements, which
-    may have other labels, else in its main element, else as a whole.
+    A slot is known by the elements around it, up to the article, and their
+    labels.  A page without such an element is read in its own article
+    elements, which may have other labels, else in its main element, else as a
+    whole.
     """
     for root, labelled in ((article, True), *((name, False) for name in ROOTS), ("", False)):
         if labelled and not root:
             continue
-        blocks, words, stack, inside, aside, seen = [], [], [], 0, 0, not root
+        found: list[tuple[str, str]] = []
+        words: list[str] = []
+        stack: list[tuple[str, bool, bool, str]] = []
+        block, skipped, inside, aside, seen = "", False, 0, 0, not root
+
+        def end_block() -> None:
+            if text := " ".join(html.unescape("".join(words)).split()):
+                start = next((i for i, opened in enumerate(stack) if opened[1]), 0)
+                found.append((" > ".join((*(opened[3] for opened in stack[start:]), block)), text))
+            words.clear()
+
         for kind, name, text in tokens(page):
             if kind == "text":
-                if not aside and (inside or not root):
+                if not aside and not skipped and (inside or not root):
                     words.append(text)
                 continue
+            labels = _labels(text) if kind == "open" and name in BLOCKS | CONTROLS else []
             if name in BLOCKS:
-                blocks.append("".join(words))
-                words = []
+                end_block()
+                opens = kind == "open" and name not in CONTAINERS
+                block, skipped = " ".join((name, *labels)) if opens else "", opens and _named_aside(labels)
             elif name == "br":
                 words.append(" ")
             if name not in CONTAINERS:
                 continue
             if kind == "open":
-                labels = _labels(text)
+                symbol = " ".join((name, *labels))
                 is_aside = _is_aside(name, labels, inside > 0)
-                is_root = bool(root) and (" ".join((name, *labels)) == root if labelled else name == root and not is_aside)
+                is_root = bool(root) and (symbol == root if labelled else name == root and not is_aside)
                 is_aside = is_aside and not is_root
-                stack.append((name, is_root, is_aside))
+                stack.append((name, is_root, is_aside, symbol))
                 inside, aside, seen = inside + is_root, aside + is_aside, seen or is_root
             elif any(name == opened[0] for opened in stack):
                 while True:
-                    closed, was_root, was_aside = stack.pop()
+                    closed, was_root, was_aside, _ = stack.pop()
                     inside, aside = inside - was_root, aside - was_aside
                     if closed == name:
                         break
-        if seen:
-            blocks.append("".join(words))
-            text = "\n\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
-            if text or labelled:
-                return text
-    return ""
+        end_block()
+        if seen and (found or labelled):
+            return found
+    return []
+
+
+def slot_text(slot: str, text: str) -> int:
+    """A number for a text in its slot."""
+    return xxhash.xxh64_intdigest(f"{slot}\n{text}") - 2**63
+
+
+def main_text(page: str, article: str = "article", template: Collection[int] = ()) -> str:
+    """The article's blocks of text, without those whose :func:`slot_text` is in ``template``."""
+    blocks = article_blocks(page, article)
+    return "\n\n".join(text for slot, text in blocks if not template or slot_text(slot, text) not in template)
 
 
 def _host(pages: DataFrame) -> DataFrame:
@@ -205,27 +253,55 @@ def _merge(frame: pd.DataFrame) -> pd.DataFrame:
     return frame[["host"]].head(1).assign(wrapper=json.dumps(merged))
 
 
-def wrappers(pages: DataFrame, parts: int = 64) -> DataFrame:
+def wrappers(pages: DataFrame, together: int = 32) -> DataFrame:
     """(host, wrapper) for every host, the wrapper as JSON.
 
     Equal skeletons count once, so a host's size does not matter, only its
-    variety; that is dealt over ``parts`` tasks, whose wrappers are then aligned.
+    variety.  About ``together`` of a host's wrappers are aligned in one task,
+    and their results in further steps until one is left.
     """
 
     def make() -> Callable:
         return lambda columns: ((host, json.dumps(skeleton(page))) for host, page in zip(*columns))
 
-    found = map_rows(_host(pages).select("host", "html"), "host string, wrapper string", make).distinct()
-    part = F.pmod(F.xxhash64("wrapper"), F.lit(parts))
-    merged = found.groupBy("host", part).applyInPandas(lambda _, frame: _merge(frame), "host string, wrapper string")
-    return merged.groupBy("host").applyInPandas(_merge, "host string, wrapper string")
+    found = cut(map_rows(_host(pages).select("host", "html"), "host string, wrapper string", make).distinct())
+    while (most := found.groupBy("host").count().agg(F.max("count")).first()[0] or 0) > 1:
+        part = F.pmod(F.xxhash64("wrapper"), F.lit(ceil(most / together)))
+        merged = found.groupBy("host", part).applyInPandas(lambda _, frame: _merge(frame), "host string, wrapper string")
+        found = cut(merged.distinct())
+    return found
+
+
+def template_texts(pages: DataFrame, least: int = ALIKE) -> DataFrame:
+    """(host, template) with the numbers of the texts that belong to a host's template, not to its pages.
+
+    ``pages`` has (host, html, article).  A text is the template's if all
+    different pages that have its slot have it there, at least ``least``.
+    Copies of a page count once, so an article that is published again stays.
+    """
+
+    def make() -> Callable:
+        def read(columns: list[list]) -> Iterator[tuple]:
+            for host, page, article in zip(*columns):
+                blocks = article_blocks(page, article or "")
+                whole = slot_text("", "\n".join(text for _, text in blocks))
+                yield from {(host, whole, slot_text(slot, ""), slot_text(slot, text)) for slot, text in blocks}
+
+        return read
+
+    seen = cut(map_rows(pages.select("host", "html", "article"), "host string, page long, slot long, text long", make).distinct())
+    having = seen.select("host", "slot", "page").distinct().groupBy("host", "slot").agg(F.count("*").alias("pages"))
+    having = having.where(F.col("pages") >= least)
+    alike = seen.groupBy("host", "slot", "text").agg(F.count("*").alias("pages"))
+    return alike.join(having, ["host", "slot", "pages"]).groupBy("host").agg(F.collect_list("text").alias("template"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) with the main text of every page.
 
     Missing and empty pages have an empty text.  Pages without a host share
-    one wrapper; repeated rows give repeated rows.
+    one wrapper and are not compared with each other; repeated rows give
+    repeated rows.
     """
     ship_package(pages.sparkSession)
 
@@ -236,11 +312,17 @@ def extract(pages: DataFrame) -> DataFrame:
 
     found = cut(map_rows(wrappers(pages), "host string, article string", roots))
     kind = dict(pages.dtypes)
+    placed = _host(pages).join(found, "host", "left")
+    shared = cut(template_texts(placed.where(F.col("host") != "")))
 
     def read() -> Callable:
-        return lambda columns: ((i, url, main_text(page, root or "")) for i, url, page, root in zip(*columns))
+        def texts(columns: list[list]) -> Iterator[tuple]:
+            for i, url, page, root, template in zip(*columns):
+                yield i, url, main_text(page, root or "", frozenset(template or ()))
+
+        return texts
 
-    joined = _host(pages).join(found, "host", "left").select("page_id", "url", "html", "article")
+    joined = placed.join(shared, "host", "left").select("page_id", "url", "html", "article", "template")
     return map_rows(joined, f"page_id {kind['page_id']}, url string, text string", read)
 
 

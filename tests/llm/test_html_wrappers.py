@@ -58,3 +58,50 @@ def test_articles_with_other_labels_are_read_alone(spark):
     rows = [(i, f"http://c.example/{i}", page([f"text {i}", "end"], kinds[i % 4], extra=latest)) for i in range(12)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r.page_id: r.text for r in h.main_texts(pages).collect()} == {i: f"text {i}\n\nend" for i in range(12)}
+
+
+def test_what_a_hosts_pages_share_is_not_their_text(spark):
+    box = "<div class=teaser><h3>More like this</h3><p>Read every morning</p></div>"
+    kept = "<section class='related-work'><p>earlier studies {0}</p></section><div class='social-history'>smoker {0}</div>"
+    gone = (
+        "<div class='alert'>notice {0}</div><p class='advert'>buy {0}</p><button>Share {0}</button>"
+        "<div id='disqus_thread'><p>I disagree {0}</p></div><div class='share-buttons'>to {0}</div>"
+    )
+    rows = []
+    for i in range(12):
+        optional = box if i % 2 else ""
+        text = f"<article><p>text {i}</p>{optional}{kept.format(i)}{gone.format(i)}<p>end {i % 3}</p></article>"
+        rows.append((i, f"http://d.example/{i}", text))
+    # copies of one article and a few pages on their own show no template
+    rows += [(100 + i, f"http://e.example/{i}", "<article><h1>same</h1><p>again</p></article>") for i in range(9)]
+    rows += [(200 + i, f"http://f.example/{i}", f"<article><h1>same</h1><p>{i}</p></article>") for i in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text.split("\n\n") for r in h.main_texts(pages).collect()}
+    for i in range(12):
+        assert got[i] == [f"text {i}", f"earlier studies {i}", f"smoker {i}", f"end {i % 3}"]
+        assert got[100 + i % 9] == ["same", "again"] and got[200 + i % 3] == ["same", str(i % 3)]
+
+
+def test_template_texts_match_a_comparison_of_all_pages(spark):
+    slots = ["p", "h2", "p class=lead", "div class=x"]
+    rows = []
+    for i in range(40):
+        parts = [(s, (i * 7 + n) % (1 + n * 2)) for n, s in enumerate(slots) if (i >> n) % 3]
+        rows.append((f"host{i % 3}", "<article>" + "".join(f"<{s}>t{t}</{s.split()[0]}>" for s, t in parts) + "</article>", "article"))
+    pages = spark.createDataFrame(rows, "host string, html string, article string")
+    want = {}
+    for host in {r[0] for r in rows}:
+        different = {tuple(h.article_blocks(page)) for other, page, _ in rows if other == host}
+        for slot, text in {block for page in different for block in page}:
+            having = [page for page in different if any(s == slot for s, _ in page)]
+            if len(having) >= 2 and all((slot, text) in page for page in having):
+                want.setdefault(host, set()).add(h.slot_text(slot, text))
+    assert want and {r.host: set(r.template) for r in h.template_texts(pages, least=2).collect()} == want
+
+
+def test_many_different_pages_of_a_host_merge_in_steps(spark):
+    boxes = ["".join(f"<section class={c}>x</section>" for n, c in enumerate("abcdef") if i >> n & 1) for i in range(60)]
+    rows = [(i, "http://g.example/", page(["a"], extra=box)) for i, box in enumerate(boxes)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    (found,) = h.wrappers(pages, together=4).collect()
+    assert h.article_of([(h._tuples(s), r) for s, r in h.json.loads(found.wrapper)]) == "article"
