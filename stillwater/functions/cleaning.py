@@ -2,15 +2,15 @@
 regression, z-scoring and separable Gaussian smoothing.
 
 Every kernel works on a block of series at once (rows are voxels, columns are
-frames) so that a task applies one matrix product per block.  The temporal
-filter is linear, so for a given length, repetition time and band it is the
-fixed matrix ``M`` with ``filtered = Y @ M.T``; ``M`` is built once per task
-from the filter's impulse responses and cached.
+frames) so that a task works by matrix products.  The temporal filter takes
+series of any length in chunks of frames and carries its state from one to the
+next; the matrices of a chunk depend on the repetition time and the band only.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +22,8 @@ SMOOTHING_FWHM = 6.0
 KERNEL_TRUNCATE = 4.0
 # Relative tolerance for a flat series or a dependent regressor.
 FLAT_TOLERANCE = 1e-10
+# Frames that the temporal filter passes at once.
+CHUNK = 128
 
 
 # -- Butterworth design --------------------------------------------------------
@@ -100,47 +102,67 @@ def _section_zi(b: np.ndarray, a: np.ndarray) -> np.ndarray:
     return np.array([z0, z1])
 
 
-def _filter_sections(sections, x: np.ndarray, zi_scale: np.ndarray) -> np.ndarray:
-    """Run the cascade along axis 0 of ``x`` (time x series) from scaled steady states."""
-    y = x
-    scale = zi_scale
-    for b, a in sections:
-        zi = _section_zi(b, a)
-        z = np.outer(zi, scale)
+def _run_sections(sections, x: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pass ``x`` (time x series) through the sections frame by frame, from two rows of ``state`` for each."""
+    y, state = x, state.copy()
+    for i, (b, a) in enumerate(sections):
+        z0, z1 = state[2 * i], state[2 * i + 1]
         out = np.empty_like(y)
-        for t in range(y.shape[0]):
-            xt = y[t]
-            yt = b[0] * xt + z[0]
-            z0 = b[1] * xt - a[1] * yt + z[1]
-            z1 = b[2] * xt - a[2] * yt
-            z[0], z[1] = z0, z1
-            out[t] = yt
-        gain = b.sum() / a.sum()
-        scale = scale * gain
+        for t, xt in enumerate(y):
+            out[t] = b[0] * xt + z0
+            z0, z1 = b[1] * xt - a[1] * out[t] + z1, b[2] * xt - a[2] * out[t]
+        state[2 * i], state[2 * i + 1] = z0, z1
         y = out
-    return y
+    return y, state
 
 
-def filtfilt(sections, ncoef: int, x: np.ndarray) -> np.ndarray:
-    """Zero-phase filtering along axis 0 with odd-reflection padding of
-    ``3 * ncoef`` frames and steady-state starts, forward then backward."""
-    pad = 3 * ncoef
-    n = x.shape[0]
-    if n <= pad:
-        raise ValueError(f"series of {n} frames is too short for {pad} frames of padding")
-    head = 2 * x[0] - x[pad:0:-1]
-    tail = 2 * x[-1] - x[-2 : -pad - 2 : -1]
-    ext = np.concatenate([head, x, tail])
-    fwd = _filter_sections(sections, ext, ext[0])
-    rev = _filter_sections(sections, fwd[::-1], fwd[-1])
-    return rev[::-1][pad : pad + n]
+class ChunkFilter:
+    """A filter that passes ``CHUNK`` frames at once and carries its state on.
+
+    Filtering is linear in the frames and the state, so what it does to a chunk
+    is four small matrices, whatever the length of the series.
+    """
+
+    def __init__(self, sections):
+        n = 2 * len(sections)
+        frames, state = np.eye(CHUNK, CHUNK + n), np.eye(n, CHUNK + n, CHUNK)
+        y, after = _run_sections(sections, frames, state)
+        self.frames, self.state = y[:, :CHUNK], y[:, CHUNK:]
+        self.to_state, self.carried = after[:, :CHUNK], after[:, CHUNK:]
+        gains = np.cumprod([1.0, *(b.sum() / a.sum() for b, a in sections)])
+        self.steady = np.concatenate([_section_zi(b, a) * gain for (b, a), gain in zip(sections, gains)])
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        """Filter ``x`` (time x series) as if its first frame had always been there."""
+        state, out = np.outer(self.steady, x[0]), np.empty_like(x)
+        for start in range(0, len(x), CHUNK):
+            part = x[start : start + CHUNK]
+            n = len(part)
+            out[start : start + n] = self.frames[:n, :n] @ part + self.state[:n] @ state
+            if n == CHUNK:
+                state = self.to_state @ part + self.carried @ state
+        return out
 
 
 @lru_cache(maxsize=64)
-def filter_matrix(n: int, tr: float, low: float | None, high: float | None, order: int = FILTER_ORDER) -> np.ndarray:
-    """The ``n x n`` linear map of zero-phase Butterworth filtering."""
+def chunk_filter(tr: float, low: float | None, high: float | None, order: int = FILTER_ORDER) -> tuple[ChunkFilter, int]:
+    """The Butterworth filter and the frames of padding at each end."""
     sections, ncoef = butterworth_sections(order, low, high, tr)
-    return filtfilt(sections, ncoef, np.eye(n))
+    return ChunkFilter(sections), 3 * ncoef
+
+
+def filter_rows(y: np.ndarray, tr: float, low: float | None, high: float | None) -> np.ndarray:
+    """Zero-phase filtering of each row over its columns (frames): forward, then backward.
+
+    Ends are padded by odd reflection, and both passes start in a steady state.
+    """
+    run, pad = chunk_filter(tr, low, high)
+    x = y.T
+    n = len(x)
+    if n <= pad:
+        raise ValueError(f"series of {n} frames is too short for {pad} frames of padding")
+    padded = np.concatenate([2 * x[0] - x[pad:0:-1], x, 2 * x[-1] - x[-2 : -pad - 2 : -1]])
+    return run(run(padded)[::-1])[::-1][pad : pad + n].T
 
 
 def filter_gain(freq_hz: float, tr: float, low: float | None, high: float | None, order: int = FILTER_ORDER) -> float:
@@ -201,13 +223,13 @@ def orthonormal_basis(x: np.ndarray) -> np.ndarray:
     return u[:, s > tol]
 
 
-def prepare_design(x: np.ndarray, fmatrix: np.ndarray | None = None) -> np.ndarray:
+def prepare_design(x: np.ndarray, filtering: Callable[[np.ndarray], np.ndarray] | None = None) -> np.ndarray:
     """Detrend, optionally filter, z-score and orthonormalise a design (frames x columns)."""
     if x.shape[1] == 0:
         return np.zeros((x.shape[0], 0))
     xt = detrend_rows(x.T)
-    if fmatrix is not None:
-        xt = xt @ fmatrix.T
+    if filtering is not None:
+        xt = filtering(xt)
     mean = xt.mean(axis=1, keepdims=True)
     sd = xt.std(axis=1, keepdims=True)
     scale = np.maximum(1.0, np.abs(xt).max(axis=1, keepdims=True))

@@ -163,19 +163,57 @@ def signature_members(cohorts: DataFrame, signatures: DataFrame) -> DataFrame:
 # -- QC-FC ---------------------------------------------------------------------------
 
 
+#: Degrees of freedom up to which the finite series is used; it has half as many terms.
+FEW_DEGREES = 200
+#: Terms that the series and the fraction for more degrees of freedom need for full precision.
+TERMS = 40
+
+
+def _pvalue_of_many(r: Column, nu: Column) -> Column:
+    """Two-sided p of r for many degrees of freedom, in a fixed number of steps.
+
+    It is the regularised incomplete beta function I(1 - r^2; nu/2, 1/2).  Near
+    r = 0 its complement is summed as a power series in r^2, which converges
+    fast there; elsewhere the continued fraction does, and keeps the relative
+    precision of tiny values.
+    """
+    a, x = nu / 2.0, r * r
+    # gamma(a + 1/2) / gamma(a) by its asymptotic series
+    series = [1, -1 / 8, 1 / 128, 5 / 1024, -21 / 32768, -399 / 262144]
+    ratio = F.sqrt(a) * sum((F.lit(c) / F.pow(a, F.lit(i)) for i, c in enumerate(series[1:], 1)), F.lit(series[0]))
+    front = F.when(x < 1, F.exp(a * F.log1p(-x))).otherwise(0.0) * F.abs(r) * ratio / math.sqrt(math.pi)
+
+    def add(acc, k):
+        return F.struct(
+            (acc["term"] * (a + 0.5 + k) * x / (k + 1.5)).alias("term"), (acc["total"] + acc["term"]).alias("total")
+        )
+
+    start = F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("total"))
+    near = 1 - 2 * front * F.aggregate(F.sequence(F.lit(0), F.lit(TERMS - 1)), start, add)["total"]
+
+    def descend(rest, m):
+        even = m * (0.5 - m) * (1 - x) / ((a + 2 * m - 1) * (a + 2 * m))
+        odd = (a + m - 1) * (a + m - 0.5) * (1 - x) / ((a + 2 * m - 2) * (a + 2 * m - 1))
+        return 1 - odd / (1 + even / rest)
+
+    far = front / a / F.aggregate(F.sequence(F.lit(TERMS), F.lit(1), F.lit(-1)), F.lit(1.0), descend)
+    return F.when(a * x < 3, near).otherwise(far)
+
+
 def pearson_pvalue(r: Column, n: Column) -> Column:
     """Exact two-sided p of Pearson's r from n pairs (Student t with n - 2 d.f.).
 
-    Uses the finite series of the t distribution's CDF (Abramowitz and Stegun
-    26.7.3-4): for even d.f. a sum of ``nu/2`` terms, for odd d.f. an arcsine
-    plus ``(nu-1)/2`` terms.  NULL for n < 2 or NULL r; 1 for n = 2.
+    Up to ``FEW_DEGREES`` it uses the finite series of the t distribution's CDF
+    (Abramowitz and Stegun 26.7.3-4): for even d.f. a sum of ``nu/2`` terms, for
+    odd d.f. an arcsine plus ``(nu-1)/2`` terms.  For more runs the work stays
+    the same.  NULL for n < 2 or NULL r; 1 for n = 2.
     """
     r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)) + 0 * r  # rounding may leave r just outside; NULL stays NULL
     nu = n - 2
     s = F.abs(r)
     c = 1 - r * r
     even = (nu % 2) == 0
-    m = F.when(even, nu / 2).otherwise((nu - 1) / 2).cast("int")
+    m = F.least(F.when(even, nu / 2).otherwise((nu - 1) / 2), F.lit(FEW_DEGREES // 2)).cast("int")
     ks = F.when(m >= 1, F.sequence(F.lit(0), m - 1)).otherwise(F.array().cast("array<int>"))
     init = F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("total"))
 
@@ -187,7 +225,7 @@ def pearson_pvalue(r: Column, n: Column) -> Column:
     total = F.aggregate(ks, init, step)["total"]
     p_even = 1 - s * total
     p_odd = 1 - (2 / F.lit(math.pi)) * (F.asin(s) + s * F.sqrt(c) * total)
-    p = F.when(even, p_even).otherwise(p_odd)
+    p = F.when(nu > FEW_DEGREES, _pvalue_of_many(r, nu)).when(even, p_even).otherwise(p_odd)
     return F.when(r.isNull() | n.isNull() | (n < 2), F.lit(None).cast("double")).when(n == 2, F.lit(1.0)).otherwise(
         F.least(F.lit(1.0), F.greatest(F.lit(0.0), p))
     )

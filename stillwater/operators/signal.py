@@ -191,18 +191,20 @@ def _clean_group(steps: dict, result):
             grp = grp.sort_values("voxel")
             y = np.stack([np.nan_to_num(np.asarray(v, dtype=float)) for v in grp["values"]])
             versions[version] = (grp["voxel"].to_numpy(), y)
+        prepared = {}
         for strategy, spec in right.groupby("strategy"):
             first = spec.iloc[0]
             if first["version"] not in versions:
                 continue
             voxels, y = versions[first["version"]]
             n = y.shape[1]
-            fmat = None
+            filtering, band = None, None
             if steps.get("filter", True) and (pd.notna(first["high_pass"]) or pd.notna(first["low_pass"])):
                 hp = None if pd.isna(first["high_pass"]) else float(first["high_pass"])
                 lp = None if pd.isna(first["low_pass"]) else float(first["low_pass"])
                 hp, lp = C.band_for(float(first["tr"]), hp, lp)
-                fmat = C.filter_matrix(n, float(first["tr"]), hp, lp)
+                band = (float(first["tr"]), hp, lp)
+                filtering = lambda rows, band=band: C.filter_rows(rows, *band)
             cols = spec.dropna(subset=["col_idx"]).sort_values("col_idx")
             x = (
                 np.stack([np.nan_to_num(np.asarray(v, dtype=float)) for v in cols["design"]], axis=1)
@@ -210,11 +212,10 @@ def _clean_group(steps: dict, result):
             )
             if x.shape[0] != n:
                 raise ValueError(f"{first['path']}: {x.shape[0]} design rows for {n} frames under {strategy}")
-            yy = C.detrend_rows(y) if steps.get("detrend", True) else y
-            if fmat is not None:
-                yy = yy @ fmat.T
-            q = C.prepare_design(x, fmat)
-            yy = C.residualize(yy, q)
+            if (first["version"], band) not in prepared:  # most strategies share it
+                yy = C.detrend_rows(y) if steps.get("detrend", True) else y
+                prepared[first["version"], band] = filtering(yy) if filtering else yy
+            yy = C.residualize(prepared[first["version"], band], C.prepare_design(x, filtering))
             if steps.get("standardize", True):
                 yy = C.zscore_rows(yy, scale_of=y)
             rows = pd.DataFrame(result(voxels, rois, yy))

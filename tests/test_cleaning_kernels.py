@@ -1,5 +1,7 @@
 """NumPy kernels run inside tasks: filter gains, smoothing weights, regression."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -27,20 +29,55 @@ def test_cutoff_at_nyquist_rejected():
         C.butterworth_sections(5, 0.008, 0.25, 2.0)
 
 
-def test_filter_matrix_passes_band_and_blocks_drift():
+def filtered_frame_by_frame(x, tr, low, high):
+    """Both passes over one padded series, one frame after the other."""
+    sections, ncoef = C.butterworth_sections(C.FILTER_ORDER, low, high, tr)
+    pad = 3 * ncoef
+    series = [*(2 * x[0] - x[pad:0:-1]), *x, *(2 * x[-1] - x[-2 : -pad - 2 : -1])]
+    for _ in range(2):
+        for b, a in sections:
+            level = b.sum() / a.sum()
+            before, after = [series[0]] * 2, [series[0] * level] * 2
+            out = []
+            for value in series:
+                new = b[0] * value + b[1] * before[0] + b[2] * before[1] - a[1] * after[0] - a[2] * after[1]
+                before, after = [value, before[0]], [new, after[0]]
+                out.append(new)
+            series = out
+        series = series[::-1]
+    return np.array(series[pad : pad + len(x)])
+
+
+@pytest.mark.parametrize("n", [34, 61, 62, 128, 190, 1000])
+@pytest.mark.parametrize("high", [0.08, None])
+def test_filtering_in_chunks_equals_frame_by_frame(n, high):
+    y = np.random.default_rng(n).normal(size=(3, n)).cumsum(axis=1) + 50
+    got = C.filter_rows(y, 2.0, 0.008, high)
+    assert np.allclose(got, [filtered_frame_by_frame(row, 2.0, 0.008, high) for row in y], atol=1e-8)
+
+
+def test_filter_memory_is_linear_in_the_frames():
+    y = np.random.default_rng(0).normal(size=(2, 50_000))
+    tracemalloc.start()
+    C.filter_rows(y, 2.0, 0.008, 0.08)
+    assert tracemalloc.get_traced_memory()[1] < 12 * y.nbytes
+    tracemalloc.stop()
+
+
+def test_filter_passes_band_and_blocks_drift():
     n, tr = 600, 2.0
-    m = C.filter_matrix(n, tr, 0.008, 0.08)
     t = np.arange(n) * tr
     inband = np.sin(2 * np.pi * 0.03 * t)
     drift = np.sin(2 * np.pi * 0.001 * t)
     mid = slice(200, 400)
-    assert np.allclose((m @ inband)[mid], inband[mid], atol=0.05)
-    assert np.abs((m @ drift)[mid]).max() < 0.05
+    passed, blocked = C.filter_rows(np.stack([inband, drift]), tr, 0.008, 0.08)
+    assert np.allclose(passed[mid], inband[mid], atol=0.05)
+    assert np.abs(blocked[mid]).max() < 0.05
 
 
 def test_filter_needs_more_frames_than_padding():
     with pytest.raises(ValueError):
-        C.filter_matrix(30, 2.0, 0.008, 0.08)
+        C.filter_rows(np.zeros((1, 30)), 2.0, 0.008, 0.08)
 
 
 def test_gaussian_weights_two_mm():

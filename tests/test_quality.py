@@ -44,6 +44,27 @@ def test_pvalue_matches_integration(spark, n):
         assert p == pytest.approx(_t_two_sided_p(r, n), abs=1e-6)
 
 
+def _finite_series_p(r, n):
+    """The t distribution's finite series with all its terms, summed without rounding errors."""
+    nu, s, c = n - 2, abs(r), 1 - r * r
+    even = nu % 2 == 0
+    term, terms = 1.0, []
+    for k in range(nu // 2 if even else (nu - 1) // 2):
+        if k:
+            term *= c * ((2 * k - 1) / (2 * k) if even else 2 * k / (2 * k + 1))
+        terms.append(term)
+    total = math.fsum(terms)
+    return 1 - s * total if even else 1 - 2 / math.pi * (math.asin(s) + s * math.sqrt(c) * total)
+
+
+def test_pvalue_of_many_runs_equals_the_full_series(spark):
+    rows = [(r, n) for n in (202, 203, 204, 500, 5001) for r in (0.0, 1e-9, 0.01, -0.03, 0.1, 0.17, 0.1733, 0.5, 0.97, 1.0)]
+    df = spark.createDataFrame(rows, "r double, n long")
+    got = df.select("r", "n", Q.pearson_pvalue(F.col("r"), F.col("n")).alias("p")).collect()
+    assert max(abs(row.p - _finite_series_p(row.r, row.n)) for row in got) < 1e-12
+    assert all(row.p > 0 for row in got if row.r == 0.5 and row.n < 1000)  # tiny, but not lost
+
+
 def test_average_rank_ties(spark):
     vals = [3.0, 1.0, 3.0, 2.0, 3.0, 5.0]
     df = spark.createDataFrame([("g", v) for v in vals] + [("h", 1.0)], "k string, v double")
