@@ -163,3 +163,12 @@ def test_cohorts_and_excluded_subjects(spark):
         ("s", "a", "All"), ("s", "a", "No_high_motion"), ("s", "b", "All"), ("t", "a", "All")]
     ex = sorted(r.subject for r in coh.excluded_subjects(summary).collect())
     assert ex == ["sub-01", "sub-02"]
+
+
+def test_each_design_column_is_one_row(inputs):
+    columns = des.packed_columns(inputs).toPandas()
+    assert not columns.duplicated(["run", "strategy", "col_idx"]).any()
+    design = _design(inputs).set_index(["run", "strategy", "col_idx", "t"])["value"]
+    assert len(design) == sum(map(len, columns.points)) > 0
+    for col in columns.itertuples():
+        assert [p["t"] for p in col.points] == sorted(p["t"] for p in col.points)
