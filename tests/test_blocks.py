@@ -1,5 +1,9 @@
 """Cleaning of voxel blocks that meet their run's plans in one task."""
 
+import numpy as np
+import pandas as pd
+
+from stillwater.functions import cleaning as C
 from stillwater.operators import signal as sig
 
 PLAN = "strategy string, path string, version string, tr double, high_pass double, low_pass double, " \
@@ -16,3 +20,14 @@ def test_runs_without_a_plan_have_no_rows(spark):
     blocks = spark.createDataFrame([(run, 0) for run in runs], "path string, block int")
     cleaned = sig.clean_blocks(series, blocks, plans, filter_step=False, standardize_step=False)
     assert [row.path for row in cleaned.collect()] == ["c"]
+
+
+def test_long_batches_are_smoothed_in_portions(monkeypatch):
+    monkeypatch.setattr(sig, "SMOOTHED_TOGETHER", 100)
+    volumes = np.random.default_rng(0).normal(size=(10, 2, 3, 4))
+    batch = pd.DataFrame({"frame": range(10), "data": list(volumes.reshape(10, -1)), "nx": 2, "ny": 3, "nz": 4,
+                          "sx": 4.0, "sy": 4.0, "sz": 4.0})
+    parts = list(sig._smooth_batches(6.0)(iter([batch])))
+    assert [len(part) for part in parts] == [4, 4, 2]
+    whole = C.smooth_volumes(volumes, (4.0, 4.0, 4.0), 6.0).reshape(10, -1)
+    assert np.allclose(np.stack(pd.concat(parts)["data"].to_list()), whole)
