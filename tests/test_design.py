@@ -172,3 +172,9 @@ def test_each_design_column_is_one_row(inputs):
     assert len(design) == sum(map(len, columns.points)) > 0
     for col in columns.itertuples():
         assert [p["t"] for p in col.points] == sorted(p["t"] for p in col.points)
+
+
+def test_designs_are_dealt_among_tasks_by_their_number(inputs, monkeypatch):
+    monkeypatch.setattr(des, "DESIGNS_IN_TASK", 1)
+    plain = des.packed_columns(inputs).filter(~F.col("name").startswith("spike"))
+    assert plain.select(F.spark_partition_id().alias("task")).distinct().count() > 2
