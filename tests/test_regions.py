@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stillwater.functions import cleaning as C
 from stillwater.operators import regions as R
@@ -106,3 +107,21 @@ def test_voxels_missing_in_any_frame_leave_their_region(spark):
     assert {r.path[0]: r["labels"] for r in labels.collect()} == {"x": [7, 0, 7, 0], "y": [7, 7, 7, 2]}
     means = {(r.roi, r.frame): r.value for r in regions.region_frame_means(scaled, labels).collect() if r.path[0] == "x"}
     assert means == {(7, 0): 2.0, (7, 1): 4.0}
+
+
+def test_more_runs_are_dealt_among_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(R, "RUNS_TOGETHER", 2)
+    eye = [float(i % 5 == 0) for i in range(16)]
+    paths = [f"{i}_desc-preproc_bold.nii" for i in range(40)]
+    headers = spark.createDataFrame(
+        [(path, [1, 1, 4, 3], eye, [1.0] * 4, "float32", 0.0, 0.0) for path in paths],
+        "path string, shape array<int>, affine array<double>, zooms array<double>, datatype string, scl_slope double, scl_inter double",
+    )
+    rows = [(path, t, [float(t), float(t * t), 1.0 - t, 2.0]) for path in paths for t in range(3)]
+    frames = spark.createDataFrame(rows, "path string, frame int, data array<float>")
+    atlas = spark.createDataFrame([("a", 1, 1, 4, eye, [7.0, 7.0, 2.0, 2.0])],
+                                  "atlas string, anx int, `any` int, anz int, a_affine array<double>, a_labels array<double>")
+    edges = R.connectivity(R.region_signals(headers, frames, atlas))
+    held = edges.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("run").alias("runs")).collect()
+    assert sum(row.runs for row in held) == len(paths)  # a run's edges stay in one task
+    assert len(held) > 8  # more tasks than the session's shuffles have by default
