@@ -67,3 +67,29 @@ def test_connectivity_of_images_in_one_and_in_several_blocks(spark, monkeypatch,
     assert [(e.roi_a, e.roi_b) for e in edges] == [(1, 1), (2, 1), (2, 2), (3, 1), (3, 2), (3, 3)]
     assert np.allclose([e.weight for e in edges], expected[np.tril_indices(3)])
     assert np.allclose([e.delta for e in edges], delta)
+
+
+def test_small_images_are_cleaned_from_their_stored_frames(spark, monkeypatch):
+    values = np.random.default_rng(2).normal(size=(12, 160)).round(2)
+    values[3, 7] = np.nan
+    path, affine = "x_desc-preproc_bold.nii", [4.0 if i % 5 == 0 else 0.0 for i in range(16)]
+    headers = spark.createDataFrame(
+        [(path, [4, 5, 8, 12], affine, [4.0] * 4, "float32", 2.0, 100.0)],
+        "path string, shape array<int>, affine array<double>, zooms array<double>, datatype string, scl_slope double, scl_inter double",
+    )
+    stored = [(path, t, row.tolist()) for t, row in enumerate(values)]
+    frames = spark.createDataFrame(stored[::-1] + stored[4:6], "path string, frame int, data array<float>")
+    design = [float(t % 3) for t in range(12)]
+    plans = spark.createDataFrame([("a", path, dn.SMOOTHED, None, None, None, 0, design),
+                                   ("b", path, dn.UNSMOOTHED, None, None, None, None, None)], PLAN)
+    runs = sig.RunImages(headers, frames)
+    results = {}
+    for blocks, size in ((1, 1 << 20), (3, 64 * 12)):
+        monkeypatch.setattr(images, "BLOCK_VALUES", size)
+        assert runs.blocks().count() == blocks
+        cleaned = dn.denoise_runs(runs, plans)
+        smoothed_first = "MapInPandas" in cleaned._jdf.queryExecution().toString()
+        assert smoothed_first == (blocks > 1)  # smoothed frames are several times larger than stored ones
+        results[blocks] = {(row.strategy, row.run, row.voxel): row["values"] for row in cleaned.collect()}
+    assert len(results[1]) == 2 * 160 and results[1].keys() == results[3].keys()
+    assert all(np.allclose(results[1][key], results[3][key]) for key in results[1])
