@@ -1,6 +1,7 @@
 """Cubic spline resampling kernels and nearest-voxel geometry."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +86,23 @@ def test_nearest_rounds_half_up(spark):
     df = spark.createDataFrame([(0.5,), (-0.5,), (1.49,), (-1.51,)], "c double")
     got = [r[0] for r in df.select(G.nearest(F.col("c"))).collect()]
     assert got == [1, 0, 1, -2]
+
+
+def test_frames_of_one_grid_share_their_weights(monkeypatch):
+    together = []
+    resample = A.resample_volumes
+    monkeypatch.setattr(A, "resample_volumes", lambda src, *grid: together.append(src.shape[3]) or resample(src, *grid))
+    monkeypatch.setattr(A, "RESAMPLED_TOGETHER", 4 * 5 * 6 * 3)
+    volumes = np.random.default_rng(3).normal(size=(5, 3, 4, 5))
+    affine = np.diag([2.0, 2.0, 2.0, 1.0]).ravel()
+    turned = np.array([[1.6, -1.2, 0, 0.5], [1.2, 1.6, 0, -0.5], [0, 0, 1.5, 0], [0, 0, 0, 1]]).ravel()
+    batch = pd.DataFrame({
+        "path": list("abcde"), "frame": range(5), "data": list(volumes.reshape(5, -1)), "nx": 3, "ny": 4, "nz": 5,
+        "affine": [affine, affine, turned, affine, affine], "tnx": 4, "tny": 5, "tnz": 6, "t_affine": [np.eye(4).ravel()] * 5,
+    })
+    found = pd.concat(A._resample_batches(iter([batch]))).set_index("frame")
+    assert sorted(together) == [1, 1, 3]
+    for row in batch.itertuples():
+        coords = (np.linalg.inv(row.affine.reshape(4, 4)) @ A.template_points((4, 5, 6)))[:3]
+        assert found.path[row.frame] == row.path
+        assert np.allclose(found.data[row.frame], A.cubic_sample(A.spline_coefficients(volumes[row.frame]), coords))
